@@ -130,3 +130,60 @@ def manufacturer_priors(spark: SparkSession, tables: str) -> DataFrame:
         "race_id", "result_seq", "manufacturer_id", "manufacturer_races_count", "manufacturer_avg_speed",
         "manufacturer_avg_finish_position",
     )
+
+
+# ---------------------------------------------------------------- training features
+
+def _finishers(spark: SparkSession, tables: str) -> DataFrame:
+    from gridline.operators import form
+
+    return form.finisher_rows(history.with_driver_priors(_season_rows(spark, tables)))
+
+
+def finisher_targets(spark: SparkSession, tables: str) -> DataFrame:
+    """Classified finishers in chronological order with winner/top-3/5/10 targets."""
+    return _finishers(spark, tables).select(
+        "race_id", "result_seq", "chrono_rank", "race_date", "driver_full_name", "team", "manufacturer",
+        "track_name", "track_type", "finishing_position", "target_winner", "target_top3", "target_top5",
+        "target_top10",
+    )
+
+
+def weighted_form(spark: SparkSession, tables: str) -> DataFrame:
+    """Recency-weighted mean finish over each driver's previous 3, 5 and 10 finishes."""
+    from gridline.operators import form
+
+    return form.with_weighted_form(_finishers(spark, tables)).select(
+        "race_id", "result_seq", "driver_full_name", "form_last_3", "form_last_5", "form_last_10")
+
+
+def track_form(spark: SparkSession, tables: str) -> DataFrame:
+    """A driver's recent record at the same track across seasons."""
+    from gridline.operators import form
+
+    return form.with_track_form(_finishers(spark, tables)).select(
+        "race_id", "result_seq", "track_avg_finish_position", "track_avg_speed", "track_races_history")
+
+
+def team_momentum(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean finish of the team's previous five finisher rows."""
+    from gridline.operators import form
+
+    return form.with_team_momentum(_finishers(spark, tables)).select(
+        "race_id", "result_seq", "team", "team_momentum")
+
+
+def manu_track_type_avg(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean finish of the previous ten rows of the same make on the same track type."""
+    from gridline.operators import form
+
+    return form.with_manu_track_type_avg(_finishers(spark, tables)).select(
+        "race_id", "result_seq", "manufacturer", "track_type", "manu_track_type_avg")
+
+
+def win_rate_track_type(spark: SparkSession, tables: str) -> DataFrame:
+    """Share of a driver's earlier finisher results on this track type that were wins."""
+    from gridline.operators import form
+
+    return form.with_win_rate_track_type(_finishers(spark, tables)).select(
+        "race_id", "result_seq", "win_rate_track_type")

@@ -1,6 +1,6 @@
 """Season-to-date statistics before each result (the dataset's history columns).
 
-"Earlier" means the same (series, season) and key, and a smaller
+"Earlier" means the same (series, season) and key, and a strictly smaller
 (race_seq, result_seq): history resets each season and follows schedule
 order, and earlier results of the same race count unless excluded.
 
@@ -64,7 +64,8 @@ def prior_totals(rows: DataFrame, keys: list[str], measures: dict[str, Column],
     )
     out = _null_safe_join(m, before, part + ["race_seq"])
     if same_race:
-        w_race = Window.partitionBy(*part, "race_seq").orderBy("result_seq").rowsBetween(Window.unboundedPreceding, -1)
+        # RANGE frame: rows repeated at the same list position (tied documents) are not earlier.
+        w_race = Window.partitionBy(*part, "race_seq").orderBy("result_seq").rangeBetween(Window.unboundedPreceding, -1)
         out = out.withColumns({
             f"prior_{n}": F.col(f"_b_{n}") + F.coalesce(F.sum(f"_m_{n}").over(w_race), F.lit(0)) for n in names
         })

@@ -5,7 +5,7 @@ SELECT race_id, result_seq, manufacturer_id,
   avg(nullif(avg_speed, 0)) OVER w AS manufacturer_avg_speed,
   avg(nullif(finishing_position, 0)) OVER w AS manufacturer_avg_finish_position
 FROM k
-WINDOW w AS (PARTITION BY series_id, season, manufacturer_id ORDER BY race_seq, result_seq
-             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+WINDOW w AS (PARTITION BY series_id, season, manufacturer_id ORDER BY race_seq * 1000000 + result_seq
+             RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 UNION ALL
 SELECT race_id, result_seq, manufacturer_id, 0, NULL, NULL FROM base WHERE manufacturer_id IS NULL OR manufacturer_id = ''
