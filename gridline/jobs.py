@@ -135,9 +135,9 @@ def manufacturer_priors(spark: SparkSession, tables: str) -> DataFrame:
 # ---------------------------------------------------------------- training features
 
 def _finishers(spark: SparkSession, tables: str) -> DataFrame:
-    from gridline.operators import form
+    from gridline.plans import training
 
-    return form.finisher_rows(history.with_driver_priors(_season_rows(spark, tables)))
+    return training.finisher_frame(_t(spark, tables, "race_results"), _t(spark, tables, "race_calendar"))
 
 
 def finisher_targets(spark: SparkSession, tables: str) -> DataFrame:
@@ -187,3 +187,162 @@ def win_rate_track_type(spark: SparkSession, tables: str) -> DataFrame:
 
     return form.with_win_rate_track_type(_finishers(spark, tables)).select(
         "race_id", "result_seq", "win_rate_track_type")
+
+
+# ---------------------------------------------------------------- splits and model inputs
+
+def _labelled(spark: SparkSession, tables: str, features: bool = False) -> DataFrame:
+    from gridline.operators import prep
+    from gridline.plans import training
+
+    rr, cal = _t(spark, tables, "race_results"), _t(spark, tables, "race_calendar")
+    rows = training.feature_frame(rr, cal) if features else training.finisher_frame(rr, cal)
+    return prep.with_split(rows, prep.time_split(rows))
+
+
+def time_split(spark: SparkSession, tables: str) -> DataFrame:
+    """Chronological hold-out: earliest 80% of races train, the rest test."""
+    from gridline.operators import prep
+    from gridline.plans import training
+
+    rows = training.finisher_frame(_t(spark, tables, "race_results"), _t(spark, tables, "race_calendar"))
+    return prep.time_split(rows)
+
+
+def split_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows and races per split, and test rows per track type."""
+    from gridline.operators import prep
+
+    return prep.split_summary(_labelled(spark, tables))
+
+
+def trainable_segments(spark: SparkSession, tables: str) -> DataFrame:
+    """Track types with enough training rows to fit a model."""
+    from gridline.operators import prep
+
+    return prep.trainable_segments(_labelled(spark, tables))
+
+
+def impute_median(spark: SparkSession, tables: str) -> DataFrame:
+    """Exact train medians of the twelve numeric model features."""
+    from gridline.operators import prep
+
+    return prep.train_medians(_labelled(spark, tables, features=True))
+
+
+def label_encode(spark: SparkSession, tables: str) -> DataFrame:
+    """Codes of the five categorical inputs: sorted train rank, -1 when unseen in train."""
+    from gridline.operators import prep
+
+    return prep.label_vocabulary(_labelled(spark, tables))
+
+
+def weight_features(spark: SparkSession, tables: str) -> DataFrame:
+    """Six imputed features scaled by fixed importance weights."""
+    from gridline.operators import prep
+
+    rows = _labelled(spark, tables, features=True)
+    medians = prep.collect_medians(prep.train_medians(rows))
+    out = prep.weight_features(prep.impute(rows, medians))
+    return out.select("race_id", "result_seq", *prep.FEATURE_WEIGHTS)
+
+
+# ---------------------------------------------------------------- probabilities (stand-in prediction)
+
+def _scored(spark: SparkSession, tables: str, split: bool = False) -> DataFrame:
+    from gridline.operators import prep
+    from gridline.plans import training
+
+    rows = training.finisher_frame(_t(spark, tables, "race_results"), _t(spark, tables, "race_calendar"))
+    rows = training.stand_in_scores(rows)
+    if split:
+        rows = prep.with_split(rows, prep.time_split(rows))
+    return rows
+
+
+def blend_with_start(spark: SparkSession, tables: str) -> DataFrame:
+    """Prediction blended with start position by track-type ratios."""
+    return _scored(spark, tables).select("race_id", "result_seq", "pred", "winner_blend", "top5_blend")
+
+
+def absolute_probabilities(spark: SparkSession, tables: str) -> DataFrame:
+    """Winner/top-3/5/10 probabilities from fixed logistic curves of the predicted position."""
+    return _scored(spark, tables).select(
+        "race_id", "result_seq", "prob_winner_absolute", "prob_top3_absolute", "prob_top5_absolute",
+        "prob_top10_absolute")
+
+
+def average_rank(spark: SparkSession, tables: str) -> DataFrame:
+    """Within-race rank of the predicted position, ties sharing their mean rank."""
+    from pyspark.sql import Window
+
+    from gridline.operators import probability
+
+    rows = _scored(spark, tables)
+    return rows.select(
+        "race_id", "result_seq", F.col("pred").alias("score"),
+        probability.average_rank("pred").alias("rank"),
+        F.count(F.lit(1)).over(Window.partitionBy("race_id")).alias("field_size"),
+    )
+
+
+def relative_probabilities(spark: SparkSession, tables: str) -> DataFrame:
+    """Winner and top-k probabilities from the within-race rank of the prediction."""
+    return _scored(spark, tables).select(
+        "race_id", "result_seq", "prob_winner_relative", "prob_top3_relative", "prob_top5_relative",
+        "prob_top10_relative")
+
+
+def fit_platt(spark: SparkSession, tables: str) -> DataFrame:
+    """Eight logistic calibrators (method x target) fitted on train rows."""
+    from gridline.operators import probability
+
+    rows = _scored(spark, tables, split=True)
+    return probability.fit_platt(rows.where(F.col("split") == "train"))
+
+
+def _calibrated_test(spark: SparkSession, tables: str) -> DataFrame:
+    from gridline.operators import probability
+
+    rows = _scored(spark, tables, split=True)
+    coefs = probability.collect_platt(probability.fit_platt(rows.where(F.col("split") == "train")))
+    return probability.with_calibrated(rows.where(F.col("split") == "test"), coefs)
+
+
+def apply_platt(spark: SparkSession, tables: str) -> DataFrame:
+    """Calibrated test-row probabilities."""
+    from gridline.operators.probability import METHODS, TARGETS
+
+    cols = [f"prob_{t}_{m}_calibrated" for m in METHODS for t in TARGETS]
+    return _calibrated_test(spark, tables).select("race_id", "result_seq", *cols)
+
+
+def race_precision(spark: SparkSession, tables: str) -> DataFrame:
+    """R-precision per test race, target and method on raw probabilities."""
+    from gridline.operators import evaluate
+
+    rows = _scored(spark, tables, split=True)
+    return evaluate.race_precision(rows.where(F.col("split") == "test"))
+
+
+def precision_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Micro-averaged precision per method and target, overall and by track type."""
+    from gridline.operators import evaluate
+
+    return evaluate.precision_report(race_precision(spark, tables))
+
+
+def calibrated_race_precision(spark: SparkSession, tables: str) -> DataFrame:
+    """R-precision per test race ranked by calibrated probabilities."""
+    from gridline.operators import evaluate
+
+    out = evaluate.race_precision(_calibrated_test(spark, tables), calibrated=True)
+    return out.drop("predicted_count")
+
+
+def sample_predictions(spark: SparkSession, tables: str) -> DataFrame:
+    """Ten most likely top-5 finishers in each of the first three test races."""
+    from gridline.operators import evaluate
+
+    rows = _scored(spark, tables, split=True)
+    return evaluate.sample_predictions(rows.where(F.col("split") == "test"))

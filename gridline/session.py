@@ -46,3 +46,14 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for intermediate tables under the checkpoint folder."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/{name}-{next(tempfile._get_candidate_names())}"
+
+
+def materialize(df):
+    """Write ``df`` to the checkpoint folder and continue from the written copy.
+
+    Used where one intermediate feeds many later branches: the plan of each
+    branch then starts from the saved rows instead of repeating the whole
+    upstream lineage, and a lost executor does not force a recompute.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
