@@ -346,3 +346,131 @@ def sample_predictions(spark: SparkSession, tables: str) -> DataFrame:
 
     rows = _scored(spark, tables, split=True)
     return evaluate.sample_predictions(rows.where(F.col("split") == "test"))
+
+
+# ---------------------------------------------------------------- serving
+
+SERVING_TRACK = "Kessler Valley Speedway"
+SERVING_TRACK_TYPE = "Short Track"
+
+
+def team_stats(spark: SparkSession, tables: str) -> DataFrame:
+    """All-time mean finish and row count per team of the history table."""
+    from gridline.operators import serving
+
+    return serving.team_stats(_t(spark, tables, "history_rows"))
+
+
+def manufacturer_stats(spark: SparkSession, tables: str) -> DataFrame:
+    """All-time mean finish per manufacturer and track type."""
+    from gridline.operators import serving
+
+    return serving.manufacturer_stats(_t(spark, tables, "history_rows"))
+
+
+def serving_form(spark: SparkSession, tables: str) -> DataFrame:
+    """Serving-time weighted form of every driver over the newest 3, 5 and 10 rows."""
+    from gridline.operators import serving
+
+    return serving.serving_form(_t(spark, tables, "history_rows"))
+
+
+def serving_track_stats(spark: SparkSession, tables: str, track: str = SERVING_TRACK) -> DataFrame:
+    """Per driver, the record at one track: oldest-ten means and the visit count."""
+    from gridline.operators import serving
+
+    return serving.serving_track_stats(_t(spark, tables, "history_rows"), track)
+
+
+def serving_win_rate(spark: SparkSession, tables: str, track_type: str = SERVING_TRACK_TYPE) -> DataFrame:
+    """Per driver, the share of history rows on one track type that were wins."""
+    from gridline.operators import serving
+
+    return serving.serving_win_rate(_t(spark, tables, "history_rows"), track_type)
+
+
+def career_averages(spark: SparkSession, tables: str) -> DataFrame:
+    """All-time mean finish and speed per driver."""
+    from gridline.operators import serving
+
+    return serving.career_averages(_t(spark, tables, "history_rows"))
+
+
+def _latest_entry_race(spark: SparkSession, tables: str) -> DataFrame:
+    from gridline.plans import upcoming
+
+    return upcoming.latest_entry_race(_t(spark, tables, "entry_lists"))
+
+
+def entrant_history(spark: SparkSession, tables: str) -> DataFrame:
+    """History rows of the drivers entered in the most recently fetched entry list."""
+    race = _latest_entry_race(spark, tables)
+    ids = race.select(F.explode("entry_list").alias("e")).select(F.col("e.driver.id").alias("driver_id")).where(
+        F.col("driver_id").isNotNull()).distinct()
+    h = _t(spark, tables, "history_rows")
+    return h.join(ids, "driver_id", "left_semi").select(
+        "history_id", "driver_id", "driver_full_name", "race_date", "track_name", "track_type", "team",
+        "manufacturer", "finishing_position", "finish_status", "avg_speed")
+
+
+def resolve_start(spark: SparkSession, tables: str) -> DataFrame:
+    """Start position of each entrant: grid, else qualifying, else 20."""
+    from gridline.operators import serving
+
+    entries = feeds.flatten_entries(_t(spark, tables, "entry_lists")).select("race_id", "driver_id")
+    grid = feeds.flatten_grid(_t(spark, tables, "starting_grids")).select("race_id", "driver_id", "grid_position")
+    qual = feeds.flatten_qualifying(_t(spark, tables, "qualifying_runs")).select(
+        "race_id", "driver_id", "qualifying_position")
+    field = entries.join(grid, ["race_id", "driver_id"], "left").join(qual, ["race_id", "driver_id"], "left")
+    return serving.resolve_start(field).select("race_id", "driver_id", "start_position")
+
+
+def attach_group_stats(spark: SparkSession, tables: str) -> DataFrame:
+    """Each entrant's team and make-on-track-type all-time history means (20.0 by default)."""
+    from gridline.operators import serving
+
+    h = _t(spark, tables, "history_rows")
+    sched = feeds.flatten_schedule(_t(spark, tables, "race_calendar")).select("race_id", "track_type")
+    entries = feeds.flatten_entries(_t(spark, tables, "entry_lists")).join(sched, "race_id")
+    out = serving.attach_group_stats(entries, serving.team_stats(h), serving.manufacturer_stats(h))
+    return out.select("race_id", "driver_id", "team_momentum", "manu_track_type_avg")
+
+
+def race_field(spark: SparkSession, tables: str) -> DataFrame:
+    """Entrants of one race (the most recently fetched entry list) with qualifying and grid positions."""
+    from gridline.plans import upcoming
+
+    race = _latest_entry_race(spark, tables).select("race_id")
+    field = upcoming.build_field(race, _t(spark, tables, "entry_lists"), _t(spark, tables, "qualifying_runs"),
+                                 _t(spark, tables, "starting_grids"))
+    return upcoming.race_field(field)
+
+
+def _upcoming(spark: SparkSession, tables: str, races: DataFrame) -> DataFrame:
+    from gridline.plans import upcoming
+
+    schedule = feeds.flatten_schedule(_t(spark, tables, "race_calendar"))
+    return upcoming.upcoming_features(races, schedule, _t(spark, tables, "entry_lists"),
+                                      _t(spark, tables, "qualifying_runs"), _t(spark, tables, "starting_grids"),
+                                      _t(spark, tables, "history_rows"))
+
+
+def upcoming_race_features(spark: SparkSession, tables: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The 27-column feature row of every entrant of each series' next race after ``as_of``."""
+    races = next_race(spark, tables, as_of).select("race_id")
+    return _upcoming(spark, tables, races)
+
+
+def feature_summary(spark: SparkSession, tables: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Min, max and mean of the twelve serving features of the upcoming race."""
+    from gridline.plans import upcoming
+
+    return upcoming.feature_summary(upcoming_race_features(spark, tables, as_of))
+
+
+def front_of_grid(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten entrants starting furthest forward in the most recently fetched entry list's race."""
+    from gridline.plans import upcoming
+
+    feats = _upcoming(spark, tables, _latest_entry_race(spark, tables).select("race_id"))
+    return upcoming.front_of_grid(feats)
