@@ -474,3 +474,95 @@ def front_of_grid(spark: SparkSession, tables: str) -> DataFrame:
 
     feats = _upcoming(spark, tables, _latest_entry_race(spark, tables).select("race_id"))
     return upcoming.front_of_grid(feats)
+
+
+# ---------------------------------------------------------------- fact table and reports
+
+def _fact_rows(spark: SparkSession, tables: str) -> DataFrame:
+    from gridline.plans import dataset
+
+    return dataset.results_fact_rows(
+        _t(spark, tables, "race_results"), _t(spark, tables, "race_calendar"), _t(spark, tables, "entry_lists"),
+        _t(spark, tables, "qualifying_runs"), _t(spark, tables, "starting_grids"))
+
+
+def results_fact_table(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Latest results of each scheduled race with race, track and pre-race fields.
+
+    With ``out`` the table is also written as Parquet partitioned by season
+    (a rerun replaces only the seasons it rebuilds) and read back.
+    """
+    from gridline.plans import dataset
+
+    df = _fact_rows(spark, tables).select(
+        "race_id", "result_seq", "season", "race_number", "track_id", "track_name", "track_type",
+        "track_distance_miles", "track_laps", "driver_id", "driver_full_name", "team_id", "manufacturer_id",
+        "finishing_position", "finish_status", "qualifying_position", "grid_position", "points_eligible")
+    if out:
+        dataset.write_by_season(df, out)
+        return spark.read.parquet(out)
+    return df
+
+
+def build_race_dataset(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """The per-(race, driver) fact table with season-to-date driver, track, team and make statistics."""
+    from gridline.plans import dataset
+
+    df = dataset.build_race_dataset(
+        _t(spark, tables, "race_results"), _t(spark, tables, "race_calendar"), _t(spark, tables, "entry_lists"),
+        _t(spark, tables, "qualifying_runs"), _t(spark, tables, "starting_grids"))
+    if out:
+        dataset.write_by_season(df, out)
+        return spark.read.parquet(out)
+    return df
+
+
+def dataset_overview(spark: SparkSession, tables: str) -> DataFrame:
+    """One-row overview of the fact table: rows, seasons, races, drivers, finisher rows."""
+    from gridline.operators import reports
+
+    return reports.dataset_overview(feeds.with_finish_time(_fact_rows(spark, tables)))
+
+
+def completion_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows, completed and non-finished results per season and overall."""
+    from gridline.operators import reports
+
+    return reports.completion_summary(feeds.with_finish_time(_fact_rows(spark, tables)))
+
+
+def points_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Championship points profile of the fact table."""
+    from gridline.operators import reports
+
+    return reports.points_summary(_fact_rows(spark, tables))
+
+
+def missing_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """The fifteen flattened-results columns with the most nulls."""
+    from gridline.operators import reports
+
+    rows = feeds.flatten_results(_t(spark, tables, "race_results"))
+    cols = [c for c in rows.columns if c not in ("race_id", "result_seq")]
+    return reports.missing_profile(rows, cols)
+
+
+def describe_column(spark: SparkSession, tables: str) -> DataFrame:
+    """Count, mean, std, min, quartiles and max of elapsed time (DNF zeros included)."""
+    from gridline.operators import reports
+
+    return reports.describe_column(feeds.finish_time(_t(spark, tables, "race_results")), "elapsed_time_seconds")
+
+
+def approx_season_drivers(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate distinct drivers per season of the fact table."""
+    from gridline.operators import reports
+
+    return reports.approx_distinct_per_group(_fact_rows(spark, tables), "season", "driver_id")
+
+
+def approx_speed_quartiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate quartiles of average speed per track type over the history table."""
+    from gridline.operators import reports
+
+    return reports.approx_quartiles(_t(spark, tables, "history_rows"), "track_type", "avg_speed")

@@ -22,6 +22,7 @@ base AS (
     r.car.team.id AS team_id, r.car.team.name AS team, r.car.manufacturer.id AS manufacturer_id,
     r.car.manufacturer.name AS manufacturer, r.position AS finishing_position, r.status AS finish_status,
     r.avg_speed AS avg_speed, r.laps_completed AS laps_completed, r.pit_stop_count AS pit_stop_count,
-    r.start_position AS start_position, r.elapsed_time AS elapsed_time
+    r.start_position AS start_position, r.elapsed_time AS elapsed_time,
+    r.points AS points, r.bonus_points AS bonus_points, r.penalty_points AS penalty_points
   FROM x JOIN cal ON x.race_id = cal.race_id
 )
