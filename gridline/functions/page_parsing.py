@@ -38,12 +38,13 @@ def _price_text(value) -> str:
     return text
 
 
-def json_records(script: str | None) -> list[tuple[str, list[tuple[str, str]] | None]]:
+def json_records(script: str | None, raw: bool = False) -> list[tuple[str, list[tuple[str, str]] | None]]:
     """Driver records of a page-state JSON document: (name, [(book, price)] or None).
 
     Values are walked depth first in document order, depths 0 to 15.  An
     object with a name and a price key is a record and is not descended
-    into.  Invalid JSON gives no records.
+    into.  Invalid JSON gives no records.  Prices become text with null, 0,
+    '0' and 'N/A' blanked, or with ``raw`` exactly as Python prints them.
     """
     if not script:
         return []
@@ -76,7 +77,7 @@ def json_records(script: str | None) -> list[tuple[str, list[tuple[str, str]] |
                     for book, val in prices.items():
                         if isinstance(val, dict):
                             val = val["odds"] if "odds" in val else val.get("line", "")
-                        books.append((str(book), _price_text(val)))
+                        books.append((str(book), str(val) if raw else _price_text(val)))
                     out.append((name, books))
                 else:
                     out.append((name, None))
@@ -94,8 +95,8 @@ def json_records(script: str | None) -> list[tuple[str, list[tuple[str, str]] |
 # ---------------------------------------------------------------- visible text
 
 def text_records(body: str | None, stop_phrases: frozenset[str], *, min_len: int, lookahead: int,
-                 min_prices: int, strict: bool, substring_stops: bool, keep_na: bool, keep_dates: bool
-                 ) -> list[tuple[str, str, list[str]]]:
+                 min_prices: int, strict: bool, substring_stops: bool, keep_na: bool, keep_dates: bool,
+                 heading_guard: bool = False) -> list[tuple[str, str, list[str]]]:
     """Driver records from visible page text: (name, scheduled, prices).
 
     A line is a name candidate when it is min_len..49 characters after
@@ -103,7 +104,9 @@ def text_records(body: str | None, stop_phrases: frozenset[str], *, min_len: int
     following lines are scanned: a day line sets the scheduled time, a price
     adds a price, N/A adds a blank (when ``keep_na``), other text ends the
     record once it has ``min_prices`` prices.  A record resumes the scan
-    where it ended; otherwise the scan moves one line on.
+    where it ended; otherwise the scan moves one line on.  With
+    ``heading_guard``, other text met before the first price ends the scan
+    too, so a stray heading does not take the next driver's prices.
     """
     if not body:
         return []
@@ -136,7 +139,7 @@ def text_records(body: str | None, stop_phrases: frozenset[str], *, min_len: int
                 prices.append("")
             elif nxt == "":
                 pass
-            elif len(prices) >= min_prices:
+            elif len(prices) >= min_prices or (heading_guard and not prices):
                 break
             j += 1
         if len(prices) >= min_prices:

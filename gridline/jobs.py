@@ -566,3 +566,178 @@ def approx_speed_quartiles(spark: SparkSession, tables: str) -> DataFrame:
     from gridline.operators import reports
 
     return reports.approx_quartiles(_t(spark, tables, "history_rows"), "track_type", "avg_speed")
+
+
+# ---------------------------------------------------------------- odds pages
+
+def _pages(spark: SparkSession, tables: str) -> DataFrame:
+    return _t(spark, tables, "odds_pages")
+
+
+def detect_books(spark: SparkSession, tables: str) -> DataFrame:
+    """The sportsbooks each saved page shows in its logos, in first-seen order."""
+    from gridline.operators import odds
+
+    return odds.detect_books(_pages(spark, tables))
+
+
+def distinct_books(spark: SparkSession, tables: str) -> DataFrame:
+    """Sorted set of books detected over all pages (fallback pages included)."""
+    from gridline.operators import odds
+
+    return odds.distinct_books(odds.detect_books(_pages(spark, tables))).orderBy("book")
+
+
+def race_slug(spark: SparkSession, tables: str) -> DataFrame:
+    """File-safe slug and page count of every distinct race label."""
+    from gridline.operators import odds
+
+    return odds.race_slugs(_pages(spark, tables))
+
+
+def race_catalog(spark: SparkSession, tables: str) -> DataFrame:
+    """Race labels each page offers, else its heading, else a placeholder."""
+    from gridline.operators import odds
+
+    return odds.race_catalog(_pages(spark, tables))
+
+
+def classify_selects(spark: SparkSession, tables: str) -> DataFrame:
+    """The market and race dropdowns of each page with their option texts."""
+    from gridline.operators import odds
+
+    return odds.classify_selects(_pages(spark, tables))
+
+
+def extract_json_odds(spark: SparkSession, tables: str) -> DataFrame:
+    """Driver records and book prices from each page's embedded page-state JSON."""
+    from gridline.operators import odds
+
+    return odds.extract_json_odds(_pages(spark, tables))
+
+
+def json_odds_by_book(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
+    """Latest JSON price per (race, market, driver, book); with ``store``, upserted into that quote store."""
+    from gridline.operators import odds
+    from gridline.plans import stores
+
+    latest = odds.latest_json_quotes(odds.extract_json_odds(_pages(spark, tables)))
+    if store:
+        latest = stores.upsert_quotes(latest, store)
+    return latest.select("race", "market", "driver_name", "book", "price", "page_seq")
+
+
+def extract_text_odds(spark: SparkSession, tables: str) -> DataFrame:
+    """Quote rows parsed from the visible text of every page (multi-market rules)."""
+    from gridline.operators import odds
+
+    return odds.extract_text_records(_pages(spark, tables), "multi")
+
+
+def extract_winner_text_odds(spark: SparkSession, tables: str) -> DataFrame:
+    """Quote rows parsed from the visible text of winner pages (strict prices, substring stops)."""
+    from gridline.operators import odds
+
+    pages = _pages(spark, tables).where(F.col("market") == "winner")
+    return odds.extract_text_records(pages, "winner")
+
+
+def extract_dom_odds(spark: SparkSession, tables: str) -> DataFrame:
+    """Quote rows of HTML rows found by climbing from price text (winner pages)."""
+    from gridline.operators import odds
+
+    return odds.extract_dom_records(_pages(spark, tables).where(F.col("market") == "winner"))
+
+
+def extract_odds(spark: SparkSession, tables: str) -> DataFrame:
+    """Quote rows of every page by the first method that yields records (multi-market order)."""
+    from gridline.operators import odds
+
+    return odds.extract_odds(_pages(spark, tables), "multi")
+
+
+def merge_markets(spark: SparkSession, tables: str) -> DataFrame:
+    """Quotes upserted per (race, driver): latest value per market and field, last non-empty schedule."""
+    from gridline.operators import odds
+
+    return odds.merge_markets(odds.extract_odds(_pages(spark, tables), "multi")).drop("first_seen")
+
+
+def all_market_odds(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Wide multi-market odds per (race, driver); with ``out`` also written as this run's CSV."""
+    from gridline.operators import odds
+
+    pages = _pages(spark, tables)
+    run_ts = odds.run_time(pages)
+    table = odds.all_market_odds(pages, run_ts)
+    if out:
+        odds.write_snapshot(table.drop("first_seen"), out, run_ts)
+    return table.drop("first_seen")
+
+
+def pivot_odds(spark: SparkSession, tables: str) -> DataFrame:
+    """The wide multi-market export (race, driver, scheduled, market columns, scrape time)."""
+    return all_market_odds(spark, tables)
+
+
+def winner_odds(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Wide winner-market odds per page record; with ``out`` also written per run and per race."""
+    from gridline.operators import odds
+
+    pages = _pages(spark, tables)
+    table = odds.winner_odds(pages)
+    if out:
+        run_ts = odds.run_time(pages)
+        odds.write_snapshot(table.drop("race_slug"), f"{out.rstrip('/')}/combined", run_ts)
+        odds.write_snapshot(table, f"{out.rstrip('/')}/by_race", run_ts, by_race=True)
+    return table
+
+
+def winner_odds_table(spark: SparkSession, tables: str) -> DataFrame:
+    """Wide winner export: race, driver, open, best, scrape time, one column per book."""
+    return winner_odds(spark, tables).drop("race_slug")
+
+
+def odds_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Drivers per page and the run's quote rows, drivers and races (multi-market extraction)."""
+    from gridline.operators import odds
+
+    return odds.odds_summary(odds.extract_odds(_pages(spark, tables), "multi"))
+
+
+def odds_preview(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+    """The first rows of the winner export in arrival order."""
+    from gridline.operators import odds
+
+    return odds.odds_preview(winner_odds_table(spark, tables), k)
+
+
+# ---------------------------------------------------------------- streams
+
+def results_feed_stream(spark: SparkSession, tables: str, store: str | None = None,
+                        checkpoint: str | None = None) -> DataFrame:
+    """Stream the results documents into a store of each race's latest flattened results.
+
+    ``store`` and ``checkpoint`` default to fresh folders under the session's
+    checkpoint folder; passing the same ones again resumes where a stopped
+    run left off.
+    """
+    from gridline.session import scratch_dir
+    from gridline.streaming import results
+
+    store = store or scratch_dir(spark, "results-store")
+    checkpoint = checkpoint or scratch_dir(spark, "results-stream")
+    results.start(spark, tables, store, checkpoint, glob="race_results.parquet").awaitTermination()
+    return results.current_results(spark, store)
+
+
+def odds_pages_stream(spark: SparkSession, tables: str, store: str | None = None,
+                      checkpoint: str | None = None) -> DataFrame:
+    """Stream odds pages into a store of the latest page and visit counts per (race, market)."""
+    from gridline.session import scratch_dir
+    from gridline.streaming import pages
+
+    store = store or scratch_dir(spark, "pages-store")
+    checkpoint = checkpoint or scratch_dir(spark, "pages-stream")
+    pages.start(spark, tables, store, checkpoint, glob="odds_pages.parquet").awaitTermination()
+    return pages.current_visits(spark, store)
