@@ -741,3 +741,167 @@ def odds_pages_stream(spark: SparkSession, tables: str, store: str | None = None
     checkpoint = checkpoint or scratch_dir(spark, "pages-stream")
     pages.start(spark, tables, store, checkpoint, glob="odds_pages.parquet").awaitTermination()
     return pages.current_visits(spark, store)
+
+
+# ---------------------------------------------------------------- models
+
+# Fitted inputs and models per (application, tables, trainer), so the model
+# queries of one session share a single training run.
+_FITTED: dict = {}
+
+
+def _memo(spark: SparkSession, tables: str, name: str, build):
+    key = (spark.sparkContext.applicationId, tables, name)
+    if key not in _FITTED:
+        _FITTED[key] = build()
+    return _FITTED[key]
+
+
+def _ensemble_inputs(spark: SparkSession, tables: str):
+    from gridline.plans import modelling
+
+    return _memo(spark, tables, "ensemble_inputs", lambda: modelling.ensemble_inputs(
+        _t(spark, tables, "race_results"), _t(spark, tables, "race_calendar")))
+
+
+def _ensemble_models(spark: SparkSession, tables: str) -> dict:
+    from gridline.operators import models
+    from gridline.plans import modelling
+
+    def build():
+        inputs = _ensemble_inputs(spark, tables)
+        plan = {**models.ensemble_plan(inputs.segments), **models.specialist_plan(inputs.segments)}
+        return plan, models.fit_models(modelling.train_rows(inputs), plan)
+
+    return _memo(spark, tables, "ensemble_models", build)
+
+
+def _ensemble_scored(spark: SparkSession, tables: str) -> DataFrame:
+    from gridline.plans import modelling
+    from gridline.session import materialize
+
+    def build():
+        _, fitted = _ensemble_models(spark, tables)
+        return materialize(modelling.score_ensemble(_ensemble_inputs(spark, tables).rows, fitted))
+
+    return _memo(spark, tables, "ensemble_scored", build)
+
+
+def _calibrated(spark: SparkSession, tables: str):
+    from gridline.plans import modelling
+
+    return _memo(spark, tables, "ensemble_calibrated",
+                 lambda: modelling.calibrate(_ensemble_scored(spark, tables)))
+
+
+def fit_ensemble(spark: SparkSession, tables: str) -> DataFrame:
+    """Four position regressors per trainable track type (reference tree settings, seed 42)."""
+    from gridline.operators import models
+
+    plan, fitted = _ensemble_models(spark, tables)
+    keep = {k: v for k, v in fitted.items() if k[1] in models.ENSEMBLE}
+    return models.model_table(spark, keep, plan)
+
+
+def fit_top5(spark: SparkSession, tables: str) -> DataFrame:
+    """One top-5 specialist per trainable track type, by segment settings."""
+    from gridline.operators import models
+
+    plan, fitted = _ensemble_models(spark, tables)
+    keep = {k: v for k, v in fitted.items() if k[1] == models.SPECIALIST}
+    return models.model_table(spark, keep, plan)
+
+
+def predict_positions(spark: SparkSession, tables: str) -> DataFrame:
+    """Every finisher row routed to its track type's models: member, mean and clipped predictions, probabilities."""
+    from gridline.operators import models
+    from gridline.operators.probability import METHODS, TARGETS
+
+    members = [f"pred_{m}" for m in (*models.ENSEMBLE, models.SPECIALIST)]
+    return _ensemble_scored(spark, tables).select(
+        "race_id", "result_seq", "driver_id", "track_type", "split", *members, "raw_pred", "pred", "top5_pred",
+        "winner_blend", "top5_blend", *[f"prob_{t}_{m}" for m in METHODS for t in TARGETS])
+
+
+def training_mae(spark: SparkSession, tables: str) -> DataFrame:
+    """In-sample mean absolute error of unclipped predictions per track type and member."""
+    from gridline.operators import models
+
+    scored = _ensemble_scored(spark, tables).where(F.col("split") == "train")
+    return models.training_mae(scored, [*models.ENSEMBLE, models.SPECIALIST])
+
+
+def train_ensemble(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Fit, score, calibrate and evaluate the ensembles; save the bundle under ``out`` (or a scratch folder).
+
+    Returns the precision report of calibrated test probabilities.
+    """
+    from gridline.plans import modelling
+    from gridline.session import scratch_dir
+
+    inputs = _ensemble_inputs(spark, tables)
+    plan, fitted = _ensemble_models(spark, tables)
+    coefs, test = _calibrated(spark, tables)
+    bundle = modelling.Bundle(fitted, plan, coefs, inputs.vocab, inputs.medians, inputs.features)
+    modelling.save_bundle(spark, bundle, out or scratch_dir(spark, "bundle"))
+    return modelling.evaluation(test, calibrated=True)
+
+
+def save_bundle(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Save models, calibrators, encoders, medians, feature order and settings; list what was written."""
+    from gridline.plans import modelling
+    from gridline.session import scratch_dir
+
+    inputs = _ensemble_inputs(spark, tables)
+    plan, fitted = _ensemble_models(spark, tables)
+    coefs, _ = _calibrated(spark, tables)
+    bundle = modelling.Bundle(fitted, plan, coefs, inputs.vocab, inputs.medians, inputs.features)
+    return modelling.save_bundle(spark, bundle, out or scratch_dir(spark, "bundle"))
+
+
+def feature_manifest(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Model inputs in order with serving defaults (train medians) and encoder examples.
+
+    With ``out`` the manifest is also written there as one JSON document.
+    """
+    from gridline.plans import modelling
+
+    rows = _labelled(spark, tables, features=True)
+    from gridline.operators import prep
+
+    medians = prep.collect_medians(prep.train_medians(rows))
+    manifest = modelling.feature_manifest(spark, medians, prep.label_vocabulary(rows))
+    if out:
+        modelling.write_manifest(manifest, out)
+    return manifest
+
+
+def _baseline(spark: SparkSession, tables: str):
+    from gridline.operators import models
+    from gridline.plans import modelling
+
+    def build():
+        inputs = modelling.baseline_inputs(
+            _t(spark, tables, "race_results"), _t(spark, tables, "race_calendar"), _t(spark, tables, "entry_lists"),
+            _t(spark, tables, "qualifying_runs"), _t(spark, tables, "starting_grids"))
+        plan = models.baseline_plan(inputs.segments)
+        return inputs, plan, models.fit_models(modelling.train_rows(inputs), plan)
+
+    return _memo(spark, tables, "baseline", build)
+
+
+def fit_single(spark: SparkSession, tables: str) -> DataFrame:
+    """One boosted position regressor per trainable track type on the wider baseline features."""
+    from gridline.operators import models
+
+    _, plan, fitted = _baseline(spark, tables)
+    return models.model_table(spark, fitted, plan)
+
+
+def train_baseline(spark: SparkSession, tables: str) -> DataFrame:
+    """Baseline trainer: score test races with absolute and relative probabilities; precision report."""
+    from gridline.plans import modelling
+
+    inputs, _, fitted = _baseline(spark, tables)
+    test = modelling.score_baseline(inputs.rows.where(F.col("split") == "test"), fitted)
+    return modelling.evaluation(test, calibrated=False)

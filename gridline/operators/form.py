@@ -30,7 +30,8 @@ def finisher_rows(season_rows: DataFrame) -> DataFrame:
     Keeps ``elapsed_time_seconds > 0`` and ``finishing_position <= 40`` (nulls
     drop) and numbers rows by (race_date nulls last, race_id, result_seq).
     """
-    rows = with_finish_time(season_rows).where(
+    timed = season_rows if "elapsed_time_seconds" in season_rows.columns else with_finish_time(season_rows)
+    rows = timed.where(
         (F.col("elapsed_time_seconds") > 0) & (F.col("finishing_position") <= MAX_POSITION))
     rows = with_global_rank(rows, "race_id", "race_date", "result_seq", "chrono_rank")
     return rows.withColumns({
