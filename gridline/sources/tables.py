@@ -64,3 +64,30 @@ def read_json_feed(spark: SparkSession, path: str, schema, key_pattern: str | No
     if key_pattern:
         df = df.withColumn(key_name, F.regexp_extract(F.col("_metadata.file_path"), key_pattern, 1))
     return df
+
+
+def read_dataset_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A fact-table CSV export (headed, quoted) with ``race_date`` parsed as a timestamp.
+
+    Columns other than the date stay as read and are cast by name by the
+    caller, since the exported column set depends on the enabled features.
+    """
+    from pyspark.sql import functions as F
+
+    df = spark.read.option("header", "true").option("escape", '"').option("inferSchema", "true").csv(path)
+    if "race_date" in df.columns:
+        df = df.withColumn("race_date", F.try_to_timestamp(F.col("race_date").cast("string")))
+    return df
+
+
+def read_history_jdbc(spark: SparkSession, url: str, table: str, properties: dict, partition_column: str | None = None,
+                      lower: int | None = None, upper: int | None = None, partitions: int = 1) -> DataFrame:
+    """The history table from a database, read in parallel ranges of ``partition_column``.
+
+    Connection settings come from the caller.  Filters and column selections
+    applied to the result are pushed into the database query by Spark.
+    """
+    if partition_column:
+        return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower, upperBound=upper,
+                               numPartitions=partitions, properties=properties)
+    return spark.read.jdbc(url, table, properties=properties)
