@@ -37,14 +37,33 @@ def test_segments_have_enough_rows(fitted):
     assert all(n >= prep.MIN_SEGMENT_ROWS for n in counts.values())
 
 
-def test_ensemble_beats_constant_on_held_out_rows(fitted):
-    inputs, _, models_ = fitted
-    scored = modelling.score_ensemble(inputs.rows, models_)
-    train_mean = scored.where("split = 'train'").agg(F.avg("finishing_position")).first()[0]
+def test_fitted_segments_beat_constant_on_built_rows(spark):
+    """Rows built here carry a known signal (position grows with x1); held-out rows must show skill."""
+    import random
+
+    rnd = random.Random(11)
+    rows = []
+    for i in range(800):
+        seg = "Oval" if i % 2 else "Street"
+        x1, x2 = rnd.random(), rnd.random()
+        pos = 1 + int(30 * x1 + (8 * x2 if seg == "Oval" else 0) + rnd.random() * 3)
+        rows.append((i, seg, x1, x2, None if i % 97 == 0 else rnd.random(), pos, "train" if i < 600 else "test"))
+    # A segment too small to model and a null segment: both keep null predictions.
+    rows += [(900, "Dirt", 0.5, 0.5, 0.5, 10, "test"), (901, None, 0.5, 0.5, 0.5, 10, "test")]
+    df = spark.createDataFrame(rows, "rid int, track_type string, x1 double, x2 double, x3 double, "
+                                     "finishing_position int, split string")
+    df = models.assemble(df.fillna({"x3": 0.5}), ["x1", "x2", "x3"])
+    plan = {(s, m): SMALL_GBT for s in ("Oval", "Street") for m in ("a", "b")}
+    fitted_ = models.fit_models(df.where("split = 'train'"), plan)
+    scored = models.with_positions(models.predict_members(df, fitted_, ["a", "b"]), ["a", "b"], None)
+    assert scored.count() == df.count()
     test = scored.where("split = 'test' AND pred IS NOT NULL")
+    mean = df.where("split = 'train'").agg(F.avg("finishing_position")).first()[0]
     err = test.agg(F.avg(F.abs(F.col("finishing_position") - F.col("pred"))).alias("m"),
-                   F.avg(F.abs(F.col("finishing_position") - F.lit(train_mean))).alias("c")).first()
-    assert err["m"] < err["c"]
+                   F.avg(F.abs(F.col("finishing_position") - F.lit(mean))).alias("c")).first()
+    assert err["m"] < 0.5 * err["c"]
+    assert scored.where("rid >= 900 AND pred IS NOT NULL").count() == 0
+    assert scored.where("pred < 1 OR pred > 40").count() == 0
 
 
 def test_probabilities_in_range_and_unmodelled_zero(fitted):
