@@ -238,6 +238,7 @@ def dom_records(html: str | None, max_climb: int = 10, min_prices: int = 3,
     except Exception:
         return []
     seen: set[int] = set()
+    counts: dict[int, int] = {}
     out = []
     for t in tb.texts:
         if not STRICT_PRICE.match(t.text) and not STRICT_PRICE.match(t.text.rstrip("\n")):
@@ -248,7 +249,9 @@ def dom_records(html: str | None, max_climb: int = 10, min_prices: int = 3,
                 break
             if id(parent) in seen:
                 break
-            count = len(PRICE_RUN.findall("|".join(_texts(parent))))
+            count = counts.get(id(parent))
+            if count is None:
+                count = counts[id(parent)] = len(PRICE_RUN.findall("|".join(_texts(parent))))
             if count >= min_prices and (max_row_prices is None or count <= max_row_prices):
                 seen.add(id(parent))
                 rec = _row_record(parent)

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from gridline.functions import page_parsing
 from gridline.functions.columns import slug, squash, strip_ws
+from gridline.session import materialize
 
 # Sportsbooks recognised from logo images, in the order they are tried.
 KNOWN_BOOKS = (
@@ -440,7 +441,8 @@ def pivot_odds(merged: DataFrame, books: list[str], run_ts) -> DataFrame:
 
     The set of (market, field) columns is a small distinct aggregate over
     the merged quotes (bounded by markets times books), fetched to fix the
-    column order before the pivot.
+    column order before the pivot.  Callers pass saved (checkpointed)
+    quotes so that page extraction runs once for both passes.
     """
     named = merged.withColumn("column", F.concat_ws("_", "market", "field"))
     present = {r["column"] for r in named.select("column").distinct().collect()}
@@ -496,13 +498,13 @@ def all_market_odds(pages: DataFrame, run_ts=None) -> DataFrame:
     run_ts = run_ts if run_ts is not None else run_time(pages)
     quotes = assign_books(extract_records(pages, MULTI))
     books = [r["book"] for r in distinct_books(detect_books(pages, MULTI.books)).collect()]
-    return pivot_odds(merge_markets(quotes), books, run_ts)
+    return pivot_odds(materialize(merge_markets(quotes)), books, run_ts)
 
 
 def winner_odds(pages: DataFrame) -> DataFrame:
     """Winner-market pages → wide table per page record, with the race slug for per-race files."""
     winner_pages = pages.where(F.col("market") == "winner")
-    table = winner_odds_table(assign_books(extract_records(winner_pages, WINNER)))
+    table = winner_odds_table(materialize(assign_books(extract_records(winner_pages, WINNER))))
     return table.withColumn("race_slug", slug("race"))
 
 

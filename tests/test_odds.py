@@ -205,3 +205,13 @@ def test_extract_odds_on_real_pages_is_complete(spark, data_root):
             assert methods.get(r["page_seq"]) == "text"
         else:
             assert r["page_seq"] not in methods
+
+
+def test_order_columns_and_union_batches(spark):
+    from gridline.plans.dataset import order_columns, union_batches
+
+    a = spark.createDataFrame([(1, "x")], "b int, a string")
+    b = spark.createDataFrame([("y", 2.0)], "a string, c double")
+    u = union_batches(a, b, a)
+    assert u.count() == 3 and set(u.columns) == {"a", "b", "c"}
+    assert order_columns(u, ["c", "missing", "a"]).columns == ["c", "a", "b"]
