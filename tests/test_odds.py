@@ -215,3 +215,80 @@ def test_order_columns_and_union_batches(spark):
     u = union_batches(a, b, a)
     assert u.count() == 3 and set(u.columns) == {"a", "b", "c"}
     assert order_columns(u, ["c", "missing", "a"]).columns == ["c", "a", "b"]
+
+
+def _brute_json_rows(page_seq, race, market, html):
+    """Straightforward recursive walk of the page-state script, written independently of the library."""
+    from html.parser import HTMLParser
+
+    class Script(HTMLParser):
+        def __init__(self):
+            super().__init__()
+            self.inside, self.found, self.text = False, False, []
+
+        def handle_starttag(self, tag, attrs):
+            if tag == "script" and dict(attrs).get("id") == "__NEXT_DATA__" and not self.found:
+                self.inside = self.found = True
+
+        def handle_endtag(self, tag):
+            if tag == "script":
+                self.inside = False
+
+        def handle_data(self, data):
+            if self.inside:
+                self.text.append(data)
+
+    p = Script()
+    p.feed(html)
+    if not p.found:
+        return []
+    try:
+        data = json.loads("".join(p.text))
+    except ValueError:
+        return []
+    out = []
+
+    def text(v):
+        if v is None or v is False or v == 0 or v == "0" or (isinstance(v, str) and v.upper() == "N/A") or v == "":
+            return ""
+        return str(v)
+
+    def search(obj, depth):
+        if depth > 15:
+            return
+        if isinstance(obj, dict):
+            names = [obj.get(k) for k in ("full_name", "name", "display_name")]
+            name = next((n for n in names if isinstance(n, str) and n), "")
+            if name and any(k in obj for k in ("odds", "books", "lines")):
+                od = obj.get("odds") or obj.get("books") or obj.get("lines")
+                seq = len({r[1] for r in out})
+                if isinstance(od, dict) and od:
+                    for bk, v in od.items():
+                        v = (v["odds"] if "odds" in v else v.get("line", "")) if isinstance(v, dict) else v
+                        out.append((page_seq, seq, race, market, name, bk, text(v)))
+                else:
+                    out.append((page_seq, seq, race, market, name, None, None))
+                return
+            for v in obj.values():
+                search(v, depth + 1)
+        elif isinstance(obj, list):
+            for v in obj:
+                search(v, depth + 1)
+
+    search(data, 0)
+    return out
+
+
+def _text_key(t):
+    return tuple(str(v) for v in t)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_extract_json_odds_matches_brute_force(spark, data_root, scale):
+    pages = spark.read.parquet(os.path.join(data_root, scale, "odds_pages.parquet"))
+    expected = []
+    for r in pages.select("page_seq", "race", "market", "html").collect():
+        expected += _brute_json_rows(r["page_seq"], r["race"], r["market"], r["html"])
+    got = [tuple(r) for r in odds.extract_json_odds(pages).collect()]
+    assert sorted(got, key=_text_key) == sorted(expected, key=_text_key)
+    assert len(expected) > 0
