@@ -446,19 +446,24 @@ def race_field(spark: SparkSession, tables: str) -> DataFrame:
     return upcoming.race_field(field)
 
 
-def _upcoming(spark: SparkSession, tables: str, races: DataFrame) -> DataFrame:
+def _upcoming(spark: SparkSession, tables: str, races: DataFrame, match_training: bool = False) -> DataFrame:
     from gridline.plans import upcoming
 
     schedule = feeds.flatten_schedule(_t(spark, tables, "race_calendar"))
     return upcoming.upcoming_features(races, schedule, _t(spark, tables, "entry_lists"),
                                       _t(spark, tables, "qualifying_runs"), _t(spark, tables, "starting_grids"),
-                                      _t(spark, tables, "history_rows"))
+                                      _t(spark, tables, "history_rows"), match_training=match_training)
 
 
-def upcoming_race_features(spark: SparkSession, tables: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """The 27-column feature row of every entrant of each series' next race after ``as_of``."""
+def upcoming_race_features(spark: SparkSession, tables: str, as_of: str = DEFAULT_AS_OF,
+                           match_training: bool = False) -> DataFrame:
+    """The 27-column feature row of every entrant of each series' next race after ``as_of``.
+
+    ``match_training`` builds the features with the training definitions
+    (form weights, newest track visits, recent team and make rows).
+    """
     races = next_race(spark, tables, as_of).select("race_id")
-    return _upcoming(spark, tables, races)
+    return _upcoming(spark, tables, races, match_training)
 
 
 def feature_summary(spark: SparkSession, tables: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridline.functions.columns import is_dnf
+
 DEFAULT_POSITION = 20.0
 DEFAULT_SPEED = 150.0
 FORM_WINDOWS = (3, 5, 10)
@@ -128,3 +130,51 @@ def attach_group_stats(field: DataFrame, teams: DataFrame, makes: DataFrame, tra
         "manu_track_type_avg": F.when(F.col("_m_hit"), F.col("_ma")).otherwise(F.lit(DEFAULT_POSITION)),
     })
     return out.drop("_team", "_tm", "_t_hit", "_mk", "_tt", "_ma", "_m_hit")
+
+
+# ---------------------------------------------------------------- training definitions at serving time
+
+MAX_POSITION = 40
+
+
+def finisher_history(history: DataFrame) -> Column:
+    """History rows that training would keep: a finished status and a position of at most 40."""
+    return ~is_dnf("finish_status") & (F.col("finishing_position") <= MAX_POSITION)
+
+
+def training_weights(k: int) -> list[float]:
+    """Weight of the rn-th newest row as training weighs it: the newest row weighs most."""
+    return [math.exp(-1.0 + (k - rn) / (k - 1)) for rn in range(1, k + 1)]
+
+
+def newest_rows(rows: DataFrame, keys: list[str], k: int, date: str = "race_date", tie: str = "history_id"
+                ) -> DataFrame:
+    """The ``k`` newest rows of every key group, numbered ``rn`` = 1 (newest) to k.
+
+    Rows are first counted per (key, date) with a partial aggregate; a
+    window over that small table finds the dates holding a group's k newest
+    rows, and only rows on those dates are ranked.  No task ever holds a
+    whole group, however many rows one key has.
+    """
+    per_day = rows.groupBy(*keys, date).agg(F.count(F.lit(1)).alias("_n"))
+    newer = Window.partitionBy(*keys).orderBy(F.col(date).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    days = per_day.withColumn("_newer", F.coalesce(F.sum("_n").over(newer), F.lit(0))).where(
+        F.col("_newer") < k).select(*keys, date)
+    kept = rows.join(days, [*keys, date], "left_semi")
+    rank = Window.partitionBy(*keys).orderBy(F.col(date).desc(), F.col(tie).desc())
+    return kept.withColumn("rn", F.row_number().over(rank)).where(F.col("rn") <= k)
+
+
+def recent_team_stats(history: DataFrame, last: int = 5) -> DataFrame:
+    """Mean finish of each team's newest ``last`` finisher rows (training's team momentum)."""
+    rows = history.where(finisher_history(history) & F.col("team").isNotNull() & (F.col("team") != ""))
+    return newest_rows(rows, ["team"], last).groupBy("team").agg(
+        F.avg("finishing_position").alias("team_avg_finish_position"), F.count(F.lit(1)).alias("team_races_count"))
+
+
+def recent_manufacturer_stats(history: DataFrame, last: int = 10) -> DataFrame:
+    """Mean finish of the newest ``last`` finisher rows per (make, track type)."""
+    rows = history.where(finisher_history(history) & F.col("manufacturer").isNotNull()
+                         & F.col("track_type").isNotNull())
+    return newest_rows(rows, ["manufacturer", "track_type"], last).groupBy("manufacturer", "track_type").agg(
+        F.avg("finishing_position").alias("manu_track_type_avg"))

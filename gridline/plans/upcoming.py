@@ -60,30 +60,45 @@ def with_start_position(field: DataFrame) -> DataFrame:
     return serving.resolve_start(field)
 
 
-def entrant_stats(field: DataFrame, history: DataFrame, ks=serving.FORM_WINDOWS, oldest: int = 10) -> DataFrame:
+def entrant_stats(field: DataFrame, history: DataFrame, ks=serving.FORM_WINDOWS, oldest: int = 10,
+                  match_training: bool = False) -> DataFrame:
     """Serving statistics per (race, entrant) from the entrants' history rows.
 
     ``field`` needs race_id, driver_id, track_name and track_type; the track
-    and track type of each row's own race are the targets.
+    and track type of each row's own race are the targets.  By default the
+    serving definitions apply: form over rows with a finish, newest weighted
+    least; the oldest ten visits at the track with raw speed.  With
+    ``match_training`` the training definitions apply instead: finisher rows
+    only, newest weighted most, the newest ten visits with the prior-speed
+    column.
     """
     f = field.select("race_id", "driver_id", F.col("track_name").alias("_ft"), F.col("track_type").alias("_ftt"))
     h = history.join(f, "driver_id")
+    if match_training:
+        h = h.where(serving.finisher_history(h))
     key = ["race_id", "driver_id"]
     n = max(ks)
+    weights = serving.training_weights if match_training else serving.serving_weights
     newest = Window.partitionBy(*key).orderBy(F.col("race_date").desc(), F.col("history_id").desc())
     recent = h.where(F.col("finishing_position").isNotNull()).withColumn("rn", F.row_number().over(newest)).where(
         F.col("rn") <= n)
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for k in ks:
-        weight = F.element_at(F.array(*[F.lit(x) for x in serving.serving_weights(k)]), F.col("rn"))
+        weight = F.element_at(F.array(*[F.lit(x) for x in weights(k)]), F.col("rn"))
         aggs.append(F.sum(F.when(F.col("rn") <= k, weight * F.col("finishing_position"))).alias(f"_s{k}"))
     form = recent.groupBy(*key).agg(*aggs).select(*key, *[
-        F.when(F.col("_rows") >= k, F.col(f"_s{k}") / F.lit(sum(serving.serving_weights(k)))).alias(f"form_last_{k}")
+        F.when(F.col("_rows") >= k, F.col(f"_s{k}") / F.lit(sum(weights(k)))).alias(f"form_last_{k}")
         for k in ks])
     at_track = h.where(F.col("track_name") == F.col("_ft"))
-    oldest_w = Window.partitionBy(*key).orderBy(F.col("race_date").asc(), F.col("history_id").asc())
-    track = at_track.withColumn("rn", F.row_number().over(oldest_w)).where(F.col("rn") <= oldest).groupBy(*key).agg(
-        F.avg("finishing_position").alias("track_avg_finish_position"), F.avg("avg_speed").alias("track_avg_speed"))
+    if match_training:
+        visit_order = Window.partitionBy(*key).orderBy(F.col("race_date").desc(), F.col("history_id").desc())
+        speed = "prior_avg_speed"
+    else:
+        visit_order = Window.partitionBy(*key).orderBy(F.col("race_date").asc(), F.col("history_id").asc())
+        speed = "avg_speed"
+    track = at_track.withColumn("rn", F.row_number().over(visit_order)).where(F.col("rn") <= oldest).groupBy(
+        *key).agg(F.avg("finishing_position").alias("track_avg_finish_position"),
+                  F.avg(speed).alias("track_avg_speed"))
     at_type = F.col("track_type") == F.col("_ftt")
     totals = h.groupBy(*key).agg(
         F.count_if(F.col("track_name") == F.col("_ft")).alias("track_races_history"),
@@ -96,19 +111,26 @@ def entrant_stats(field: DataFrame, history: DataFrame, ks=serving.FORM_WINDOWS,
 
 
 def upcoming_features(races: DataFrame, schedule: DataFrame, entry_lists: DataFrame, qualifying_runs: DataFrame,
-                      starting_grids: DataFrame, history: DataFrame) -> DataFrame:
+                      starting_grids: DataFrame, history: DataFrame, match_training: bool = False) -> DataFrame:
     """The 27-column feature row of every entrant of each race in ``races``.
 
     Missing position features default to 20.0, speeds to 150.0, the visit
-    count to 0 and the win rate to 0.0.
+    count to 0 and the win rate to 0.0.  ``match_training`` computes form,
+    track record and team / make means with the training definitions (see
+    :func:`entrant_stats`); team and make then use their newest 5 and 10
+    finisher rows instead of all-time means.
     """
     info = races.select("race_id").join(
         schedule.select("race_id", "race_name", "race_date", "track_name", "track_type"), "race_id", "left")
     field = build_field(info, entry_lists, qualifying_runs, starting_grids).join(info, "race_id")
     field = with_start_position(field)
-    stats = entrant_stats(field, history)
+    stats = entrant_stats(field, history, match_training=match_training)
     field = field.join(stats, ["race_id", "driver_id"], "left")
-    field = serving.attach_group_stats(field, serving.team_stats(history), serving.manufacturer_stats(history))
+    if match_training:
+        teams, makes = serving.recent_team_stats(history), serving.recent_manufacturer_stats(history)
+    else:
+        teams, makes = serving.team_stats(history), serving.manufacturer_stats(history)
+    field = serving.attach_group_stats(field, teams, makes)
     pos = serving.DEFAULT_POSITION
     field = field.withColumns({
         **{c: F.coalesce(F.col(c), F.lit(pos)) for c in (
