@@ -69,7 +69,7 @@ def strip_ws(s) -> Column:
 def clean_price(v) -> Column:
     """Empty, numeric zero or `N/A` (any case) → ''."""
     v = col_(v).cast("string")
-    bad = v.isNull() | (v == "") | (F.upper(v) == "N/A") | (F.try_cast(v, "double") == 0)
+    bad = v.isNull() | (v == "") | (F.upper(v) == "N/A") | (v.try_cast("double") == 0)
     return F.when(bad, F.lit("")).otherwise(v)
 
 

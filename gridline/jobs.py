@@ -680,6 +680,14 @@ def all_market_odds(spark: SparkSession, tables: str, out: str | None = None) ->
     return table.drop("first_seen")
 
 
+def market_implied_probabilities(spark: SparkSession, tables: str) -> DataFrame:
+    """Implied probability of every driver in every race and market, mean over books and margin-free share."""
+    from gridline.operators import odds
+
+    merged = odds.merge_markets(odds.extract_odds(_pages(spark, tables), "multi"))
+    return odds.market_implied_probabilities(merged)
+
+
 def pivot_odds(spark: SparkSession, tables: str) -> DataFrame:
     """The wide multi-market export (race, driver, scheduled, market columns, scrape time)."""
     return all_market_odds(spark, tables)
@@ -871,9 +879,9 @@ def feature_manifest(spark: SparkSession, tables: str, out: str | None = None) -
     """
     from gridline.plans import modelling
 
-    rows = _labelled(spark, tables, features=True)
     from gridline.operators import prep
 
+    rows = _labelled(spark, tables, features=True)
     medians = prep.collect_medians(prep.train_medians(rows))
     manifest = modelling.feature_manifest(spark, medians, prep.label_vocabulary(rows))
     if out:

@@ -20,7 +20,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridline.functions import page_parsing
@@ -521,3 +521,37 @@ def write_snapshot(table: DataFrame, path: str, run_ts, by_race: bool = False) -
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("header", "true").option("emptyValue", "").option("escape", '"')
      .partitionBy(*parts).csv(path))
+
+
+# ---------------------------------------------------------------- implied probabilities
+
+# Finishing places each market pays out on.
+MARKET_PLACES = {"winner": 1, "top3": 3, "top5": 5, "top10": 10, "top20": 20}
+
+
+def implied_probability(price: Column) -> Column:
+    """Probability implied by an American price: +x → 100/(x+100), -x → x/(x+100); blank or invalid → null."""
+    p = F.regexp_replace(price, r"^\+", "").try_cast("double")
+    return F.when(p >= 100, F.lit(100.0) / (p + F.lit(100.0))).when(p <= -100, -p / (-p + F.lit(100.0)))
+
+
+def market_implied_probabilities(merged: DataFrame) -> DataFrame:
+    """Per (race, market, driver): implied probability across books, and its share of the market.
+
+    ``merged`` is :func:`merge_markets` output.  Book prices (not the
+    opening or best columns) are turned into implied probabilities; the
+    driver's mean over books is then scaled so that the field's probabilities
+    add up to the number of places the market pays (removing the books'
+    margin).  Each (race, market) window holds one field of drivers.
+    """
+    books = merged.where(~F.col("field").isin("open", "best")).withColumn("p", implied_probability(F.col("value")))
+    per_driver = books.groupBy("race", "market", "driver_name").agg(
+        F.count("p").alias("books"), F.avg("p").alias("mean_implied"), F.min("p").alias("min_implied"),
+        F.max("p").alias("max_implied"))
+    places = F.coalesce(*[F.when(F.col("market") == m, F.lit(float(k))) for m, k in MARKET_PLACES.items()])
+    total = F.sum("mean_implied").over(Window.partitionBy("race", "market"))
+    return per_driver.select(
+        "race", "market", "driver_name", F.col("books").cast("long"), "mean_implied", "min_implied", "max_implied",
+        total.alias("market_total"),
+        (F.col("mean_implied") * places / total).alias("fair_probability"),
+    )

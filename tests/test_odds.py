@@ -292,3 +292,30 @@ def test_extract_json_odds_matches_brute_force(spark, data_root, scale):
     got = [tuple(r) for r in odds.extract_json_odds(pages).collect()]
     assert sorted(got, key=_text_key) == sorted(expected, key=_text_key)
     assert len(expected) > 0
+
+
+def test_market_implied_probabilities(spark):
+    merged = spark.createDataFrame([
+        ("R 1", "Ada Quill", "", "winner", "open", "+300"),
+        ("R 1", "Ada Quill", "", "winner", "LineHouse", "+100"),
+        ("R 1", "Ada Quill", "", "winner", "OddsBay", "+300"),
+        ("R 1", "Bo Ren", "", "winner", "LineHouse", "-200"),
+        ("R 1", "Bo Ren", "", "winner", "OddsBay", ""),
+        ("R 1", "Cy Vale", "", "top3", "LineHouse", "N/A"),
+    ], "race string, driver_name string, scheduled string, market string, field string, value string")
+    got = {(r["market"], r["driver_name"]): r for r in odds.market_implied_probabilities(merged).collect()}
+    ada, bo = got[("winner", "Ada Quill")], got[("winner", "Bo Ren")]
+    assert ada["books"] == 2 and abs(ada["mean_implied"] - (0.5 + 0.25) / 2) < 1e-12
+    assert bo["books"] == 1 and abs(bo["mean_implied"] - 2 / 3) < 1e-12
+    total = 0.375 + 2 / 3
+    assert abs(ada["market_total"] - total) < 1e-12
+    assert abs(ada["fair_probability"] + bo["fair_probability"] - 1.0) < 1e-12
+    cy = got[("top3", "Cy Vale")]
+    assert cy["books"] == 0 and cy["mean_implied"] is None
+
+
+def test_clean_price(spark):
+    from gridline.functions.columns import clean_price
+
+    df = spark.createDataFrame([("+450",), ("0",), ("n/a",), ("",), (None,), ("0.0",), ("-120",)], "v string")
+    assert [r[0] for r in df.select(clean_price("v")).collect()] == ["+450", "", "", "", "", "", "-120"]
