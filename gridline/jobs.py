@@ -728,9 +728,10 @@ def odds_preview(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
 # ---------------------------------------------------------------- streams
 
 def results_feed_stream(spark: SparkSession, tables: str, store: str | None = None,
-                        checkpoint: str | None = None) -> DataFrame:
+                        checkpoint: str | None = None, files: str = "race_results.parquet") -> DataFrame:
     """Stream the results documents into a store of each race's latest flattened results.
 
+    Files under ``tables`` matching ``files`` are the arriving documents.
     ``store`` and ``checkpoint`` default to fresh folders under the session's
     checkpoint folder; passing the same ones again resumes where a stopped
     run left off.
@@ -740,19 +741,19 @@ def results_feed_stream(spark: SparkSession, tables: str, store: str | None = No
 
     store = store or scratch_dir(spark, "results-store")
     checkpoint = checkpoint or scratch_dir(spark, "results-stream")
-    results.start(spark, tables, store, checkpoint, glob="race_results.parquet").awaitTermination()
+    results.start(spark, tables, store, checkpoint, glob=files).awaitTermination()
     return results.current_results(spark, store)
 
 
 def odds_pages_stream(spark: SparkSession, tables: str, store: str | None = None,
-                      checkpoint: str | None = None) -> DataFrame:
+                      checkpoint: str | None = None, files: str = "odds_pages.parquet") -> DataFrame:
     """Stream odds pages into a store of the latest page and visit counts per (race, market)."""
     from gridline.session import scratch_dir
     from gridline.streaming import pages
 
     store = store or scratch_dir(spark, "pages-store")
     checkpoint = checkpoint or scratch_dir(spark, "pages-stream")
-    pages.start(spark, tables, store, checkpoint, glob="odds_pages.parquet").awaitTermination()
+    pages.start(spark, tables, store, checkpoint, glob=files).awaitTermination()
     return pages.current_visits(spark, store)
 
 
@@ -808,7 +809,7 @@ def _calibrated(spark: SparkSession, tables: str):
 
 
 def fit_ensemble(spark: SparkSession, tables: str) -> DataFrame:
-    """Four position regressors per trainable track type (reference tree settings, seed 42)."""
+    """Four position regressors per trainable track type (full tree settings, seed 42)."""
     from gridline.operators import models
 
     plan, fitted = _ensemble_models(spark, tables)

@@ -279,7 +279,8 @@ def _extractor(dialect: Dialect, only_json: bool = False):
                 recs = page_parsing.json_records(row.next_data, raw=dialect.raw_json_text)
                 out = [(method, name, None, None, quotes) for name, quotes in recs]
             elif method == "text":
-                out = [(method, name, sched, prices, None) for name, sched, prices in text_of(row.body_text)]
+                out = [(method, name, sched if dialect.keep_dates else None, prices, None)
+                       for name, sched, prices in text_of(row.body_text)]
             else:
                 recs = page_parsing.dom_records(row.html, max_row_prices=dialect.max_row_prices)
                 out = [(method, name, None, prices, None) for name, prices in recs]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -45,7 +46,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for intermediate tables under the checkpoint folder."""
     base = checkpoint_dir(spark).rstrip("/")
-    return f"{base}/{name}-{next(tempfile._get_candidate_names())}"
+    return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df):

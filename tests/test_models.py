@@ -1,6 +1,6 @@
 """Model plumbing on real tables with small trees: held-out skill, save/load and the manifest.
 
-The reference tree settings are exercised by the registered queries; here
+The full tree settings are exercised by the registered queries; here
 small trees keep the checks quick while every step of the chain runs.
 """
 
