@@ -205,3 +205,21 @@ def _slug(name: str) -> str:
     """Folder-safe segment name (lower case, underscores)."""
     return re.sub(r"[^a-z0-9]+", "_", name.lower()).strip("_")
 
+
+
+def score_with_bundle(rows: DataFrame, bundle: Bundle) -> DataFrame:
+    """Score rows that carry the raw model inputs (for example the serving feature rows).
+
+    The bundle's train medians fill gaps, the importance weights apply, its
+    label codes encode the categorical inputs (unseen values -1), and its
+    models give member predictions, blends and probabilities; calibrated
+    probabilities are added when the bundle has calibrators.
+    """
+    prepared = prep.impute(rows, bundle.medians)
+    if tuple(bundle.features) == tuple(models.ENSEMBLE_FEATURES):
+        prepared = prep.weight_features(prepared)
+    prepared = models.assemble(prep.encode(prepared, bundle.vocab), bundle.features)
+    scored = score_ensemble(prepared, bundle.fitted)
+    if bundle.coefs is not None:
+        scored = probability.with_calibrated(scored, probability.collect_platt(bundle.coefs))
+    return scored

@@ -107,3 +107,20 @@ def test_manifest_matches_medians_and_codes(spark, fitted):
         row = man[12 + j]
         assert row["source_column"] == c and row["example"] == 0
         assert row["classes"] == [codes[(c, k)] for k in range(5) if (c, k) in codes]
+
+
+def test_bundle_scores_serving_rows(spark, data_root, fitted, tmp_path):
+    from gridline import jobs
+
+    inputs, plan, models_ = fitted
+    scored = modelling.score_ensemble(inputs.rows, models_)
+    coefs, _ = modelling.calibrate(scored)
+    modelling.save_bundle(spark, modelling.Bundle(models_, plan, coefs, inputs.vocab, inputs.medians,
+                                                  inputs.features), str(tmp_path / "b"))
+    bundle = modelling.load_bundle(spark, str(tmp_path / "b"))
+    upcoming = jobs.upcoming_race_features(spark, os.path.join(data_root, "sf0.01"))
+    out = modelling.score_with_bundle(upcoming, bundle)
+    assert out.count() == upcoming.count() > 0
+    modelled = out.where(F.col("track_type").isin(*inputs.segments))
+    assert modelled.where("pred IS NULL OR prob_winner_absolute_calibrated IS NULL").count() == 0
+    assert out.where("prob_top5_relative < 0 OR prob_top5_relative > 100").count() == 0
