@@ -18,10 +18,9 @@ one race, whatever the skew of the key.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from gridline.functions.columns import is_dnf, nz
 from gridline.operators.feeds import flatten_schedule, result_rows
@@ -39,11 +38,20 @@ def season_results(race_results: DataFrame, race_calendar: DataFrame) -> DataFra
     return result_rows(race_results).join(schedule, "race_id")
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
-                     *[c for c in right.columns if c not in keys])
-    cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys])
-    return left.join(r, cond).drop(*[f"_r_{k}" for k in keys])
+def _never_null_keys(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
+    """Add a never-null stand-in per key: (is null, value with null replaced by a typed zero).
+
+    Two stand-ins are equal exactly when the keys are equal null-safely, so
+    joins and windows can use plain equality on the same columns, and a
+    window after a join on them reuses the join's partitioning instead of
+    shuffling the rows again.
+    """
+    cols = {}
+    for k in keys:
+        dtype = df.schema[k].dataType
+        zero = F.lit("") if isinstance(dtype, StringType) else F.lit(0).cast(dtype)
+        cols[f"_pk_{k}"] = F.struct(F.col(k).isNull().alias("n"), F.coalesce(F.col(k), zero).alias("v"))
+    return df.withColumns(cols), list(cols)
 
 
 def prior_totals(rows: DataFrame, keys: list[str], measures: dict[str, Column],
@@ -52,17 +60,19 @@ def prior_totals(rows: DataFrame, keys: list[str], measures: dict[str, Column],
 
     ``rows`` needs series_id, season, race_seq and result_seq.  Keys are
     compared null-safely: a null key is an ordinary key.  With ``same_race``
-    false only strictly earlier races count.
+    false only strictly earlier races count.  The rows are shuffled once, by
+    (series, season, key, race); the per-race totals join back on those
+    columns and the within-race window reuses that partitioning.
     """
-    part = ["series_id", "season", *keys]
     names = list(measures)
-    m = rows.withColumns({f"_m_{n}": e for n, e in measures.items()})
+    m, part = _never_null_keys(rows.withColumns({f"_m_{n}": e for n, e in measures.items()}),
+                               ["series_id", "season", *keys])
     per_race = m.groupBy(*part, "race_seq").agg(*[F.sum(f"_m_{n}").alias(f"_r_{n}") for n in names])
     w_races = Window.partitionBy(*part).orderBy("race_seq").rowsBetween(Window.unboundedPreceding, -1)
     before = per_race.select(
         *part, "race_seq", *[F.coalesce(F.sum(f"_r_{n}").over(w_races), F.lit(0)).alias(f"_b_{n}") for n in names]
     )
-    out = _null_safe_join(m, before, part + ["race_seq"])
+    out = m.join(before, [*part, "race_seq"])
     if same_race:
         # RANGE frame: rows repeated at the same list position (tied documents) are not earlier.
         w_race = Window.partitionBy(*part, "race_seq").orderBy("result_seq").rangeBetween(Window.unboundedPreceding, -1)
@@ -71,7 +81,7 @@ def prior_totals(rows: DataFrame, keys: list[str], measures: dict[str, Column],
         })
     else:
         out = out.withColumns({f"prior_{n}": F.col(f"_b_{n}") for n in names})
-    return out.drop(*[f"_m_{n}" for n in names], *[f"_b_{n}" for n in names])
+    return out.drop(*part, *[f"_m_{n}" for n in names], *[f"_b_{n}" for n in names])
 
 
 def _mean_measures(prefix: str, column: str) -> dict[str, Column]:
