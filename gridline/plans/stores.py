@@ -1,9 +1,12 @@
 """Versioned Parquet stores that later runs upsert into.
 
-A store is a folder of ``version=<n>`` snapshots.  An upsert reads the newest
-snapshot, merges the new rows into it by key with one aggregate (a shuffle on
-the key) and writes the result as the next version, so a reader never sees a
-half-written table and an interrupted run leaves the previous version intact.
+A store is split into hash buckets of its leading key (the race), and each
+bucket into numbered versions: ``bucket=<b>/version=<n>``.  An upsert reads
+only the newest version of the buckets its new rows fall into, merges by key
+with one aggregate and appends the next version of exactly those buckets;
+untouched buckets are neither read nor rewritten, so the cost follows the
+races a run touches, not the size of the store.  Readers take each bucket's
+newest version, so an interrupted run leaves the previous state readable.
 Upserts are idempotent: merging the same rows again gives the same content.
 """
 
@@ -14,30 +17,59 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 QUOTE_KEY = ("race", "market", "driver_name", "book")
+BUCKETS = 64
 
 
-def read_latest(spark: SparkSession, store: str) -> tuple[DataFrame | None, int]:
-    """The newest snapshot of ``store`` and its version (None and 0 when the store is empty)."""
+def _versions(spark: SparkSession, store: str) -> DataFrame | None:
     try:
-        all_versions = spark.read.parquet(store)
+        return spark.read.parquet(store)
     except AnalysisException:
-        return None, 0
-    top = all_versions.agg(F.max("version")).first()[0]
-    if top is None:
-        return None, 0
-    return all_versions.where(F.col("version") == top).drop("version"), int(top)
+        return None
 
 
-def upsert_quotes(latest: DataFrame, store: str, key=QUOTE_KEY) -> DataFrame:
-    """Merge quotes into the store: per key the row of the greatest (page_seq, record_seq) wins."""
+def newest_versions(spark: SparkSession, store: str) -> dict[int, int]:
+    """The newest version of every bucket (one small aggregate over partition values)."""
+    rows = _versions(spark, store)
+    if rows is None:
+        return {}
+    return {r["bucket"]: r["v"] for r in rows.groupBy("bucket").agg(F.max("version").alias("v")).collect()}
+
+
+def read_current(spark: SparkSession, store: str, buckets=None) -> DataFrame | None:
+    """Rows of the newest version of each bucket (of ``buckets`` only, when given)."""
+    rows = _versions(spark, store)
+    if rows is None:
+        return None
+    newest = newest_versions(spark, store)
+    picked = [(b, v) for b, v in newest.items() if buckets is None or b in buckets]
+    if not picked:
+        return rows.where(F.lit(False)).drop("bucket", "version")
+    cond = None
+    for b, v in picked:
+        c = (F.col("bucket") == b) & (F.col("version") == v)
+        cond = c if cond is None else cond | c
+    return rows.where(cond).drop("bucket", "version")
+
+
+def upsert_quotes(latest: DataFrame, store: str, key=QUOTE_KEY, buckets: int = BUCKETS) -> DataFrame:
+    """Merge quotes into the store: per key the row of the greatest (page_seq, record_seq) wins.
+
+    Returns the store's current content after the merge.
+    """
     spark = latest.sparkSession
-    current, version = read_latest(spark, store)
-    rows = latest.select(*key, "price", "page_seq", "record_seq")
+    bucket = F.pmod(F.xxhash64(key[0]), F.lit(buckets)).cast("int")
+    rows = latest.select(*key, "price", "page_seq", "record_seq").withColumn("bucket", bucket)
+    touched = {r["bucket"] for r in rows.select("bucket").distinct().collect()}
+    newest = newest_versions(spark, store)
+    current = read_current(spark, store, touched)
     if current is not None:
-        rows = rows.unionByName(current.select(*rows.columns))
+        rows = rows.unionByName(current.select(*key, "price", "page_seq", "record_seq").withColumn("bucket", bucket))
     order = F.struct("page_seq", "record_seq")
-    merged = rows.groupBy(*key).agg(F.max_by(F.struct("price", "page_seq", "record_seq"), order).alias("x")).select(
-        *key, "x.price", "x.page_seq", "x.record_seq")
-    target = f"{store.rstrip('/')}/version={version + 1}"
-    merged.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    merged = rows.groupBy("bucket", *key).agg(
+        F.max_by(F.struct("price", "page_seq", "record_seq"), order).alias("x")).select(
+        "bucket", *key, "x.price", "x.page_seq", "x.record_seq")
+    next_version = F.coalesce(*[F.when(F.col("bucket") == b, F.lit(v + 1)) for b, v in newest.items()],
+                              F.lit(1)) if newest else F.lit(1)
+    (merged.withColumn("version", next_version.cast("int"))
+     .write.mode("append").partitionBy("bucket", "version").parquet(store))
+    return read_current(spark, store)

@@ -319,3 +319,23 @@ def test_clean_price(spark):
 
     df = spark.createDataFrame([("+450",), ("0",), ("n/a",), ("",), (None,), ("0.0",), ("-120",)], "v string")
     assert [r[0] for r in df.select(clean_price("v")).collect()] == ["+450", "", "", "", "", "", "-120"]
+
+
+def test_quote_store_rewrites_only_touched_buckets(spark, tmp_path):
+    books = ["LineHouse", "OddsBay"]
+    pages = spark.createDataFrame([
+        _json_page(1, "R 1", "top5", [("Ada Quill", ["+450", "+500"])], books),
+        _json_page(2, "R 2", "top5", [("Bo Ren", ["+300", "+310"])], books, minute=3),
+    ], PAGE_SCHEMA)
+    quotes = odds.latest_json_quotes(odds.extract_json_odds(pages))
+    store = str(tmp_path / "quotes")
+    stores.upsert_quotes(quotes.where("race = 'R 1'"), store, buckets=2 ** 20)
+    first = stores.newest_versions(spark, store)
+    stores.upsert_quotes(quotes.where("race = 'R 2'"), store, buckets=2 ** 20)
+    second = stores.newest_versions(spark, store)
+    assert len(first) == 1 and len(second) == 2
+    assert all(second[b] == v for b, v in first.items())
+    current = stores.read_current(spark, store)
+    assert sorted((r["race"], r["driver_name"], r["book"], r["price"]) for r in current.collect()) == [
+        ("R 1", "Ada Quill", "LineHouse", "+450"), ("R 1", "Ada Quill", "OddsBay", "+500"),
+        ("R 2", "Bo Ren", "LineHouse", "+300"), ("R 2", "Bo Ren", "OddsBay", "+310")]
