@@ -339,3 +339,23 @@ def test_quote_store_rewrites_only_touched_buckets(spark, tmp_path):
     assert sorted((r["race"], r["driver_name"], r["book"], r["price"]) for r in current.collect()) == [
         ("R 1", "Ada Quill", "LineHouse", "+450"), ("R 1", "Ada Quill", "OddsBay", "+500"),
         ("R 2", "Bo Ren", "LineHouse", "+300"), ("R 2", "Bo Ren", "OddsBay", "+310")]
+
+
+def test_snapshots_accumulate_per_run_and_race(spark, tmp_path):
+    table = spark.createDataFrame([("Test 200", "Ada Quill", "+450"), ("Other 150", "Bo Ren", "")],
+                                  "race string, driver_name string, open_odds string")
+    out = str(tmp_path / "exports")
+    t1, t2 = dt.datetime(2025, 3, 1, 12, 0, 5), dt.datetime(2025, 3, 2, 8, 30, 0)
+    odds.write_snapshot(table, out, t1)
+    odds.write_snapshot(table.where("race = 'Test 200'"), out, t2)
+    odds.write_snapshot(table.where("race = 'Test 200'"), out, t2)
+    runs = sorted(n for n in os.listdir(out) if not n.startswith(("_", ".")))
+    assert runs == ["run_stamp=20250301_120005", "run_stamp=20250302_083000"]
+    back = spark.read.option("header", "true").csv(out)
+    counts = {str(r["run_stamp"]): r["count"] for r in back.groupBy("run_stamp").count().collect()}
+    assert counts == {"20250301_120005": 2, "20250302_083000": 1}
+    by_race = str(tmp_path / "by_race")
+    odds.write_snapshot(table, by_race, t1, by_race=True)
+    races = sorted(n for n in os.listdir(os.path.join(by_race, "run_stamp=20250301_120005"))
+                   if not n.startswith(("_", ".")))
+    assert races == ["race_slug=other-150", "race_slug=test-200"]
