@@ -359,3 +359,26 @@ def test_snapshots_accumulate_per_run_and_race(spark, tmp_path):
     races = sorted(n for n in os.listdir(os.path.join(by_race, "run_stamp=20250301_120005"))
                    if not n.startswith(("_", ".")))
     assert races == ["race_slug=other-150", "race_slug=test-200"]
+
+
+def test_race_catalog_sources(spark):
+    pages = spark.createDataFrame([
+        _page(1, "R", "winner", "<select><option> </option><option>Choose a race</option></select>"
+                                "<select><option></option><option> Harbor 400 </option><option>Elm 200</option>"
+                                "</select><h1>Ignored</h1>"),
+        _page(2, "R", "winner", "<select><option>Select...</option></select><div><h2>  Harbor 400\n</h2></div>"),
+        _page(3, "R", "winner", "<p>no choices</p>"),
+    ], PAGE_SCHEMA)
+    got = sorted(tuple(r) for r in odds.race_catalog(pages).collect())
+    assert got == [(1, 0, "Harbor 400", "select"), (1, 1, "Elm 200", "select"),
+                   (2, 0, "Harbor 400", "heading"), (3, 0, "Current Race", "default")]
+
+
+def test_classify_selects_roles(spark):
+    html = ("<select><option>Harbor 400</option><option>Elm 200</option></select>"
+            "<select><option>Outright Winner</option><option>Top 5</option></select>"
+            "<select><option>Lakeside Speedway</option></select>")
+    pages = spark.createDataFrame([_page(1, "R", "winner", html)], PAGE_SCHEMA)
+    got = sorted((r["role"], r["select_seq"], r["option_seq"], r["label"]) for r in odds.classify_selects(pages).collect())
+    assert got == [("market", 1, 0, "Outright Winner"), ("market", 1, 1, "Top 5"),
+                   ("race", 0, 0, "Harbor 400"), ("race", 0, 1, "Elm 200")]
