@@ -119,10 +119,6 @@ def _attr(tag: Column, name: str) -> Column:
     return F.when(dq != "", dq).otherwise(sq)
 
 
-def _has_attr(tag: Column, name: str) -> Column:
-    return tag.rlike(rf"(?is)\b{name}\s*=")
-
-
 def visible_text(html: Column) -> Column:
     """Page text without scripts, styles and tags (for book-name searches)."""
     no_code = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>", " ")
@@ -139,13 +135,18 @@ def detected_books(html: Column, books=KNOWN_BOOKS, search_page_text: bool = Fal
     the books' upper-case names in its visible text.
     """
     known = F.array(*[F.lit(b) for b in books])
+    squashed_known = F.array(*[F.lit(b.lower().replace(" ", "")) for b in books])
     imgs = _tags(html, "img")
 
     def image_text(t):
         alt = _attr(t, "alt")
-        return F.when(_has_attr(t, "alt") & (alt != ""), alt).otherwise(_attr(t, "title"))
+        return F.when(alt != "", alt).otherwise(_attr(t, "title"))
 
-    per_image = F.transform(imgs, lambda t: F.filter(known, lambda b: F.contains(squash(image_text(t)), squash(b))))
+    # Each image's text is extracted and squashed once, then tested against every book.
+    texts = F.transform(F.transform(imgs, image_text), squash)
+    per_image = F.transform(texts, lambda t: F.transform(
+        F.filter(F.arrays_zip(known.alias("b"), squashed_known.alias("s")), lambda x: F.contains(t, x["s"])),
+        lambda x: x["b"]))
     seen = F.array_distinct(F.flatten(per_image))
     if search_page_text:
         text = F.upper(visible_text(html))
@@ -327,7 +328,20 @@ def extract_records(pages: DataFrame, dialect="multi", only_json: bool = False)
         cols += ["body_text", F.col("html") if "dom" in d.methods else F.lit(None).cast("string").alias("html")]
     else:
         cols += [F.lit(None).cast("string").alias("body_text"), F.lit(None).cast("string").alias("html")]
-    return pages.select(*cols).mapInPandas(_extractor(d, only_json), RECORD_SCHEMA)
+    return spread(pages.select(*cols)).mapInPandas(_extractor(d, only_json), RECORD_SCHEMA)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give per-page Python work at least one partition per core.
+
+    Large inputs already arrive in many splits and are left alone (no
+    shuffle of page text); a small input read as one or two splits is
+    spread so its pages are parsed in parallel.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def assign_books(records: DataFrame) -> DataFrame:
