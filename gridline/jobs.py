@@ -632,19 +632,27 @@ def json_odds_by_book(spark: SparkSession, tables: str, store: str | None = None
     return latest.select("race", "market", "driver_name", "book", "price", "page_seq")
 
 
-def extract_text_odds(spark: SparkSession, tables: str) -> DataFrame:
-    """Quote rows parsed from the visible text of every page (multi-market rules)."""
+def extract_text_odds(spark: SparkSession, tables: str, heading_guard: bool = False) -> DataFrame:
+    """Quote rows parsed from the visible text of every page (multi-market rules).
+
+    ``heading_guard`` keeps stray headings between drivers from taking the
+    next driver's prices.
+    """
+    from dataclasses import replace
+
     from gridline.operators import odds
 
-    return odds.extract_text_records(_pages(spark, tables), "multi")
+    return odds.extract_text_records(_pages(spark, tables), replace(odds.MULTI, heading_guard=heading_guard))
 
 
-def extract_winner_text_odds(spark: SparkSession, tables: str) -> DataFrame:
+def extract_winner_text_odds(spark: SparkSession, tables: str, heading_guard: bool = False) -> DataFrame:
     """Quote rows parsed from the visible text of winner pages (strict prices, substring stops)."""
+    from dataclasses import replace
+
     from gridline.operators import odds
 
     pages = _pages(spark, tables).where(F.col("market") == "winner")
-    return odds.extract_text_records(pages, "winner")
+    return odds.extract_text_records(pages, replace(odds.WINNER, heading_guard=heading_guard))
 
 
 def extract_dom_odds(spark: SparkSession, tables: str) -> DataFrame:
