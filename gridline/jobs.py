@@ -54,9 +54,21 @@ def grid_or_qualifying(spark: SparkSession, tables: str) -> DataFrame:
     return feeds.grid_or_qualifying(_t(spark, tables, "starting_grids"), _t(spark, tables, "qualifying_runs"))
 
 
-def latest_result_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """Per race, the most recently fetched results document(s) and how many were superseded."""
-    return feeds.latest_result_documents(_t(spark, tables, "race_results"))
+def latest_result_documents(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
+    """Per race, the most recently fetched results document(s) and how many were superseded.
+
+    The documents are upserted into a results store keyed by race id
+    (``store``, by default a stable folder for ``tables`` under the
+    checkpoint folder); the latest fetch wins, and a rerun over the same
+    documents leaves the store unchanged.
+    """
+    from gridline.plans import stores
+    from gridline.session import default_location
+
+    docs = _t(spark, tables, "race_results").select(
+        "race_id", "fetched_at", F.coalesce(F.col("name"), F.lit("Unknown")).alias("race_name"),
+        F.coalesce(F.size("results"), F.lit(0)).cast("int").alias("entries"))
+    return stores.upsert_documents(docs, store or default_location(spark, "results-documents", tables))
 
 
 def flatten_results(spark: SparkSession, tables: str) -> DataFrame:
@@ -494,19 +506,21 @@ def _fact_rows(spark: SparkSession, tables: str) -> DataFrame:
 def results_fact_table(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Latest results of each scheduled race with race, track and pre-race fields.
 
-    With ``out`` the table is also written as Parquet partitioned by season
-    (a rerun replaces only the seasons it rebuilds) and read back.
+    The table is written as Parquet partitioned by season to ``out`` (by
+    default a stable folder for ``tables`` under the checkpoint folder; a
+    rerun replaces only the seasons it rebuilds) and read back.
     """
     from gridline.plans import dataset
 
+    from gridline.session import default_location
+
     df = _fact_rows(spark, tables).select(
         "race_id", "result_seq", "season", "race_number", "track_id", "track_name", "track_type",
         "track_distance_miles", "track_laps", "driver_id", "driver_full_name", "team_id", "manufacturer_id",
         "finishing_position", "finish_status", "qualifying_position", "grid_position", "points_eligible")
-    if out:
-        dataset.write_by_season(df, out)
-        return spark.read.parquet(out)
-    return df
+    out = out or default_location(spark, "results-facts", tables)
+    dataset.write_by_season(df, out)
+    return spark.read.parquet(out).select(*df.columns)
 
 
 def build_race_dataset(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
@@ -622,14 +636,19 @@ def extract_json_odds(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def json_odds_by_book(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
-    """Latest JSON price per (race, market, driver, book); with ``store``, upserted into that quote store."""
+    """Latest JSON price per (race, market, driver, book), upserted into the accumulated quote store.
+
+    ``store`` defaults to a stable folder for ``tables`` under the checkpoint
+    folder; a rerun over the same pages leaves it unchanged.
+    """
     from gridline.operators import odds
     from gridline.plans import stores
 
+    from gridline.session import default_location
+
     latest = odds.latest_json_quotes(odds.extract_json_odds(_pages(spark, tables)))
-    if store:
-        latest = stores.upsert_quotes(latest, store)
-    return latest.select("race", "market", "driver_name", "book", "price", "page_seq")
+    merged = stores.upsert_quotes(latest, store or default_location(spark, "quote-store", tables))
+    return merged.select("race", "market", "driver_name", "book", "price", "page_seq")
 
 
 def extract_text_odds(spark: SparkSession, tables: str, heading_guard: bool = False) -> DataFrame:
@@ -740,15 +759,15 @@ def results_feed_stream(spark: SparkSession, tables: str, store: str | None = No
     """Stream the results documents into a store of each race's latest flattened results.
 
     Files under ``tables`` matching ``files`` are the arriving documents.
-    ``store`` and ``checkpoint`` default to fresh folders under the session's
-    checkpoint folder; passing the same ones again resumes where a stopped
-    run left off.
+    ``store`` and ``checkpoint`` default to stable folders for ``tables``
+    under the session's checkpoint folder, so a rerun resumes where the
+    last run stopped and adds nothing for documents already read.
     """
-    from gridline.session import scratch_dir
+    from gridline.session import default_location
     from gridline.streaming import results
 
-    store = store or scratch_dir(spark, "results-store")
-    checkpoint = checkpoint or scratch_dir(spark, "results-stream")
+    store = store or default_location(spark, "results-store", tables)
+    checkpoint = checkpoint or default_location(spark, "results-stream", tables)
     results.start(spark, tables, store, checkpoint, glob=files).awaitTermination()
     return results.current_results(spark, store)
 
@@ -756,11 +775,11 @@ def results_feed_stream(spark: SparkSession, tables: str, store: str | None = No
 def odds_pages_stream(spark: SparkSession, tables: str, store: str | None = None,
                       checkpoint: str | None = None, files: str = "odds_pages.parquet") -> DataFrame:
     """Stream odds pages into a store of the latest page and visit counts per (race, market)."""
-    from gridline.session import scratch_dir
+    from gridline.session import default_location
     from gridline.streaming import pages
 
-    store = store or scratch_dir(spark, "pages-store")
-    checkpoint = checkpoint or scratch_dir(spark, "pages-stream")
+    store = store or default_location(spark, "pages-store", tables)
+    checkpoint = checkpoint or default_location(spark, "pages-stream", tables)
     pages.start(spark, tables, store, checkpoint, glob=files).awaitTermination()
     return pages.current_visits(spark, store)
 
@@ -859,42 +878,43 @@ def train_ensemble(spark: SparkSession, tables: str, out: str | None = None) ->
     Returns the precision report of calibrated test probabilities.
     """
     from gridline.plans import modelling
-    from gridline.session import scratch_dir
+    from gridline.session import default_location
 
     inputs = _ensemble_inputs(spark, tables)
     plan, fitted = _ensemble_models(spark, tables)
     coefs, test = _calibrated(spark, tables)
     bundle = modelling.Bundle(fitted, plan, coefs, inputs.vocab, inputs.medians, inputs.features)
-    modelling.save_bundle(spark, bundle, out or scratch_dir(spark, "bundle"))
+    modelling.save_bundle(spark, bundle, out or default_location(spark, "bundle", tables))
     return modelling.evaluation(test, calibrated=True)
 
 
 def save_bundle(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Save models, calibrators, encoders, medians, feature order and settings; list what was written."""
     from gridline.plans import modelling
-    from gridline.session import scratch_dir
+    from gridline.session import default_location
 
     inputs = _ensemble_inputs(spark, tables)
     plan, fitted = _ensemble_models(spark, tables)
     coefs, _ = _calibrated(spark, tables)
     bundle = modelling.Bundle(fitted, plan, coefs, inputs.vocab, inputs.medians, inputs.features)
-    return modelling.save_bundle(spark, bundle, out or scratch_dir(spark, "bundle"))
+    return modelling.save_bundle(spark, bundle, out or default_location(spark, "bundle", tables))
 
 
 def feature_manifest(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Model inputs in order with serving defaults (train medians) and encoder examples.
 
-    With ``out`` the manifest is also written there as one JSON document.
+    The manifest is also written as one JSON document to ``out``, by default
+    ``feature_requirements`` in the bundle folder where the trainer saves models.
     """
     from gridline.plans import modelling
+    from gridline.session import default_location
 
     from gridline.operators import prep
 
     rows = _labelled(spark, tables, features=True)
     medians = prep.collect_medians(prep.train_medians(rows))
     manifest = modelling.feature_manifest(spark, medians, prep.label_vocabulary(rows))
-    if out:
-        modelling.write_manifest(manifest, out)
+    modelling.write_manifest(manifest, out or f"{default_location(spark, 'bundle', tables)}/feature_requirements")
     return manifest
 
 

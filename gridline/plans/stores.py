@@ -12,7 +12,7 @@ Upserts are idempotent: merging the same rows again gives the same content.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -73,3 +73,47 @@ def upsert_quotes(latest: DataFrame, store: str, key=QUOTE_KEY, buckets: int = B
     (merged.withColumn("version", next_version.cast("int"))
      .write.mode("append").partitionBy("bucket", "version").parquet(store))
     return read_current(spark, store)
+
+
+DOCUMENT_COLUMNS = ("race_id", "fetched_at", "race_name", "entries")
+
+
+def _merge_documents(current: DataFrame | None, new: DataFrame) -> DataFrame:
+    """Union of document descriptors where each distinct descriptor appears as often as on either side.
+
+    Re-reading documents already stored therefore adds nothing, while
+    documents that are new (a correction, a late arrival) are added.
+    """
+    new = new.select(*DOCUMENT_COLUMNS).withColumn("_side", F.lit(1))
+    both = new if current is None else current.select(*DOCUMENT_COLUMNS).withColumn("_side", F.lit(0)).unionByName(new)
+    counted = both.groupBy(*DOCUMENT_COLUMNS).agg(
+        F.greatest(F.count_if(F.col("_side") == 0), F.count_if(F.col("_side") == 1)).alias("_times"))
+    return counted.select(*DOCUMENT_COLUMNS, F.explode(F.array_repeat(F.lit(1), F.col("_times").cast("int"))).alias(
+        "_one")).drop("_one")
+
+
+def latest_documents_view(documents: DataFrame) -> DataFrame:
+    """Per race the descriptors of the latest fetch (ties kept) and how many earlier documents they supersede."""
+    per_race = documents.groupBy("race_id").agg(F.max("fetched_at").alias("_latest"), F.count(F.lit(1)).alias("_all"))
+    kept = documents.join(per_race, "race_id").where(F.col("fetched_at") == F.col("_latest"))
+    n_kept = F.count(F.lit(1)).over(Window.partitionBy("race_id"))
+    return kept.select(*DOCUMENT_COLUMNS, (F.col("_all") - n_kept).cast("long").alias("superseded"))
+
+
+def upsert_documents(documents: DataFrame, store: str, buckets: int = BUCKETS) -> DataFrame:
+    """Upsert results-document descriptors into the store keyed by race id; returns the latest-wins view.
+
+    Only the buckets of the races in ``documents`` are read and rewritten.
+    """
+    spark = documents.sparkSession
+    bucket = F.pmod(F.xxhash64("race_id"), F.lit(buckets)).cast("int")
+    new = documents.select(*DOCUMENT_COLUMNS).withColumn("bucket", bucket)
+    touched = {r["bucket"] for r in new.select("bucket").distinct().collect()}
+    newest = newest_versions(spark, store)
+    current = read_current(spark, store, touched)
+    merged = _merge_documents(current, new.drop("bucket")).withColumn("bucket", bucket)
+    next_version = F.coalesce(*[F.when(F.col("bucket") == b, F.lit(v + 1)) for b, v in newest.items()],
+                              F.lit(1)) if newest else F.lit(1)
+    (merged.withColumn("version", next_version.cast("int"))
+     .write.mode("append").partitionBy("bucket", "version").parquet(store))
+    return latest_documents_view(read_current(spark, store))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -49,6 +50,16 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def default_location(spark: SparkSession, name: str, source: str) -> str:
+    """A stable folder under the checkpoint folder for outputs derived from ``source``.
+
+    Runs over the same source reuse it (so stores accumulate and streams
+    resume); different sources never share one.
+    """
+    digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{digest}"
+
+
 def materialize(df):
     """Write ``df`` to the checkpoint folder and continue from the written copy.
 
