@@ -8,7 +8,6 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from gridline.functions import page_parsing
 from gridline.operators import odds
