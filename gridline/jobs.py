@@ -695,13 +695,16 @@ def merge_markets(spark: SparkSession, tables: str) -> DataFrame:
     return odds.merge_markets(odds.extract_odds(_pages(spark, tables), "multi")).drop("first_seen")
 
 
-def all_market_odds(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+def all_market_odds(spark: SparkSession, tables: str, out: str | None = None,
+                    heading_guard: bool = False) -> DataFrame:
     """Wide multi-market odds per (race, driver); with ``out`` also written as this run's CSV."""
+    from dataclasses import replace
+
     from gridline.operators import odds
 
     pages = _pages(spark, tables)
     run_ts = odds.run_time(pages)
-    table = odds.all_market_odds(pages, run_ts)
+    table = odds.all_market_odds(pages, run_ts, replace(odds.MULTI, heading_guard=heading_guard))
     if out:
         odds.write_snapshot(table.drop("first_seen"), out, run_ts)
     return table.drop("first_seen")
@@ -720,12 +723,14 @@ def pivot_odds(spark: SparkSession, tables: str) -> DataFrame:
     return all_market_odds(spark, tables)
 
 
-def winner_odds(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+def winner_odds(spark: SparkSession, tables: str, out: str | None = None, heading_guard: bool = False) -> DataFrame:
     """Wide winner-market odds per page record; with ``out`` also written per run and per race."""
+    from dataclasses import replace
+
     from gridline.operators import odds
 
     pages = _pages(spark, tables)
-    table = odds.winner_odds(pages)
+    table = odds.winner_odds(pages, replace(odds.WINNER, heading_guard=heading_guard))
     if out:
         run_ts = odds.run_time(pages)
         odds.write_snapshot(table.drop("race_slug"), f"{out.rstrip('/')}/combined", run_ts)

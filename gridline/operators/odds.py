@@ -508,18 +508,18 @@ def run_time(pages: DataFrame):
     return pages.agg(F.max("scraped_at")).first()[0]
 
 
-def all_market_odds(pages: DataFrame, run_ts=None) -> DataFrame:
+def all_market_odds(pages: DataFrame, run_ts=None, dialect: Dialect = MULTI) -> DataFrame:
     """Pages of all markets → merged wide table per (race, driver) with one scrape time."""
     run_ts = run_ts if run_ts is not None else run_time(pages)
-    quotes = assign_books(extract_records(pages, MULTI))
-    books = [r["book"] for r in distinct_books(detect_books(pages, MULTI.books)).collect()]
+    quotes = assign_books(extract_records(pages, dialect))
+    books = [r["book"] for r in distinct_books(detect_books(pages, dialect.books)).collect()]
     return pivot_odds(materialize(merge_markets(quotes)), books, run_ts)
 
 
-def winner_odds(pages: DataFrame) -> DataFrame:
+def winner_odds(pages: DataFrame, dialect: Dialect = WINNER) -> DataFrame:
     """Winner-market pages → wide table per page record, with the race slug for per-race files."""
     winner_pages = pages.where(F.col("market") == "winner")
-    table = winner_odds_table(materialize(assign_books(extract_records(winner_pages, WINNER))))
+    table = winner_odds_table(materialize(assign_books(extract_records(winner_pages, dialect))))
     return table.withColumn("race_slug", slug("race"))
 
 
