@@ -265,7 +265,7 @@ RECORD_SCHEMA = (
 )
 
 
-def _extractor(dialect: Dialect, only_json: bool = False):
+def _extractor(dialect: Dialect, only_json: bool = False, page_markers: bool = False):
     stops = dialect.stops()
 
     def text_of(body):
@@ -301,9 +301,13 @@ def _extractor(dialect: Dialect, only_json: bool = False):
             rows = []
             for row in pdf.itertuples(index=False):
                 books = list(row.books) if row.books is not None else []
-                for seq, (method, name, sched, prices, quotes) in enumerate(page_records(row)):
+                recs = page_records(row)
+                for seq, (method, name, sched, prices, quotes) in enumerate(recs):
                     rows.append((row.page_seq, row.race, row.market, row.scraped_at, books, method, seq, name,
                                  sched, prices, [{"book": b, "price": p} for b, p in quotes] if quotes else None))
+                if page_markers and not recs:
+                    rows.append((row.page_seq, row.race, row.market, row.scraped_at, books, None, -1, None, None,
+                                 None, None))
             yield pd.DataFrame(rows, columns=[
                 "page_seq", "race", "market", "scraped_at", "books", "method", "record_seq", "driver_name",
                 "scheduled", "prices", "quotes"])
@@ -311,12 +315,16 @@ def _extractor(dialect: Dialect, only_json: bool = False):
     return run
 
 
-def extract_records(pages: DataFrame, dialect="multi", only_json: bool = False) -> DataFrame:
+def extract_records(pages: DataFrame, dialect="multi", only_json: bool = False,
+                    page_markers: bool = False) -> DataFrame:
     """Driver records of every page by the first method that yields any, in the dialect's order.
 
     Each record keeps its page keys, detected books, method, 0-based
     ``record_seq``, name, scheduled text and either its price list (text and
-    HTML methods) or its (book, price) pairs (embedded JSON).
+    HTML methods) or its (book, price) pairs (embedded JSON).  With
+    ``page_markers`` a page without records still gives one row, with
+    ``record_seq`` -1, so its detected books are known without reading the
+    page again.
     """
     d = _dialect(dialect)
     found = detected_books(F.col("html"), d.books, d.search_page_text)
@@ -328,7 +336,7 @@ def extract_records(pages: DataFrame, dialect="multi", only_json: bool = False)
         cols += ["body_text", F.col("html") if "dom" in d.methods else F.lit(None).cast("string").alias("html")]
     else:
         cols += [F.lit(None).cast("string").alias("body_text"), F.lit(None).cast("string").alias("html")]
-    return spread(pages.select(*cols)).mapInPandas(_extractor(d, only_json), RECORD_SCHEMA)
+    return spread(pages.select(*cols)).mapInPandas(_extractor(d, only_json, page_markers), RECORD_SCHEMA)
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -511,8 +519,11 @@ def run_time(pages: DataFrame):
 def all_market_odds(pages: DataFrame, run_ts=None, dialect: Dialect = MULTI) -> DataFrame:
     """Pages of all markets → merged wide table per (race, driver) with one scrape time."""
     run_ts = run_ts if run_ts is not None else run_time(pages)
-    quotes = assign_books(extract_records(pages, dialect))
-    books = [r["book"] for r in distinct_books(detect_books(pages, dialect.books)).collect()]
+    # Pages are parsed once; the saved records (with one marker row per page without records)
+    # give both the quotes and the books detected on every page.
+    records = materialize(extract_records(pages, dialect, page_markers=True))
+    books = [r["book"] for r in distinct_books(records.select("books")).collect()]
+    quotes = assign_books(records.where(F.col("record_seq") >= 0))
     return pivot_odds(materialize(merge_markets(quotes)), books, run_ts)
 
 

@@ -381,3 +381,15 @@ def test_classify_selects_roles(spark):
     got = sorted((r["role"], r["select_seq"], r["option_seq"], r["label"]) for r in odds.classify_selects(pages).collect())
     assert got == [("market", 1, 0, "Outright Winner"), ("market", 1, 1, "Top 5"),
                    ("race", 0, 0, "Harbor 400"), ("race", 0, 1, "Elm 200")]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_page_markers_carry_every_pages_books(spark, data_root, scale):
+    pages = spark.read.parquet(os.path.join(data_root, scale, "odds_pages.parquet"))
+    records = odds.extract_records(pages, odds.MULTI, page_markers=True)
+    assert records.select("page_seq").distinct().count() == pages.count()
+    from_records = sorted(r["book"] for r in odds.distinct_books(records.select("books")).collect())
+    from_pages = sorted(r["book"] for r in odds.distinct_books(odds.detect_books(pages, odds.MULTI.books)).collect())
+    assert from_records == from_pages
+    plain = odds.extract_records(pages, odds.MULTI)
+    assert records.where("record_seq >= 0").count() == plain.count()
