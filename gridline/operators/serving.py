@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridline.functions.columns import is_dnf
-from gridline.session import materialize
 
 DEFAULT_POSITION = 20.0
 DEFAULT_SPEED = 150.0
@@ -37,27 +36,6 @@ def manufacturer_stats(history: DataFrame) -> DataFrame:
         "manufacturer", "track_type").agg(F.avg("finishing_position").alias("manu_track_type_avg"))
 
 
-def group_stats(history: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Team and (make, track type) all-time means from one scan and one shuffle of the history.
-
-    Returns the same tables as :func:`team_stats` and
-    :func:`manufacturer_stats`; both come from a single grouping-sets
-    aggregate, whose small output (one row per team and per (make, track
-    type)) is saved once so the two tables do not each rescan the history.
-    """
-    agg = materialize(history.groupingSets(
-        [["team"], ["manufacturer", "track_type"]], "team", "manufacturer", "track_type"
-    ).agg(
-        F.avg("finishing_position").alias("_avg"), F.count(F.lit(1)).alias("_n"),
-        F.grouping("team").alias("_g"),
-    ))
-    teams = agg.where((F.col("_g") == 0) & F.col("team").isNotNull()).select(
-        "team", F.col("_avg").alias("team_avg_finish_position"), F.col("_n").alias("team_races_count"))
-    makes = agg.where((F.col("_g") == 1) & F.col("manufacturer").isNotNull() & F.col("track_type").isNotNull()
-                      ).select("manufacturer", "track_type", F.col("_avg").alias("manu_track_type_avg"))
-    return teams, makes
-
-
 def serving_weights(k: int) -> list[float]:
     """Weight of the rn-th newest row: exp(-1 + (rn - 1)/(k - 1)), newest smallest."""
     return [math.exp(-1.0 + (rn - 1) / (k - 1)) for rn in range(1, k + 1)]

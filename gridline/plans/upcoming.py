@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridline.operators import feeds, serving
-from gridline.session import materialize
+from gridline.session import keep
 
 MODEL_NUMERIC = (
     "start_position", "form_last_3", "form_last_5", "form_last_10", "track_avg_finish_position",
@@ -77,8 +77,8 @@ def entrant_stats(field: DataFrame, history: DataFrame, ks=serving.FORM_WINDOWS,
     h = history.join(f, "driver_id")
     if match_training:
         h = h.where(serving.finisher_history(h))
-    # The entrants' rows are a small slice of the history; save them once for the three statistics.
-    h = materialize(h)
+    # The entrants' rows are a small slice of the history; keep them once for the three statistics.
+    h = keep(h)
     key = ["race_id", "driver_id"]
     n = max(ks)
     weights = serving.training_weights if match_training else serving.serving_weights
@@ -132,7 +132,7 @@ def upcoming_features(races: DataFrame, schedule: DataFrame, entry_lists: DataFr
     if match_training:
         teams, makes = serving.recent_team_stats(history), serving.recent_manufacturer_stats(history)
     else:
-        teams, makes = serving.group_stats(history)
+        teams, makes = serving.team_stats(history), serving.manufacturer_stats(history)
     field = serving.attach_group_stats(field, teams, makes)
     pos = serving.DEFAULT_POSITION
     field = field.withColumns({

@@ -60,6 +60,19 @@ def default_location(spark: SparkSession, name: str, source: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{digest}"
 
 
+def keep(df):
+    """Cache a small intermediate that several branches of one plan read.
+
+    Lazy and spilling to disk when memory is short; a lost executor
+    recomputes the cached blocks from their lineage.  Used where a result is
+    far smaller than its input, so reading it twice from the cache beats
+    scanning the input twice.
+    """
+    from pyspark import StorageLevel
+
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def materialize(df):
     """Write ``df`` to the checkpoint folder and continue from the written copy.
 

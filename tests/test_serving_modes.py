@@ -56,15 +56,3 @@ def test_upcoming_features_in_both_modes(spark, data_root):
                               | (F.col("win_rate_track_type") < 0) | (F.col("win_rate_track_type") > 1)).count()
     assert bad == 0
 
-
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_group_stats_in_one_pass_equal_separate_aggregates(spark, data_root, scale):
-    h = spark.read.parquet(os.path.join(data_root, scale, "history_rows.parquet"))
-    teams, makes = serving.group_stats(h)
-
-    def rows(df):
-        return sorted((tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect()),
-                      key=lambda t: tuple(str(v) for v in t))
-
-    assert rows(teams) == rows(serving.team_stats(h))
-    assert rows(makes) == rows(serving.manufacturer_stats(h))
