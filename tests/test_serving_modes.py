@@ -56,3 +56,23 @@ def test_upcoming_features_in_both_modes(spark, data_root):
                               | (F.col("win_rate_track_type") < 0) | (F.col("win_rate_track_type") > 1)).count()
     assert bad == 0
 
+
+
+def test_entrant_form_matches_training_definition(spark):
+    """Finishes 10, 5, 1 (oldest first): serving weighs the newest least, training the most."""
+    from gridline.plans import upcoming
+
+    start = dt.datetime(2015, 1, 1)
+    history = spark.createDataFrame(
+        [(i, "d1", start + dt.timedelta(days=i), p, "running", "Oval A", "Oval", 150.0, 151.0)
+         for i, p in enumerate([10, 5, 1])],
+        "history_id long, driver_id string, race_date timestamp, finishing_position int, finish_status string, "
+        "track_name string, track_type string, avg_speed double, prior_avg_speed double")
+    field = spark.createDataFrame([("r9", "d1", "Oval A", "Oval")],
+                                  "race_id string, driver_id string, track_name string, track_type string")
+    served = upcoming.entrant_stats(field, history).first()
+    trained = upcoming.entrant_stats(field, history, match_training=True).first()
+    assert served["form_last_3"] == pytest.approx(6.787107, abs=1e-6)
+    assert trained["form_last_3"] == pytest.approx(3.905697, abs=1e-6)
+    assert served["form_last_5"] is None and trained["form_last_5"] is None
+    assert trained["track_avg_speed"] == pytest.approx(151.0) and served["track_avg_speed"] == pytest.approx(150.0)
