@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gridline.llm.components import components
 from gridline.llm.tables import saved
-from gridline.llm.words import hashed_words, mixed_bits
+from gridline.llm.words import hashed_words, mixed_bits, sliced
 from gridline.sources.tables import read_table
 
 #: (groups, minhashes in each) of the two collections.  A pair of similarity 0.8 shares a key with
@@ -58,7 +58,7 @@ def set_digest(shingles: np.ndarray) -> int:
 
 def _signed(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     longs = pa.list_(pa.int64())
-    for batch in batches:
+    for batch in sliced(batches):
         sets = shingle_sets(batch["text"], length)
         sizes = np.array([len(s) for s in sets], np.int64)
         full = np.flatnonzero(sizes)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridline.llm.tables import saved
-from gridline.llm.words import hashed_stems, hashed_words
+from gridline.llm.words import hashed_stems, hashed_words, sliced
 from gridline.sources.tables import read_table
 
 #: Most labelled documents that the word scores and the calibration are fitted on.
@@ -49,7 +49,7 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many toxic and clean documents of the batch each word and stem stands."""
-    for batch in batches:
+    for batch in sliced(batches):
         words, stems, rows = _features(batch["text"])
         toxic = np.asarray(batch["toxic"]).astype(bool)
         row = np.repeat(np.arange(len(batch)), np.diff(rows))
@@ -155,7 +155,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most: int = FIT_ROWS, see
     features, scores = features[order], learned["score"].to_numpy(np.float64)[order]
 
     def judged(batches):
-        for batch in batches:
+        for batch in sliced(batches):
             yield pa.record_batch([pa.array([_evidence(*f) for f in _found(batch, features, scores)], pa.float64()), batch["toxic"]], ["x", "y"])
 
     held = sample.where("held").select("text", "toxic").mapInArrow(judged, "x double, y int").toPandas()
@@ -174,7 +174,7 @@ def scored_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     kinds = pa.list_(pa.struct([("first_word", pa.int64()), ("last_word", pa.int64()), ("score", pa.float64())]))
 
     def score(batches):
-        for batch in batches:
+        for batch in sliced(batches):
             found = list(_found(batch, model.features, model.scores))
             x = np.array([_evidence(*f) for f in found])
             p = 1 / (1 + np.exp(-np.clip(model.slope * x + model.shift, -500, 500)))

@@ -7,6 +7,8 @@ instead of words.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -92,3 +94,15 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if len(own):
             sums[a:b] = np.add.reduceat(part, own) * down[own]
     return mixed_bits(sums), np.searchsorted(starts, rows)
+
+
+def sliced(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``most`` bytes of text (or one row), so that work arrays stay small."""
+    for batch in batches:
+        sizes = np.cumsum(np.diff(text_bytes(batch[column])[1]))
+        start = 0
+        while start < len(batch):
+            before = sizes[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(sizes, before + most, "right")))
+            yield batch.slice(start, end - start)
+            start = end
