@@ -182,8 +182,10 @@ def scanned(text: str, model: PieceModel) -> list[int]:
     return found[::-1]
 
 
-#: One model per process serves all of its tasks.
-piece_model = functools.lru_cache(maxsize=1)(PieceModel)
+@functools.lru_cache(maxsize=1)
+def piece_model(path: str) -> PieceModel:
+    """The model at ``path``, loaded once per process for all of its tasks."""
+    return PieceModel(path)
 
 
 def encoded(texts: list[str], model: PieceModel) -> tuple[np.ndarray, np.ndarray]:
