@@ -24,10 +24,10 @@ from gridline.llm.words import hashed_stems, hashed_words, mixed_bits, sliced
 from gridline.sources.tables import read_table
 
 #: Words fall into cells by their first bytes and cells into classes by the words before them.
-CELLS, CLASSES, CONTEXTS, STEM = 4_096, 64, 128, 4
+CELLS, CLASSES, CONTEXTS, STEM = 4_096, 32, 128, 4
 FEATURES = 3 * CELLS + CLASSES * CLASSES
 #: Tokens in one gradient step, rounds of training, first step size.
-STEP_TOKENS, ROUNDS, RATE = 4_096, 2, 0.5
+STEP_TOKENS, ROUNDS, RATE = 4_096, 1, 0.5
 #: Most words whose counts every task holds; all others are looked up by a join.
 FREQUENT = 300_000
 #: Count added to every word and to one unseen word.

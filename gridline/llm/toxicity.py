@@ -164,6 +164,22 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most: int = FIT_ROWS, see
     return ToxicityModel(features, scores, *_logistic(held["x"].to_numpy(), held["y"].to_numpy(np.float64)))
 
 
+def _probability(batch: pa.RecordBatch, model: ToxicityModel) -> tuple[np.ndarray, list]:
+    found = list(_found(batch, model.features, model.scores))
+    x = np.array([_evidence(*f) for f in found])
+    return 1 / (1 + np.exp(-np.clip(model.slope * x + model.shift, -500, 500))), found
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose text scores below ``limit``, with all their columns; texts without words stay."""
+    def keep(batches):
+        for batch in sliced(batches):
+            p, found = _probability(batch, model)
+            yield batch.filter(pa.array([n == 0 or q < limit for q, (n, _) in zip(p.tolist(), found)], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def scored_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """doc_id, score (probability of being toxic), passages (word ranges) of every text.
 
@@ -175,9 +191,7 @@ def scored_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score(batches):
         for batch in sliced(batches):
-            found = list(_found(batch, model.features, model.scores))
-            x = np.array([_evidence(*f) for f in found])
-            p = 1 / (1 + np.exp(-np.clip(model.slope * x + model.shift, -500, 500)))
+            p, found = _probability(batch, model)
             bar = -math.log(SIGNIFICANCE)
             listed = [[{"first_word": a, "last_word": b, "score": s} for s, a, b in f if s - math.log(n + 1) >= bar] for n, f in found]
             yield pa.record_batch([batch["doc_id"], pa.array(p, pa.float64()), pa.array(listed, kinds)], ["doc_id", "score", "passages"])
