@@ -3,282 +3,145 @@
 Each helper takes one saved page (its embedded JSON, its visible text or its
 HTML) and returns plain Python records.  Spark partitions the pages, runs
 the helpers in parallel and does all grouping, merging and reshaping.
+
+Text and HTML pages show a driver as a name, often a start time, and one cell
+per price.  Both are read as a stream of cells, and prices belong to the name
+they follow; page furniture is never followed by prices, so it needs no list.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterable
 from html.parser import HTMLParser
 
-DAY = re.compile(r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun)\s")
-LOOSE_PRICE = re.compile(r"^[+-]?\d{2,}$")
-STRICT_PRICE = re.compile(r"^[+-]\d{3,}$")
-DIGITS = re.compile(r"^\d+$")
-SIGNED_NUMBER = re.compile(r"^[+-]?\d+$")
-PRICE_RUN = re.compile(r"[+-]\d{3,}")
+DAY = re.compile(r"(Mon|Tue|Wed|Thu|Fri|Sat|Sun)\s")
+#: Price cells on pages of any market, and the stricter ones of winner pages.
+ANY_PRICE = re.compile(r"[+-]?\d{2,}$")
+SIGNED_PRICE = re.compile(r"[+-]\d{3,}$")
+NUMBER = re.compile(r"[+-]?\d+$")
 NAME_KEYS = ("full_name", "name", "display_name")
 PRICE_KEYS = ("odds", "books", "lines")
 MAX_DEPTH = 15
+#: Elements that have no end tag.
+VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
 
-# ---------------------------------------------------------------- embedded page-state JSON
+def price_text(value) -> str:
+    """A price as text; null, false, 0, '0' and 'N/A' (any case) are blank."""
+    text = "" if value is None or value is False else str(value)
+    return "" if text.upper() in ("0", "0.0", "-0.0", "N/A") else text
 
-def _price_text(value) -> str:
-    """Null, 0, '0', '' and 'N/A' (any case) become ''; other values their text."""
-    if value is None or value is False:
-        return ""
-    if isinstance(value, bool):
-        return str(value)
-    if isinstance(value, (int, float)) and value == 0:
-        return ""
-    text = str(value)
-    if text == "" or text == "0" or text.upper() == "N/A":
-        return ""
-    return text
 
+def quoted_prices(offer: dict) -> list[tuple[str, str]] | None:
+    """The (book, price) pairs of one competitor's offer, null when it lists none."""
+    by_book = next((offer[key] for key in PRICE_KEYS if offer.get(key)), None)
+    if not isinstance(by_book, dict):
+        return None
+    nested = lambda quote: quote.get("odds", quote.get("line")) if isinstance(quote, dict) else quote
+    return [(book, price_text(nested(quote))) for book, quote in by_book.items()]
 
-def json_records(script: str | None, raw: bool = False) -> list[tuple[str, list[tuple[str, str]] | None]]:
+
+def json_records(script: str | None) -> list[tuple[str, list[tuple[str, str]] | None]]:
     """Driver records of a page-state JSON document: (name, [(book, price)] or None).
 
-    Values are walked depth first in document order, depths 0 to 15.  An
-    object with a name and a price key is a record and is not descended
-    into.  Invalid JSON gives no records.  Prices become text with null, 0,
-    '0' and 'N/A' blanked, or with ``raw`` exactly as Python prints them.
+    A record is an object with a name and a price key, at most ``MAX_DEPTH``
+    levels deep; what lies inside a record is not searched.  Records come in
+    document order.  A missing or broken document has none.
     """
-    if not script:
-        return []
     try:
-        data = json.loads(script)
-    except (ValueError, TypeError):
+        waiting = [(json.loads(script or ""), 0)]
+    except ValueError:
         return []
-    out: list = []
-
-    def name_of(obj: dict) -> str:
-        for k in NAME_KEYS:
-            v = obj.get(k)
-            if isinstance(v, str) and v != "":
-                return v
-        return ""
-
-    def walk(obj, depth: int) -> None:
-        if depth > MAX_DEPTH:
-            return
-        if isinstance(obj, dict):
-            name = name_of(obj)
-            if name and any(k in obj for k in PRICE_KEYS):
-                prices = None
-                for k in PRICE_KEYS:
-                    if obj.get(k):
-                        prices = obj[k]
-                        break
-                if isinstance(prices, dict) and prices:
-                    books = []
-                    for book, val in prices.items():
-                        if isinstance(val, dict):
-                            val = val["odds"] if "odds" in val else val.get("line", "")
-                        books.append((str(book), str(val) if raw else _price_text(val)))
-                    out.append((name, books))
-                else:
-                    out.append((name, None))
-                return
-            for v in obj.values():
-                walk(v, depth + 1)
-        elif isinstance(obj, list):
-            for v in obj:
-                walk(v, depth + 1)
-
-    walk(data, 0)
-    return out
-
-
-# ---------------------------------------------------------------- visible text
-
-def text_records(body: str | None, stop_phrases: frozenset[str], *, min_len: int, lookahead: int,
-                 min_prices: int, strict: bool, substring_stops: bool, keep_na: bool, keep_dates: bool,
-                 heading_guard: bool = False) -> list[tuple[str, str, list[str]]]:
-    """Driver records from visible page text: (name, scheduled, prices).
-
-    A line is a name candidate when it is min_len..49 characters after
-    stripping and is not a price, a day, digits, N/A or a stop phrase.  The
-    following lines are scanned: a day line sets the scheduled time, a price
-    adds a price, N/A adds a blank (when ``keep_na``), other text ends the
-    record once it has ``min_prices`` prices.  A record resumes the scan
-    where it ended; otherwise the scan moves one line on.  With
-    ``heading_guard``, other text met before the first price ends the scan
-    too, so a stray heading does not take the next driver's prices.
+    records = []
+    while waiting:
+        value, depth = waiting.pop()
+        inner = value
+        if isinstance(value, dict):
+            name = next((value[key] for key in NAME_KEYS if isinstance(value.get(key), str) and value[key]), None)
+            if name and not value.keys().isdisjoint(PRICE_KEYS):
+                records.append((name, quoted_prices(value)))
+                continue
+            inner = list(value.values())
+        if isinstance(inner, list) and depth < MAX_DEPTH:
+            waiting.extend((item, depth + 1) for item in reversed(inner))
+    return records
+
+
+def driver_records(cells: Iterable[tuple[str, bool]], price: re.Pattern, least: int) -> list[tuple[str, str, list[str]]]:
+    """Driver records (name, scheduled, prices) of a page's cells in reading order.
+
+    A cell is its text and whether it is a link.  Words begin a record, unless
+    they only add to a linked name that has no prices yet; a day and prices
+    belong to the record they follow, and N/A keeps its place as a blank price.
+    Records with fewer than ``least`` prices are furniture or headings.
     """
-    if not body:
-        return []
-    lines = body.split("\n")
-    price_re = STRICT_PRICE if strict else LOOSE_PRICE
-    out = []
-    i = 0
-    n = len(lines)
-    while i < n:
-        line = lines[i].strip()
-        if not line or len(line) < min_len or len(line) >= 50:
-            i += 1
-            continue
-        upper = line.upper()
-        stop = any(s in upper for s in stop_phrases) if substring_stops else upper in stop_phrases
-        if price_re.match(line) or DAY.match(line) or stop or DIGITS.match(line) or (keep_na and upper == "N/A"):
-            i += 1
-            continue
-        scheduled = ""
-        prices: list[str] = []
-        j = i + 1
-        while j < n and j < i + lookahead + 1:
-            nxt = lines[j].strip()
-            if DAY.match(nxt):
-                if keep_dates:
-                    scheduled = nxt
-            elif price_re.match(nxt):
-                prices.append(nxt)
-            elif keep_na and nxt.upper() == "N/A":
-                prices.append("")
-            elif nxt == "":
-                pass
-            elif len(prices) >= min_prices or (heading_guard and not prices):
-                break
-            j += 1
-        if len(prices) >= min_prices:
-            out.append((line, scheduled, prices))
-            i = j
-            continue
-        i += 1
-    return out
-
-
-# ---------------------------------------------------------------- HTML rows
-
-class _Node:
-    __slots__ = ("tag", "children", "parent", "text")
-
-    def __init__(self, tag: str, parent):
-        self.tag = tag
-        self.children: list = []
-        self.parent = parent
-        self.text = None
-
-
-VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-
-
-class _TreeBuilder(HTMLParser):
-    def __init__(self):
+    records: list[tuple[str, str, list[str]]] = []
+    linked = False
+    for text, link in cells:
+        text = text.strip()
+        name, day, prices = records[-1] if records else ("", "", None)
+        if price.match(text) or text.upper() == "N/A":
+            if prices is not None:
+                prices.append(price_text(text))
+        elif DAY.match(text):
+            if prices == []:
+                records[-1] = (name, text, prices)
+        elif text and not NUMBER.match(text) and (link or prices != [] or not linked):
+            records.append((text, "", []))
+            linked = link
+    return [record for record in records if len(record[2]) >= least]
+
+
+def text_records(body: str | None, price: re.Pattern = ANY_PRICE, least: int = 2) -> list[tuple[str, str, list[str]]]:
+    """Driver records of a page's visible text, one cell per line."""
+    return driver_records(((line, False) for line in (body or "").split("\n")), price, least)
+
+
+class _Rows(HTMLParser):
+    """Reads driver records from the smallest elements that hold names and enough prices."""
+
+    def __init__(self, price: re.Pattern, least: int):
         super().__init__(convert_charrefs=True)
-        self.root = _Node("#root", None)
-        self.cur = self.root
-        self.texts: list[_Node] = []
+        self.price, self.least = price, least
+        self.records: list[tuple[str, str, list[str]]] = []
+        self.open: list[tuple[str, list[tuple[str, bool]]]] = [("", [])]
 
     def handle_starttag(self, tag, attrs):
-        node = _Node(tag, self.cur)
-        self.cur.children.append(node)
         if tag not in VOID:
-            self.cur = node
+            self.open.append((tag, []))
 
     def handle_endtag(self, tag):
-        node = self.cur
-        while node is not None and node.tag != tag:
-            node = node.parent
-        if node is not None and node.parent is not None:
-            self.cur = node.parent
+        if any(tag == own for own, _ in self.open[1:]):
+            while self._leave() != tag:
+                pass
 
     def handle_data(self, data):
-        if self.cur.tag in ("script", "style"):
-            return
-        t = _Node("#text", self.cur)
-        t.text = data
-        self.cur.children.append(t)
-        self.texts.append(t)
-
-
-def _texts(node: _Node) -> list[str]:
-    out = []
-    stack = [node]
-    while stack:
-        x = stack.pop()
-        if x.tag == "#text":
-            out.append(x.text)
-        else:
-            stack.extend(reversed(x.children))
-    return out
-
-
-def _descendants(node: _Node, tags) -> list[_Node]:
-    out = []
-    stack = list(reversed(node.children))
-    while stack:
-        x = stack.pop()
-        if x.tag in tags:
-            out.append(x)
-        stack.extend(reversed(x.children))
-    return out
-
-
-def dom_records(html: str | None, max_climb: int = 10, min_prices: int = 3,
-                max_row_prices: int | None = None) -> list[tuple[str, list[str]]]:
-    """Driver rows found by climbing from price text to an ancestor with enough prices.
-
-    From each text node that is a signed price, climb at most ``max_climb``
-    ancestors to the first whose text holds ``min_prices`` or more prices;
-    each ancestor is used once.  An ancestor holding more than
-    ``max_row_prices`` prices spans several drivers and is climbed past.
-    The name is the first link text that is not a number and is longer than
-    two characters, else the first such span/div/p/strong/h3/h4 text that is
-    not a day.  Returns (name, prices) with at least two prices.
-    """
-    if not html:
-        return []
-    tb = _TreeBuilder()
-    try:
-        tb.feed(html)
-        tb.close()
-    except Exception:
-        return []
-    seen: set[int] = set()
-    counts: dict[int, int] = {}
-    out = []
-    for t in tb.texts:
-        if not STRICT_PRICE.match(t.text) and not STRICT_PRICE.match(t.text.rstrip("\n")):
-            continue
-        parent = t.parent
-        for _ in range(max_climb):
-            if parent is None or parent.tag == "#root":
-                break
-            if id(parent) in seen:
-                break
-            count = counts.get(id(parent))
-            if count is None:
-                count = counts[id(parent)] = len(PRICE_RUN.findall("|".join(_texts(parent))))
-            if count >= min_prices and (max_row_prices is None or count <= max_row_prices):
-                seen.add(id(parent))
-                rec = _row_record(parent)
-                if rec:
-                    out.append(rec)
-                break
-            parent = parent.parent
-    return out
-
-
-def _row_record(node: _Node):
-    name = ""
-    for a in _descendants(node, ("a",)):
-        s = "".join(_texts(a)).strip()
-        if s and not SIGNED_NUMBER.match(s) and len(s) > 2:
-            name = s
-            break
-    if not name:
-        for c in _descendants(node, ("span", "div", "p", "strong", "h3", "h4")):
-            s = "".join(_texts(c)).strip()
-            if s and not SIGNED_NUMBER.match(s) and len(s) > 2 and not DAY.match(s):
-                name = s
-                break
-    if not name:
-        return None
-    text = "|".join(s.strip() for s in _texts(node) if s.strip())
-    prices = PRICE_RUN.findall(text)
-    if len(prices) < 2:
-        return None
-    return name, prices
+        if self.open[-1][0] not in ("script", "style") and data.strip():
+            self.open[-1][1].append((data, False))
+
+    def close(self):
+        super().close()
+        while len(self.open) > 1:
+            self._leave()
+        self.records += driver_records(self.open[0][1], self.price, self.least)
+
+    def _leave(self) -> str:
+        """Close the innermost element; cells that make no record yet count for the one around it."""
+        tag, cells = self.open.pop()
+        if tag == "a":
+            cells = [("".join(text for text, _ in cells), True)]
+        found = driver_records(cells, self.price, self.least) if len(cells) > self.least else []
+        self.records += found
+        if not found:
+            self.open[-1][1].extend(cells)
+        return tag
+
+
+def html_records(html: str | None, price: re.Pattern = SIGNED_PRICE, least: int = 3) -> list[tuple[str, str, list[str]]]:
+    """Driver records of a page's HTML: table rows, or names and prices side by side in one block."""
+    rows = _Rows(price, least)
+    rows.feed(html or "")
+    rows.close()
+    return rows.records

@@ -651,27 +651,19 @@ def json_odds_by_book(spark: SparkSession, tables: str, store: str | None = None
     return merged.select("race", "market", "driver_name", "book", "price", "page_seq")
 
 
-def extract_text_odds(spark: SparkSession, tables: str, heading_guard: bool = False) -> DataFrame:
-    """Quote rows parsed from the visible text of every page (multi-market rules).
-
-    ``heading_guard`` keeps stray headings between drivers from taking the
-    next driver's prices.
-    """
-    from dataclasses import replace
-
+def extract_text_odds(spark: SparkSession, tables: str) -> DataFrame:
+    """Quote rows parsed from the visible text of every page (multi-market rules)."""
     from gridline.operators import odds
 
-    return odds.extract_text_records(_pages(spark, tables), replace(odds.MULTI, heading_guard=heading_guard))
+    return odds.extract_text_records(_pages(spark, tables), odds.MULTI)
 
 
-def extract_winner_text_odds(spark: SparkSession, tables: str, heading_guard: bool = False) -> DataFrame:
-    """Quote rows parsed from the visible text of winner pages (strict prices, substring stops)."""
-    from dataclasses import replace
-
+def extract_winner_text_odds(spark: SparkSession, tables: str) -> DataFrame:
+    """Quote rows parsed from the visible text of winner pages (signed prices only)."""
     from gridline.operators import odds
 
     pages = _pages(spark, tables).where(F.col("market") == "winner")
-    return odds.extract_text_records(pages, replace(odds.WINNER, heading_guard=heading_guard))
+    return odds.extract_text_records(pages, odds.WINNER)
 
 
 def extract_dom_odds(spark: SparkSession, tables: str) -> DataFrame:
@@ -695,16 +687,13 @@ def merge_markets(spark: SparkSession, tables: str) -> DataFrame:
     return odds.merge_markets(odds.extract_odds(_pages(spark, tables), "multi")).drop("first_seen")
 
 
-def all_market_odds(spark: SparkSession, tables: str, out: str | None = None,
-                    heading_guard: bool = False) -> DataFrame:
+def all_market_odds(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Wide multi-market odds per (race, driver); with ``out`` also written as this run's CSV."""
-    from dataclasses import replace
-
     from gridline.operators import odds
 
     pages = _pages(spark, tables)
     run_ts = odds.run_time(pages)
-    table = odds.all_market_odds(pages, run_ts, replace(odds.MULTI, heading_guard=heading_guard))
+    table = odds.all_market_odds(pages, run_ts, odds.MULTI)
     if out:
         odds.write_snapshot(table.drop("first_seen"), out, run_ts)
     return table.drop("first_seen")
@@ -723,14 +712,12 @@ def pivot_odds(spark: SparkSession, tables: str) -> DataFrame:
     return all_market_odds(spark, tables)
 
 
-def winner_odds(spark: SparkSession, tables: str, out: str | None = None, heading_guard: bool = False) -> DataFrame:
+def winner_odds(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Wide winner-market odds per page record; with ``out`` also written per run and per race."""
-    from dataclasses import replace
-
     from gridline.operators import odds
 
     pages = _pages(spark, tables)
-    table = odds.winner_odds(pages, replace(odds.WINNER, heading_guard=heading_guard))
+    table = odds.winner_odds(pages, odds.WINNER)
     if out:
         run_ts = odds.run_time(pages)
         odds.write_snapshot(table.drop("race_slug"), f"{out.rstrip('/')}/combined", run_ts)

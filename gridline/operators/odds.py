@@ -17,6 +17,7 @@ and an HTML-row method, and exports per page record.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, replace
 
 import pandas as pd
@@ -39,21 +40,6 @@ MARKETS = {"winner": "Outright Winner", "top3": "Top 3", "top5": "Top 5", "top10
 # Field names of an odds record that are never book names.
 RESERVED_FIELDS = ("open", "best", "scheduled", "odds")
 
-# Page furniture that is never a driver name on multi-market pages (whole line,
-# upper case).  The books' and markets' own labels are added by the dialect.
-MULTI_STOP_PHRASES = (
-    "SCHEDULED", "OPEN", "BEST", "ODDS", "STOCK CAR", "OUTRIGHT", "WINNER", "SPORTSBOOK", "MATCHUPS",
-    "TOP 3", "TOP 5", "TOP 10", "TOP 20", "STOCK CAR ODDS", "STOCK CAR ODDS & BETTING LINES",
-    "ODDS SETTINGS", "SELECT A LOCATION", "OFFERS", "GET APP", "TRY PRO NOW", "SIGN IN", "SUBSCRIBE",
-    "NO CODE NEEDED", "PROMO CODE", "CLAIM", "ALL MARKETS", "SPREAD", "TOTAL", "MONEYLINE",
-    "NFL", "NBA", "NCAAB", "NCAAF", "NHL", "MLB", "SOCCER", "WNBA", "UFC", "ATP", "WTA", "NCAAW",
-)
-# Words whose presence anywhere in a line rules it out as a driver name on winner pages.
-WINNER_STOP_WORDS = (
-    "SCHEDULED", "OPEN", "BEST", "ODDS", "STOCK CAR", "OUTRIGHT", "WINNER", "SPORTSBOOK",
-    "SELECT A LOCATION", "SIGN IN", "SUBSCRIBE", "GET APP", "PROMO CODE", "TRY PRO NOW", "NO CODE NEEDED",
-)
-
 # Option texts naming a market, and words or distance numbers naming a race, in dropdowns.
 MARKET_KEYWORDS = ("OUTRIGHT WINNER", "TOP 3", "TOP 5", "TOP 10", "TOP 20", "MATCHUPS")
 RACE_PATTERN = (r"\b\d{3}\b|SPEEDWAY|RACEWAY|MOTOR|INTERNATIONAL|DUEL|CLASH|CHAMPIONSHIP|ALL-STAR"
@@ -65,39 +51,22 @@ class Dialect:
     """How one kind of odds page is read."""
 
     name: str
-    books: tuple[str, ...]
     methods: tuple[str, ...]
-    stop_phrases: tuple[str, ...]
-    substring_stops: bool
-    min_name_len: int
-    lookahead: int
+    price: re.Pattern
     min_prices: int
-    strict_prices: bool
-    keep_na: bool
     keep_dates: bool
     search_page_text: bool
-    raw_json_text: bool
     dedupe_names: tuple[str, ...] = ()
-    heading_guard: bool = False
-    max_row_prices: int | None = None
-
-    def stops(self) -> frozenset[str]:
-        labels = [b.upper() for b in KNOWN_BOOKS] + [m.upper() for m in MARKETS.values()]
-        return frozenset(self.stop_phrases) | frozenset(labels)
+    books: tuple[str, ...] = KNOWN_BOOKS
 
 
 MULTI = Dialect(
-    name="multi", books=KNOWN_BOOKS[:9], methods=("json", "text"), stop_phrases=MULTI_STOP_PHRASES,
-    substring_stops=False, min_name_len=3, lookahead=39, min_prices=2, strict_prices=False, keep_na=True,
-    keep_dates=True, search_page_text=False, raw_json_text=False,
+    name="multi", methods=("json", "text"), price=page_parsing.ANY_PRICE, min_prices=2,
+    keep_dates=True, search_page_text=False,
 )
-# An HTML ancestor holding more prices than open, best and one per known book
-# spans several drivers and is climbed past rather than read as one row.
 WINNER = Dialect(
-    name="winner", books=KNOWN_BOOKS, methods=("json", "dom", "text"), stop_phrases=WINNER_STOP_WORDS,
-    substring_stops=True, min_name_len=4, lookahead=29, min_prices=3, strict_prices=True, keep_na=False,
-    keep_dates=False, search_page_text=True, raw_json_text=True, dedupe_names=("dom", "text"),
-    max_row_prices=2 + len(KNOWN_BOOKS),
+    name="winner", methods=("json", "dom", "text"), price=page_parsing.SIGNED_PRICE, min_prices=3,
+    keep_dates=False, search_page_text=True, dedupe_names=("dom", "text"),
 )
 DIALECTS = {"multi": MULTI, "winner": WINNER}
 
@@ -266,34 +235,19 @@ RECORD_SCHEMA = (
 
 
 def _extractor(dialect: Dialect, only_json: bool = False, page_markers: bool = False):
-    stops = dialect.stops()
-
-    def text_of(body):
-        return page_parsing.text_records(
-            body, stops, min_len=dialect.min_name_len, lookahead=dialect.lookahead,
-            min_prices=dialect.min_prices, strict=dialect.strict_prices, substring_stops=dialect.substring_stops,
-            keep_na=dialect.keep_na, keep_dates=dialect.keep_dates, heading_guard=dialect.heading_guard)
-
     def page_records(row):
         for method in (("json",) if only_json else dialect.methods):
             if method == "json":
-                recs = page_parsing.json_records(row.next_data, raw=dialect.raw_json_text)
-                out = [(method, name, None, None, quotes) for name, quotes in recs]
-            elif method == "text":
-                out = [(method, name, sched if dialect.keep_dates else None, prices, None)
-                       for name, sched, prices in text_of(row.body_text)]
+                found = [(method, name, None, None, quotes) for name, quotes in page_parsing.json_records(row.next_data)]
             else:
-                recs = page_parsing.dom_records(row.html, max_row_prices=dialect.max_row_prices)
-                out = [(method, name, None, prices, None) for name, prices in recs]
-            if out:
-                if method in dialect.dedupe_names:
-                    kept, seen = [], set()
-                    for r in out:
-                        if r[1] and r[1] not in seen:
-                            seen.add(r[1])
-                            kept.append(r)
-                    out = kept
-                return out
+                read, source = ((page_parsing.text_records, row.body_text) if method == "text"
+                                else (page_parsing.html_records, row.html))
+                found = [(method, name, day if dialect.keep_dates else None, prices, None)
+                         for name, day, prices in read(source, dialect.price, dialect.min_prices)]
+            if method in dialect.dedupe_names:
+                found = list({record[1]: record for record in reversed(found)}.values())[::-1]
+            if found:
+                return found
         return []
 
     def run(batches):
@@ -340,16 +294,8 @@ def extract_records(pages: DataFrame, dialect="multi", only_json: bool = False,
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give per-page Python work at least one partition per core.
-
-    Large inputs already arrive in many splits and are left alone (no
-    shuffle of page text); a small input read as one or two splits is
-    spread so its pages are parsed in parallel.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    """Deal pages evenly over the tasks of a shuffle, as parsing a page costs far more than moving it."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def assign_books(records: DataFrame) -> DataFrame:
@@ -361,20 +307,14 @@ def assign_books(records: DataFrame) -> DataFrame:
     (book, price) pairs and no opening or best price; a record without
     prices keeps one row with a null book.
     """
-    listed = records.where(F.col("prices").isNotNull()).select(
-        "page_seq", "record_seq", "race", "market", "scraped_at", "method", "driver_name", "scheduled",
-        F.get(F.col("prices"), 0).alias("open"), F.get(F.col("prices"), 1).alias("best"),
-        F.posexplode_outer("books").alias("k", "book"), "prices",
-    ).withColumn("price", F.when(F.col("book").isNotNull(),
-                                 F.coalesce(F.get(F.col("prices"), F.col("k") + 2), F.lit(""))))
-    quoted = records.where(F.col("prices").isNull()).select(
+    listed = F.transform("books", lambda book, k: F.struct(
+        book.alias("book"), F.coalesce(F.get(F.col("prices"), k + 2), F.lit("")).alias("price")))
+    quotes = F.when(F.col("prices").isNotNull(), listed).otherwise(F.col("quotes"))
+    return records.select(
         "page_seq", "record_seq", "race", "market", "scraped_at", "method", "driver_name", "scheduled",
-        F.lit(None).cast("string").alias("open"), F.lit(None).cast("string").alias("best"),
-        F.explode_outer("quotes").alias("q"),
-    ).select("*", F.col("q.book").alias("book"), F.col("q.price").alias("price"))
-    cols = ["page_seq", "record_seq", "race", "market", "scraped_at", "method", "driver_name", "scheduled",
-            "open", "best", "book", "price"]
-    return listed.select(*cols).unionByName(quoted.select(*cols))
+        F.get("prices", F.lit(0)).alias("open"), F.get("prices", F.lit(1)).alias("best"),
+        F.explode_outer(quotes).alias("quote"),
+    ).select("*", "quote.book", "quote.price").drop("quote")
 
 
 def extract_odds(pages: DataFrame, dialect="multi") -> DataFrame:

@@ -13,55 +13,29 @@ from gridline.functions import page_parsing
 from gridline.operators import odds
 from gridline.plans import stores
 
-STOPS = odds.MULTI.stops()
-
-
-def multi_text(body):
-    d = odds.MULTI
-    return page_parsing.text_records(
-        body, STOPS, min_len=d.min_name_len, lookahead=d.lookahead, min_prices=d.min_prices,
-        strict=d.strict_prices, substring_stops=d.substring_stops, keep_na=d.keep_na, keep_dates=d.keep_dates)
-
-
 def winner_text(body):
-    d = odds.WINNER
-    return page_parsing.text_records(
-        body, d.stops(), min_len=d.min_name_len, lookahead=d.lookahead, min_prices=d.min_prices,
-        strict=d.strict_prices, substring_stops=d.substring_stops, keep_na=d.keep_na, keep_dates=d.keep_dates)
+    return page_parsing.text_records(body, odds.WINNER.price, odds.WINNER.min_prices)
 
 
-def test_text_records_multi_rules():
+def test_text_records_follow_names():
     body = "\n".join([
         "SCHEDULED", "OPEN", "BEST", "LineHouse", "OddsBay",
         "Ada Quill", "Sat 2:00 PM", "+450", "+500", "N/A", "+480",
-        "Bo Ren", "+120", "+110",
-        "  Cy Vale  ", "Sun 1:00 PM", "-150", "-140", "-145", "-160", "-170",
+        "Bo Ren", "+120", "+110", "", "Featured", "24",
+        "  Cy Vale  ", "Sun 1:00 PM", "-150", "-140", "-145", "-160", "-170", "Sign In", "N/A",
     ])
-    recs = multi_text(body)
-    assert recs == [
+    assert page_parsing.text_records(body) == [
         ("Ada Quill", "Sat 2:00 PM", ["+450", "+500", "", "+480"]),
         ("Bo Ren", "", ["+120", "+110"]),
         ("Cy Vale", "Sun 1:00 PM", ["-150", "-140", "-145", "-160", "-170"]),
     ]
+    assert page_parsing.text_records(None) == []
 
 
-def test_text_records_stray_heading_takes_next_prices():
-    body = "\n".join(["Ada Quill", "+450", "+500", "Featured", "Bo Ren", "+120", "+110", "+130"])
-    assert multi_text(body) == [("Ada Quill", "", ["+450", "+500"]), ("Featured", "", ["+120", "+110", "+130"])]
-    guarded = page_parsing.text_records(
-        body, STOPS, min_len=3, lookahead=39, min_prices=2, strict=False, substring_stops=False, keep_na=True,
-        keep_dates=True, heading_guard=True)
-    assert guarded == [("Ada Quill", "", ["+450", "+500"]), ("Bo Ren", "", ["+120", "+110", "+130"])]
-
-
-def test_text_records_winner_rules():
-    body = "\n".join([
-        "Odds Settings", "Ada Quill", "Fri 6:00 PM", "+450", "+500", "+470", "N/A", "Bo Ren", "+1200", "N/A",
-        "+1100", "+1300", "Cy", "+200", "+210", "+220",
-    ])
-    # N/A holds no place: it is skipped before three prices and ends a record after them.
-    assert winner_text(body) == [("Ada Quill", "", ["+450", "+500", "+470"]),
-                                 ("Bo Ren", "", ["+1200", "+1100", "+1300"])]
+def test_winner_text_needs_three_signed_prices():
+    body = "\n".join(["Ada Quill", "Fri 6:00 PM", "+450", "+500", "+470", "N/A", "Bo Ren", "+1200", "N/A", "+1100", "Cy", "+200", "+210"])
+    # N/A keeps its place, so that later prices stay with their books.
+    assert winner_text(body) == [("Ada Quill", "Fri 6:00 PM", ["+450", "+500", "+470", ""]), ("Bo Ren", "", ["+1200", "", "+1100"])]
 
 
 def test_json_records_walk_and_prices():
@@ -76,8 +50,6 @@ def test_json_records_walk_and_prices():
         ("Bo Ren", [("LineHouse", ""), ("OddsBay", "")]),
         ("Cy Vale", None),
     ]
-    raw = page_parsing.json_records(json.dumps(doc), raw=True)
-    assert raw[1] == ("Bo Ren", [("LineHouse", "None"), ("OddsBay", "0")])
     assert page_parsing.json_records('{"a": [1, 2') == []
     deep = {"x": 1}
     node = deep
@@ -88,13 +60,34 @@ def test_json_records_walk_and_prices():
     assert page_parsing.json_records(json.dumps(deep)) == []
 
 
-def test_dom_records_rows():
+def test_html_rows():
+    many = [f"+{200 + k}" for k in range(14)]
     html = ("<table><tr><th>Driver</th></tr>"
-            "<tr><td><a href='/d/1'>Ada Quill</a><span>Fri 6:00 PM</span></td><td>+450</td><td>+500</td>"
-            "<td>+470</td></tr>"
-            "<tr><td><span>Bo Ren</span></td><td>-120</td><td>-110</td><td>-130</td><td>-140</td></tr></table>")
-    assert page_parsing.dom_records(html) == [("Ada Quill", ["+450", "+500", "+470"]),
-                                              ("Bo Ren", ["-120", "-110", "-130", "-140"])]
+            "<tr><td><a href='/d/1'>Ada <b>Quill</b></a><span>Fri 6:00 PM</span><i>Red Team</i></td>"
+            + "".join(f"<td>{price}</td>" for price in many) + "</tr>"
+            "<tr><td><span>Bo Ren</span></td><td>-120</td><td>-110</td><td>N/A</td><td>-140</td></tr></table>")
+    assert page_parsing.html_records(html) == [("Ada Quill", "Fri 6:00 PM", many), ("Bo Ren", "", ["-120", "-110", "", "-140"])]
+
+
+def test_html_block_of_many_drivers():
+    cells = ["Odds Settings", "Ada Quill", "Fri 6:00 PM", "+450", "+500", "+470", "Featured", "Bo Ren", "+120", "+110", "+130"]
+    html = "<script>x = '+100'</script><div>" + "".join(f"<div>{cell}</div>" for cell in cells)
+    assert page_parsing.html_records(html) == [("Ada Quill", "Fri 6:00 PM", ["+450", "+500", "+470"]), ("Bo Ren", "", ["+120", "+110", "+130"])]
+
+
+def test_prices_stay_with_late_books(spark):
+    """The last of the known books in the middle of the logos does not shift the prices after it."""
+    logos = "".join(f'<img alt="{book} logo">' for book in ("OddsBay", "RiverPlay", "Topstake", "LineHouse"))
+    body = "\n".join(["Ada Quill", "+100", "+101", "+102", "+103", "+104", "+105"])
+    quotes = odds.extract_odds(spark.createDataFrame([_page(1, "R 1", "top5", logos, body)], PAGE_SCHEMA), "multi").collect()
+    assert [(q.book, q.price) for q in quotes] == [("OddsBay", "+102"), ("RiverPlay", "+103"), ("Topstake", "+104"), ("LineHouse", "+105")]
+
+
+def test_no_heading_is_a_driver(spark, data_root):
+    pages = spark.read.parquet(os.path.join(data_root, "sf0.01", "odds_pages.parquet"))
+    for dialect in ("multi", "winner"):
+        names = {r[0] for r in odds.extract_odds(pages, dialect).select("driver_name").distinct().collect()}
+        assert names and not names & {"Featured", "Race Info", "Popular Bets", "Promo Code", "BEST", "Sign In"}
 
 
 def _page(seq, race, market, html, body=None, minute=0):
@@ -200,7 +193,7 @@ def test_extract_odds_on_real_pages_is_complete(spark, data_root):
             script = r["html"].split('id="__NEXT_DATA__"', 1)[1].split(">", 1)[1].split("</script>", 1)[0]
         if page_parsing.json_records(script):
             assert methods.get(r["page_seq"]) == "json"
-        elif multi_text(r["body_text"]):
+        elif page_parsing.text_records(r["body_text"]):
             assert methods.get(r["page_seq"]) == "text"
         else:
             assert r["page_seq"] not in methods

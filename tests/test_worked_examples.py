@@ -43,14 +43,14 @@ def test_multi_text_record(spark):
 
 def test_winner_text_record(spark):
     assert _records(spark, WINNER_TEXT_B, LINES) == [
-        {"name": "Ann Lee", "scheduled": None, "open": "+900", "best": "+1000", "B1": "+950", "B2": ""}]
+        {"name": "Ann Lee", "scheduled": None, "open": "+900", "best": "+1000", "B1": "", "B2": "+950"}]
 
 
 @pytest.mark.parametrize("dialect", [MULTI_B, WINNER_TEXT_B])
-def test_stray_heading_names_the_record(spark, dialect):
+def test_stray_heading_is_no_driver(spark, dialect):
     body = "\n".join(["Featured", "Ann Lee", "+900", "+1000", "+950"])
     recs = _records(spark, dialect, body)
-    assert [r["name"] for r in recs] == ["Featured"]
+    assert [r["name"] for r in recs] == ["Ann Lee"]
 
 
 def test_html_row_record(spark):
@@ -59,10 +59,9 @@ def test_html_row_record(spark):
         {"name": "Ann Lee", "scheduled": None, "open": "+900", "best": "+1000", "B1": "+950", "B2": ""}]
 
 
-def test_json_prices_in_both_dialects():
+def test_json_prices():
     doc = json.dumps({"p": [{"name": "Ann Lee", "odds": {"B1": {"line": 900}, "B2": None}}]})
     assert page_parsing.json_records(doc) == [("Ann Lee", [("B1", "900"), ("B2", "")])]
-    assert page_parsing.json_records(doc, raw=True) == [("Ann Lee", [("B1", "900"), ("B2", "None")])]
 
 
 def test_merge_keeps_last_scheduled_and_last_open(spark):
