@@ -158,7 +158,7 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield out(*held)
 
 
-def scored_text(docs: DataFrame, train: DataFrame, frequent: int = FREQUENT) -> DataFrame:
+def scored_text(docs: DataFrame, train: DataFrame, frequent: int = FREQUENT, rounds: int = ROUNDS) -> DataFrame:
     """Log10 probabilities of every text of ``docs`` after learning from the texts of ``train``.
 
     Returns doc_id, n_tokens (words and one end), n_known (seen in training),
@@ -171,7 +171,7 @@ def scored_text(docs: DataFrame, train: DataFrame, frequent: int = FREQUENT) ->
     texts = train.select("text")
     counts = saved(texts.mapInArrow(_word_counts, "word long, cell int, n long").groupBy("word", "cell").agg(F.sum("n").alias("n")), "counts")
     classes = word_classes(texts)
-    weights = trained_weights(texts, classes)
+    weights = trained_weights(texts, classes, rounds)
     by_cell = counts.groupBy("cell").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas()
     sizes = [np.bincount(classes[by_cell["cell"]], by_cell[c], CLASSES) for c in ("n", "words")]
     total, distinct = int(by_cell["n"].sum()), int(by_cell["words"].sum())

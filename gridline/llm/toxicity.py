@@ -82,7 +82,13 @@ def passages(at, gains, drift: float = DRIFT) -> list[tuple[float, int, int]]:
                 break
         done += cut
         open_.append((left, total, begin, place))
-    return sorted(((right - left, begin, end) for left, right, begin, end in done + open_), key=lambda p: (-p[0], p[1]))
+    # A passage set aside may since have become part of a longer one.
+    found, covered = [], -1
+    for left, right, begin, end in sorted(done + open_, key=lambda p: (p[2], -p[3])):
+        if end > covered:
+            found.append((right - left, begin, end))
+            covered = end
+    return sorted(found, key=lambda p: (-p[0], p[1]))
 
 
 def _found(batch: pa.RecordBatch, features: np.ndarray, scores: np.ndarray) -> Iterator[tuple[int, list]]:
