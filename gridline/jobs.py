@@ -503,6 +503,13 @@ def _fact_rows(spark: SparkSession, tables: str) -> DataFrame:
         _t(spark, tables, "qualifying_runs"), _t(spark, tables, "starting_grids"))
 
 
+def _season_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """Latest results of each scheduled race with its season, without the pre-race feeds."""
+    from gridline.operators import history
+
+    return history.season_results(_t(spark, tables, "race_results"), _t(spark, tables, "race_calendar"))
+
+
 def results_fact_table(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Latest results of each scheduled race with race, track and pre-race fields.
 
@@ -520,7 +527,7 @@ def results_fact_table(spark: SparkSession, tables: str, out: str | None = None)
         "finishing_position", "finish_status", "qualifying_position", "grid_position", "points_eligible")
     out = out or default_location(spark, "results-facts", tables)
     dataset.write_by_season(df, out)
-    return spark.read.parquet(out).select(*df.columns)
+    return spark.read.schema(df.schema).parquet(out).select(*df.columns)
 
 
 def build_race_dataset(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
@@ -532,7 +539,7 @@ def build_race_dataset(spark: SparkSession, tables: str, out: str | None = None)
         _t(spark, tables, "qualifying_runs"), _t(spark, tables, "starting_grids"))
     if out:
         dataset.write_by_season(df, out)
-        return spark.read.parquet(out)
+        return spark.read.schema(df.schema).parquet(out)
     return df
 
 
@@ -540,21 +547,21 @@ def dataset_overview(spark: SparkSession, tables: str) -> DataFrame:
     """One-row overview of the fact table: rows, seasons, races, drivers, finisher rows."""
     from gridline.operators import reports
 
-    return reports.dataset_overview(feeds.with_finish_time(_fact_rows(spark, tables)))
+    return reports.dataset_overview(feeds.with_finish_time(_season_rows(spark, tables)))
 
 
 def completion_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Rows, completed and non-finished results per season and overall."""
     from gridline.operators import reports
 
-    return reports.completion_summary(feeds.with_finish_time(_fact_rows(spark, tables)))
+    return reports.completion_summary(feeds.with_finish_time(_season_rows(spark, tables)))
 
 
 def points_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Championship points profile of the fact table."""
     from gridline.operators import reports
 
-    return reports.points_summary(_fact_rows(spark, tables))
+    return reports.points_summary(_season_rows(spark, tables))
 
 
 def missing_profile(spark: SparkSession, tables: str) -> DataFrame:
@@ -577,7 +584,7 @@ def approx_season_drivers(spark: SparkSession, tables: str) -> DataFrame:
     """Approximate distinct drivers per season of the fact table."""
     from gridline.operators import reports
 
-    return reports.approx_distinct_per_group(_fact_rows(spark, tables), "season", "driver_id")
+    return reports.approx_distinct_per_group(_season_rows(spark, tables), "season", "driver_id")
 
 
 def approx_speed_quartiles(spark: SparkSession, tables: str) -> DataFrame:
@@ -688,15 +695,18 @@ def merge_markets(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def all_market_odds(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
-    """Wide multi-market odds per (race, driver); with ``out`` also written as this run's CSV."""
+    """Wide multi-market odds per (race, driver), also written as this run's CSV.
+
+    Runs accumulate under ``out``, by default a stable folder for ``tables``
+    under the checkpoint folder; a rerun over the same pages replaces its own.
+    """
     from gridline.operators import odds
+    from gridline.session import default_location, materialize
 
-    pages = _pages(spark, tables)
-    run_ts = odds.run_time(pages)
-    table = odds.all_market_odds(pages, run_ts, odds.MULTI)
-    if out:
-        odds.write_snapshot(table.drop("first_seen"), out, run_ts)
-    return table.drop("first_seen")
+    run_ts = odds.run_time(_pages(spark, tables))
+    table = materialize(pivot_odds(spark, tables))
+    odds.write_snapshot(table, out or default_location(spark, "market-odds", tables), run_ts)
+    return table
 
 
 def market_implied_probabilities(spark: SparkSession, tables: str) -> DataFrame:
@@ -708,26 +718,35 @@ def market_implied_probabilities(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def pivot_odds(spark: SparkSession, tables: str) -> DataFrame:
-    """The wide multi-market export (race, driver, scheduled, market columns, scrape time)."""
-    return all_market_odds(spark, tables)
+    """The wide multi-market table (race, driver, scheduled, market columns, scrape time)."""
+    from gridline.operators import odds
+
+    pages = _pages(spark, tables)
+    return odds.all_market_odds(pages, odds.run_time(pages), odds.MULTI).drop("first_seen")
 
 
 def winner_odds(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
-    """Wide winner-market odds per page record; with ``out`` also written per run and per race."""
+    """Wide winner-market odds per page record, also written as CSV per run and per race.
+
+    ``out`` is by default a stable folder for ``tables`` under the checkpoint folder.
+    """
     from gridline.operators import odds
+    from gridline.session import default_location, materialize
 
     pages = _pages(spark, tables)
-    table = odds.winner_odds(pages, odds.WINNER)
-    if out:
-        run_ts = odds.run_time(pages)
-        odds.write_snapshot(table.drop("race_slug"), f"{out.rstrip('/')}/combined", run_ts)
-        odds.write_snapshot(table, f"{out.rstrip('/')}/by_race", run_ts, by_race=True)
+    table = materialize(odds.winner_odds(pages, odds.WINNER))
+    out = (out or default_location(spark, "winner-odds", tables)).rstrip("/")
+    run_ts = odds.run_time(pages)
+    odds.write_snapshot(table.drop("race_slug"), f"{out}/combined", run_ts)
+    odds.write_snapshot(table, f"{out}/by_race", run_ts, by_race=True)
     return table
 
 
 def winner_odds_table(spark: SparkSession, tables: str) -> DataFrame:
     """Wide winner export: race, driver, open, best, scrape time, one column per book."""
-    return winner_odds(spark, tables).drop("race_slug")
+    from gridline.operators import odds
+
+    return odds.winner_odds(_pages(spark, tables), odds.WINNER).drop("race_slug")
 
 
 def odds_summary(spark: SparkSession, tables: str) -> DataFrame:
@@ -840,9 +859,12 @@ def fit_top5(spark: SparkSession, tables: str) -> DataFrame:
     """One top-5 specialist per trainable track type, by segment settings."""
     from gridline.operators import models
 
-    plan, fitted = _ensemble_models(spark, tables)
-    keep = {k: v for k, v in fitted.items() if k[1] == models.SPECIALIST}
-    return models.model_table(spark, keep, plan)
+    from gridline.plans import modelling
+
+    inputs = _ensemble_inputs(spark, tables)
+    plan = models.specialist_plan(inputs.segments)
+    fitted = _memo(spark, tables, "top5_models", lambda: models.fit_models(modelling.train_rows(inputs), plan))
+    return models.model_table(spark, fitted, plan)
 
 
 def predict_positions(spark: SparkSession, tables: str) -> DataFrame:

@@ -104,11 +104,14 @@ def with_driver_priors(rows: DataFrame) -> DataFrame:
                  ("laps", "laps_completed"), ("pits", "pit_stop_count")):
         measures |= _mean_measures(p, c)
     measures |= {"dnf_n": is_dnf("finish_status").cast("long")}
-    v = nz("avg_speed").cast("double")
-    measures |= {"sq_sum": v * v}
+    # Distances from the driver's slowest speed of the season: equal speeds give exactly no spread.
+    season = Window.partitionBy("series_id", "season", "driver_id")
+    rows = rows.withColumn("_slowest", F.min(nz("avg_speed").cast("double")).over(season))
+    above = nz("avg_speed").cast("double") - F.col("_slowest")
+    measures |= {"above_sum": above, "sq_sum": above * above}
     out = prior_totals(rows, ["driver_id"], measures)
     n = F.col("prior_speed_cnt")
-    mean = F.col("prior_speed_sum") / n
+    mean = F.col("prior_above_sum") / n
     var = F.greatest(F.col("prior_sq_sum") / n - mean * mean, F.lit(0.0))
     out = out.withColumns({
         "prior_races_count": F.col("prior_rows_n").cast("long"),
@@ -119,7 +122,7 @@ def with_driver_priors(rows: DataFrame) -> DataFrame:
         "prior_dnf_rate": F.when(F.col("prior_rows_n") > 0, F.col("prior_dnf_n") / F.col("prior_rows_n")),
         "prior_speed_consistency": F.when(n == 1, F.lit(0.0)).when(n > 1, F.sqrt(var)),
     })
-    return _drop_priors(out)
+    return _drop_priors(out.drop("_slowest"))
 
 
 def with_track_priors(rows: DataFrame) -> DataFrame:

@@ -116,9 +116,9 @@ def fit_models(train: DataFrame, plan: dict[tuple[str, str], TreeSpec], segment:
     """Fit every (segment, member) of ``plan`` on that segment's training rows.
 
     ``train`` needs the ``features`` vector and the label.  Each segment's
-    rows are cached once, with one partition per ``ROWS_PER_PARTITION`` rows;
-    the fits are submitted from a thread pool so independent segments and
-    members train concurrently.
+    rows are cached once, with one partition per ``ROWS_PER_PARTITION`` rows.
+    Members with the same settings share one fit.  The fits are submitted from a
+    thread pool, those with the most and deepest trees first, as they end last.
     """
     segments = sorted({s for s, _ in plan})
     parts = {}
@@ -128,11 +128,15 @@ def fit_models(train: DataFrame, plan: dict[tuple[str, str], TreeSpec], segment:
         parts[s] = part.repartition(max(1, math.ceil(n / ROWS_PER_PARTITION))).persist(StorageLevel.MEMORY_AND_DISK)
 
     def fit(key):
-        return key, plan[key].estimator().fit(parts[key[0]])
+        return key, key[1].estimator().fit(parts[key[0]])
+
+    cost = lambda key: (key[1].algorithm == "gbt", key[1].trees * key[1].depth)
+    distinct = sorted({(s, spec) for (s, _), spec in plan.items()}, key=cost, reverse=True)
 
     try:
-        with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(plan)))) as pool:
-            return dict(pool.map(fit, sorted(plan)))
+        with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(distinct)))) as pool:
+            fitted = dict(pool.map(fit, distinct))
+        return {(s, member): fitted[s, spec] for (s, member), spec in plan.items()}
     finally:
         for p in parts.values():
             p.unpersist()

@@ -7,48 +7,64 @@ with one aggregate and appends the next version of exactly those buckets;
 untouched buckets are neither read nor rewritten, so the cost follows the
 races a run touches, not the size of the store.  Readers take each bucket's
 newest version, so an interrupted run leaves the previous state readable.
-Upserts are idempotent: merging the same rows again gives the same content.
+Upserts are idempotent: rows that change nothing write nothing.
+
+A version counts once it is listed in the table ``<store>-versions``, which is
+written after it, so readers never see half of one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from gridline.session import materialize, path_exists
 
 QUOTE_KEY = ("race", "market", "driver_name", "book")
 BUCKETS = 64
 
 
-def _versions(spark: SparkSession, store: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(store)
-    except AnalysisException:
-        return None
+QUOTE_SCHEMA = "race string, market string, driver_name string, book string, price string, page_seq long, record_seq int"
+DOCUMENT_SCHEMA = "race_id string, fetched_at timestamp, race_name string, entries int"
+
+
+def _versions_table(store: str) -> str:
+    return f"{store.rstrip('/')}-versions"
 
 
 def newest_versions(spark: SparkSession, store: str) -> dict[int, int]:
-    """The newest version of every bucket (one small aggregate over partition values)."""
-    rows = _versions(spark, store)
-    if rows is None:
+    """The newest complete version of every bucket."""
+    table = _versions_table(store)
+    if not path_exists(spark, table):
         return {}
+    rows = spark.read.schema("bucket int, version int").parquet(table)
     return {r["bucket"]: r["v"] for r in rows.groupBy("bucket").agg(F.max("version").alias("v")).collect()}
 
 
-def read_current(spark: SparkSession, store: str, buckets=None) -> DataFrame | None:
+def read_current(spark: SparkSession, store: str, schema: str, buckets=None) -> DataFrame:
     """Rows of the newest version of each bucket (of ``buckets`` only, when given)."""
-    rows = _versions(spark, store)
-    if rows is None:
-        return None
-    newest = newest_versions(spark, store)
-    picked = [(b, v) for b, v in newest.items() if buckets is None or b in buckets]
+    picked = [(b, v) for b, v in newest_versions(spark, store).items() if buckets is None or b in buckets]
     if not picked:
-        return rows.where(F.lit(False)).drop("bucket", "version")
-    cond = None
-    for b, v in picked:
-        c = (F.col("bucket") == b) & (F.col("version") == v)
-        cond = c if cond is None else cond | c
-    return rows.where(cond).drop("bucket", "version")
+        return spark.createDataFrame([], schema)
+    wanted = F.array(*[F.lit(f"{b}/{v}") for b, v in picked])
+    rows = spark.read.schema(f"{schema}, bucket int, version int").parquet(store)
+    return rows.where(F.array_contains(wanted, F.concat_ws("/", "bucket", "version"))).drop("bucket", "version")
+
+
+def _write_buckets(rows: DataFrame, store: str, bucket: Column, changed: set[int]) -> None:
+    """Append the next version of every changed bucket, then list these versions as complete."""
+    spark = rows.sparkSession
+    newest = newest_versions(spark, store)
+    following = {b: newest.get(b, 0) + 1 for b in changed}
+    version = F.element_at(F.create_map(*[F.lit(x) for pair in following.items() for x in pair]), F.col("bucket"))
+    (rows.withColumn("bucket", bucket).where(F.col("bucket").isin(*changed)).withColumn("version", version)
+     .repartition("bucket").write.mode("append").partitionBy("bucket", "version").parquet(store))
+    spark.createDataFrame(list(following.items()), "bucket int, version int").coalesce(1).write.mode("append").parquet(
+        _versions_table(store))
+
+
+def _buckets(rows: DataFrame, bucket: Column) -> set[int]:
+    return {r[0] for r in rows.select(bucket.alias("bucket")).distinct().collect()}
 
 
 def upsert_quotes(latest: DataFrame, store: str, key=QUOTE_KEY, buckets: int = BUCKETS) -> DataFrame:
@@ -58,38 +74,32 @@ def upsert_quotes(latest: DataFrame, store: str, key=QUOTE_KEY, buckets: int = B
     """
     spark = latest.sparkSession
     bucket = F.pmod(F.xxhash64(key[0]), F.lit(buckets)).cast("int")
-    rows = latest.select(*key, "price", "page_seq", "record_seq").withColumn("bucket", bucket)
-    touched = {r["bucket"] for r in rows.select("bucket").distinct().collect()}
-    newest = newest_versions(spark, store)
-    current = read_current(spark, store, touched)
-    if current is not None:
-        rows = rows.unionByName(current.select(*key, "price", "page_seq", "record_seq").withColumn("bucket", bucket))
+    rows = materialize(latest.select(*key, "price", "page_seq", "record_seq"))
+    current = read_current(spark, store, QUOTE_SCHEMA, _buckets(rows, bucket))
     order = F.struct("page_seq", "record_seq")
-    merged = rows.groupBy("bucket", *key).agg(
-        F.max_by(F.struct("price", "page_seq", "record_seq"), order).alias("x")).select(
-        "bucket", *key, "x.price", "x.page_seq", "x.record_seq")
-    next_version = F.coalesce(*[F.when(F.col("bucket") == b, F.lit(v + 1)) for b, v in newest.items()],
-                              F.lit(1)) if newest else F.lit(1)
-    (merged.withColumn("version", next_version.cast("int"))
-     .write.mode("append").partitionBy("bucket", "version").parquet(store))
-    return read_current(spark, store)
+    both = current.withColumn("new", F.lit(0)).unionByName(rows.withColumn("new", F.lit(1)))
+    # Of equally recent rows the stored one stays.
+    merged = both.groupBy(*key).agg(
+        F.max_by(F.struct("price", "page_seq", "record_seq", "new"), F.struct(order, -F.col("new"))).alias("x")
+    ).select(*key, "x.price", "x.page_seq", "x.record_seq", "x.new")
+    changed = _buckets(merged.where("new = 1"), bucket)
+    if changed:
+        _write_buckets(merged.drop("new"), store, bucket, changed)
+    return read_current(spark, store, QUOTE_SCHEMA)
 
 
 DOCUMENT_COLUMNS = ("race_id", "fetched_at", "race_name", "entries")
 
 
-def _merge_documents(current: DataFrame | None, new: DataFrame) -> DataFrame:
-    """Union of document descriptors where each distinct descriptor appears as often as on either side.
+def _merge_documents(current: DataFrame, new: DataFrame) -> DataFrame:
+    """Each distinct descriptor as often as on the side that has it more often; ``new`` tells if that is the new one.
 
     Re-reading documents already stored therefore adds nothing, while
     documents that are new (a correction, a late arrival) are added.
     """
-    new = new.select(*DOCUMENT_COLUMNS).withColumn("_side", F.lit(1))
-    both = new if current is None else current.select(*DOCUMENT_COLUMNS).withColumn("_side", F.lit(0)).unionByName(new)
-    counted = both.groupBy(*DOCUMENT_COLUMNS).agg(
-        F.greatest(F.count_if(F.col("_side") == 0), F.count_if(F.col("_side") == 1)).alias("_times"))
-    return counted.select(*DOCUMENT_COLUMNS, F.explode(F.array_repeat(F.lit(1), F.col("_times").cast("int"))).alias(
-        "_one")).drop("_one")
+    both = current.select(*DOCUMENT_COLUMNS, F.lit(0).alias("side")).unionByName(new.select(*DOCUMENT_COLUMNS, F.lit(1).alias("side")))
+    times = both.groupBy(*DOCUMENT_COLUMNS).agg(F.count_if(F.col("side") == 0).alias("old"), F.count_if(F.col("side") == 1).alias("new"))
+    return times.select(*DOCUMENT_COLUMNS, F.greatest("old", "new").alias("times"), (F.col("new") > F.col("old")).alias("new"))
 
 
 def latest_documents_view(documents: DataFrame) -> DataFrame:
@@ -107,13 +117,10 @@ def upsert_documents(documents: DataFrame, store: str, buckets: int = BUCKETS) -
     """
     spark = documents.sparkSession
     bucket = F.pmod(F.xxhash64("race_id"), F.lit(buckets)).cast("int")
-    new = documents.select(*DOCUMENT_COLUMNS).withColumn("bucket", bucket)
-    touched = {r["bucket"] for r in new.select("bucket").distinct().collect()}
-    newest = newest_versions(spark, store)
-    current = read_current(spark, store, touched)
-    merged = _merge_documents(current, new.drop("bucket")).withColumn("bucket", bucket)
-    next_version = F.coalesce(*[F.when(F.col("bucket") == b, F.lit(v + 1)) for b, v in newest.items()],
-                              F.lit(1)) if newest else F.lit(1)
-    (merged.withColumn("version", next_version.cast("int"))
-     .write.mode("append").partitionBy("bucket", "version").parquet(store))
-    return latest_documents_view(read_current(spark, store))
+    new = materialize(documents.select(*DOCUMENT_COLUMNS))
+    merged = _merge_documents(read_current(spark, store, DOCUMENT_SCHEMA, _buckets(new, bucket)), new)
+    changed = _buckets(merged.where("new"), bucket)
+    if changed:
+        repeated = merged.withColumn("time", F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))))
+        _write_buckets(repeated.select(*DOCUMENT_COLUMNS), store, bucket, changed)
+    return latest_documents_view(read_current(spark, store, DOCUMENT_SCHEMA))

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import re
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -31,12 +31,15 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "gri
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local run or a test), a fresh folder is made
-    under the system temp directory and set on the session.
+    A session that runs in one process on one machine gets a fresh temporary
+    folder when it names none.  On a cluster the executors could not read that,
+    so there the setting is required.
     """
     sc = spark.sparkContext
     current = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not current:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         current = tempfile.mkdtemp(prefix="gridline-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     if not sc.getCheckpointDir():
@@ -44,10 +47,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return current
 
 
-def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder for intermediate tables under the checkpoint folder."""
-    base = checkpoint_dir(spark).rstrip("/")
-    return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on any file system that Spark reads."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
 
 
 def default_location(spark: SparkSession, name: str, source: str) -> str:

@@ -327,7 +327,7 @@ def test_quote_store_rewrites_only_touched_buckets(spark, tmp_path):
     second = stores.newest_versions(spark, store)
     assert len(first) == 1 and len(second) == 2
     assert all(second[b] == v for b, v in first.items())
-    current = stores.read_current(spark, store)
+    current = stores.read_current(spark, store, stores.QUOTE_SCHEMA)
     assert sorted((r["race"], r["driver_name"], r["book"], r["price"]) for r in current.collect()) == [
         ("R 1", "Ada Quill", "LineHouse", "+450"), ("R 1", "Ada Quill", "OddsBay", "+500"),
         ("R 2", "Bo Ren", "LineHouse", "+300"), ("R 2", "Bo Ren", "OddsBay", "+310")]

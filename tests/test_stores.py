@@ -43,6 +43,28 @@ def test_registered_store_queries_rerun_unchanged(spark, data_root, tmp_path):
     assert q1 == q2 and len(q1) > 0
 
 
+def test_rerun_writes_no_file_and_empty_input_gives_none(spark, data_root, tmp_path):
+    folder = os.path.join(data_root, "odd")
+    files = lambda: sorted(str(p) for p in tmp_path.rglob("*.parquet") if p.is_file())
+    for job in (jobs.latest_result_documents, jobs.json_odds_by_book):
+        job(spark, folder, store=str(tmp_path / job.__name__)).collect()
+        before = files()
+        job(spark, folder, store=str(tmp_path / job.__name__)).collect()
+        assert files() == before
+    none = spark.createDataFrame([], stores.QUOTE_SCHEMA)
+    assert stores.upsert_quotes(none, str(tmp_path / "none")).count() == 0
+    assert stores.upsert_documents(spark.createDataFrame([], SCHEMA), str(tmp_path / "no-docs")).count() == 0
+
+
+def test_unlisted_versions_are_not_read(spark, tmp_path):
+    store = str(tmp_path / "docs")
+    rows = spark.createDataFrame([("a", T1, "A 200", 40)], SCHEMA)
+    got = _view(stores.upsert_documents(rows, store))
+    bucket = next(iter(stores.newest_versions(spark, store)))
+    rows.union(rows).write.parquet(f"{store}/bucket={bucket}/version=2")  # as a run that broke off would leave it
+    assert _view(stores.upsert_documents(rows, store)) == got
+
+
 def test_feature_manifest_writes_one_document(spark, data_root, tmp_path):
     out = str(tmp_path / "bundle" / "feature_requirements")
     jobs.feature_manifest(spark, os.path.join(data_root, "sf0.01"), out=out)

@@ -58,3 +58,13 @@ def test_pages_stream_counts_each_page_once(spark, data_root, tmp_path):
     got = page_stream.current_visits(spark, store)
     cols = list(page_stream.PAGE_COLUMNS)
     assert _sorted(got, cols) == _sorted(page_stream.page_visits(pages), cols)
+
+
+def test_empty_correction_replaces_earlier_results(spark, data_root, tmp_path):
+    docs = spark.read.parquet(os.path.join(data_root, "odd", "race_results.parquet")).where("size(results) > 3").limit(1)
+    later = docs.selectExpr("race_id", "name", "fetched_at + interval 1 day as fetched_at", "slice(results, 1, 0) as results")
+    src, store, ckpt = (str(tmp_path / name) for name in ("src", "store", "ckpt"))
+    for part, kept in ((docs, True), (later, False)):
+        part.write.mode("append").parquet(src)
+        result_stream.start(spark, src, store, ckpt).awaitTermination()
+        assert (result_stream.current_results(spark, store).count() > 0) == kept
