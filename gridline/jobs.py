@@ -259,6 +259,23 @@ def weight_features(spark: SparkSession, tables: str) -> DataFrame:
     return out.select("race_id", "result_seq", *prep.FEATURE_WEIGHTS)
 
 
+def model_matrix(spark: SparkSession, tables: str, features=None) -> DataFrame:
+    """The model-ready table: filled and weighted numeric inputs, encoded categories, targets and split.
+
+    ``features`` lists the numeric inputs to use (all twelve by default); names
+    that the data lack are skipped.
+    """
+    from gridline.operators import prep
+
+    rows = _labelled(spark, tables, features=True)
+    used = [f for f in (prep.NUMERIC_FEATURES if features is None else features) if f in rows.columns]
+    filled = prep.impute(rows, prep.collect_medians(prep.train_medians(rows, used)))
+    weighted = prep.weight_features(filled, {f: w for f, w in prep.FEATURE_WEIGHTS.items() if f in used})
+    coded = prep.encode(weighted, prep.label_vocabulary(rows))
+    return coded.select("race_id", "result_seq", "split", *used, *[f"{c}_encoded" for c in prep.CATEGORICAL_FEATURES],
+                        "finishing_position", *[c for c in coded.columns if c.startswith("target_")])
+
+
 # ---------------------------------------------------------------- probabilities (stand-in prediction)
 
 def _scored(spark: SparkSession, tables: str, split: bool = False) -> DataFrame:
@@ -564,6 +581,14 @@ def points_summary(spark: SparkSession, tables: str) -> DataFrame:
     return reports.points_summary(_season_rows(spark, tables))
 
 
+def feed_coverage(spark: SparkSession, tables: str) -> DataFrame:
+    """Which feed documents every scheduled race lacks, and how its entrants and results disagree."""
+    from gridline.operators import reports
+
+    return reports.feed_coverage(feeds.flatten_schedule(_t(spark, tables, "race_calendar")), *[
+        _t(spark, tables, name) for name in ("race_results", "entry_lists", "qualifying_runs", "starting_grids")])
+
+
 def missing_profile(spark: SparkSession, tables: str) -> DataFrame:
     """The fifteen flattened-results columns with the most nulls."""
     from gridline.operators import reports
@@ -749,6 +774,13 @@ def winner_odds_table(spark: SparkSession, tables: str) -> DataFrame:
     return odds.winner_odds(_pages(spark, tables), odds.WINNER).drop("race_slug")
 
 
+def odds_line_movement(spark: SparkSession, tables: str) -> DataFrame:
+    """How each sportsbook's price for a driver moved between the first and the latest saved page of a market."""
+    from gridline.operators import odds
+
+    return odds.line_movement(_pages(spark, tables), _t(spark, tables, "page_races"))
+
+
 def odds_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Drivers per page and the run's quote rows, drivers and races (multi-market extraction)."""
     from gridline.operators import odds

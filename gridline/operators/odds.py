@@ -68,6 +68,11 @@ WINNER = Dialect(
     name="winner", methods=("json", "dom", "text"), price=page_parsing.SIGNED_PRICE, min_prices=3,
     keep_dates=False, search_page_text=True, dedupe_names=("dom", "text"),
 )
+# Pages of any market, read from their HTML where it shows prices.
+LINES = Dialect(
+    name="lines", methods=("json", "dom", "text"), price=page_parsing.ANY_PRICE, min_prices=2,
+    keep_dates=False, search_page_text=False,
+)
 DIALECTS = {"multi": MULTI, "winner": WINNER}
 
 
@@ -521,3 +526,27 @@ def market_implied_probabilities(merged: DataFrame) -> DataFrame:
         total.alias("market_total"),
         (F.col("mean_implied") * places / total).alias("fair_probability"),
     )
+
+
+# ---------------------------------------------------------------- line movement
+
+def line_movement(pages: DataFrame, page_races: DataFrame) -> DataFrame:
+    """How each book's price for a driver moved between the first and the latest page of a race's market.
+
+    Pages count for the race that ``page_races`` resolves them to.  A driver
+    listed twice on a page counts as last listed.  ``movement`` is the change
+    of the implied probability in percentage points.
+    """
+    races = page_races.where("race_id is not null").select("page_seq", "race_id")
+    records = extract_records(pages, LINES).withColumn("driver_name", F.lower(strip_ws("driver_name")))
+    last = records.groupBy("page_seq", "driver_name").agg(F.max("record_seq").alias("record_seq"))
+    quotes = assign_books(records.join(last, ["page_seq", "driver_name", "record_seq"]))
+    spelt = F.coalesce(*[F.when(squash("book") == known.lower(), F.lit(known)) for known in KNOWN_BOOKS], F.col("book"))
+    priced = quotes.where("book is not null and price != ''").withColumn("book", spelt).join(races, "page_seq")
+    order = F.struct("scraped_at", "page_seq")
+    out = priced.groupBy("race_id", "market", "driver_name", "book").agg(
+        F.min_by("price", order).alias("first_price"), F.max_by("price", order).alias("last_price"),
+        F.min("scraped_at").alias("first_scraped_at"), F.max("scraped_at").alias("last_scraped_at"),
+        F.countDistinct("page_seq").alias("pages"))
+    change = implied_probability(F.col("last_price")) - implied_probability(F.col("first_price"))
+    return out.withColumn("movement", 100 * change)
