@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridline.operators.quantiles import exact_quantiles
 from gridline.operators.running import with_global_rank
 
 NUMERIC_FEATURES = (
@@ -78,7 +79,7 @@ def train_medians(labelled: DataFrame, features=NUMERIC_FEATURES) -> DataFrame:
     long = train.select(F.explode(F.array(*[
         F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in features
     ])).alias("x")).select("x.*")
-    med = long.groupBy("feature").agg(F.median("value").alias("median"))
+    med = exact_quantiles(long, "feature", "value", (0.5,)).select("feature", F.col("quantile").alias("median"))
     names = labelled.sparkSession.createDataFrame([(f,) for f in features], "feature string")
     return names.join(med, "feature", "left")
 
