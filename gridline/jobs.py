@@ -146,10 +146,12 @@ def manufacturer_priors(spark: SparkSession, tables: str) -> DataFrame:
 
 # ---------------------------------------------------------------- training features
 
-def _finishers(spark: SparkSession, tables: str) -> DataFrame:
+def _finishers(spark: SparkSession, tables: str, priors: bool = False) -> DataFrame:
+    """Finisher rows; with ``priors`` also the driver's season-to-date statistics, which cost far more."""
     from gridline.plans import training
 
-    return training.finisher_frame(_t(spark, tables, "race_results"), _t(spark, tables, "race_calendar"))
+    frame = training.finisher_frame if priors else training.narrow_finishers
+    return frame(_t(spark, tables, "race_results"), _t(spark, tables, "race_calendar"))
 
 
 def finisher_targets(spark: SparkSession, tables: str) -> DataFrame:
@@ -173,7 +175,7 @@ def track_form(spark: SparkSession, tables: str) -> DataFrame:
     """A driver's recent record at the same track across seasons."""
     from gridline.operators import form
 
-    return form.with_track_form(_finishers(spark, tables)).select(
+    return form.with_track_form(_finishers(spark, tables, priors=True)).select(
         "race_id", "result_seq", "track_avg_finish_position", "track_avg_speed", "track_races_history")
 
 
@@ -208,17 +210,15 @@ def _labelled(spark: SparkSession, tables: str, features: bool = False) -> DataF
     from gridline.plans import training
 
     rr, cal = _t(spark, tables, "race_results"), _t(spark, tables, "race_calendar")
-    rows = training.feature_frame(rr, cal) if features else training.finisher_frame(rr, cal)
+    rows = training.feature_frame(rr, cal) if features else training.narrow_finishers(rr, cal)
     return prep.with_split(rows, prep.time_split(rows))
 
 
 def time_split(spark: SparkSession, tables: str) -> DataFrame:
     """Chronological hold-out: earliest 80% of races train, the rest test."""
     from gridline.operators import prep
-    from gridline.plans import training
 
-    rows = training.finisher_frame(_t(spark, tables, "race_results"), _t(spark, tables, "race_calendar"))
-    return prep.time_split(rows)
+    return prep.time_split(_finishers(spark, tables))
 
 
 def split_summary(spark: SparkSession, tables: str) -> DataFrame:
@@ -520,13 +520,6 @@ def _fact_rows(spark: SparkSession, tables: str) -> DataFrame:
         _t(spark, tables, "qualifying_runs"), _t(spark, tables, "starting_grids"))
 
 
-def _season_rows(spark: SparkSession, tables: str) -> DataFrame:
-    """Latest results of each scheduled race with its season, without the pre-race feeds."""
-    from gridline.operators import history
-
-    return history.season_results(_t(spark, tables, "race_results"), _t(spark, tables, "race_calendar"))
-
-
 def results_fact_table(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Latest results of each scheduled race with race, track and pre-race fields.
 

@@ -11,12 +11,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridline.operators import form, history, prep, probability
-from gridline.session import materialize
+from gridline.operators import feeds, form, history, prep, probability
+from gridline.session import keep, materialize
 
 DEFAULT_POSITION = 20.0
 
 
+NARROW_COLUMNS = (
+    "race_id", "result_seq", "race_date", "driver_id", "driver_full_name", "team", "manufacturer", "track_name",
+    "track_type", "start_position", "finishing_position", "elapsed_time_seconds",
+)
+
+
+def narrow_finishers(race_results: DataFrame, race_calendar: DataFrame) -> DataFrame:
+    """Finisher rows with targets and the columns that need no history, cached as the plans read them repeatedly."""
+    rows = feeds.with_finish_time(history.season_results(race_results, race_calendar))
+    return keep(form.finisher_rows(rows.select(*NARROW_COLUMNS)))
+
+
 def finisher_frame(race_results: DataFrame, race_calendar: DataFrame) -> DataFrame:
     """Finisher rows with season-to-date driver statistics and targets."""
     rows = materialize(history.with_driver_priors(history.season_results(race_results, race_calendar)))
