@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import warnings
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -138,6 +139,8 @@ def fit_platt(rows: DataFrame, max_iter: int = 100, tol: float = 1e-12) -> DataF
             biggest = max(biggest, abs(dw), abs(db))
         if biggest < tol:
             break
+    else:
+        warnings.warn(f"calibrators still moved by {biggest:.1e} after {max_iter} steps", stacklevel=2)
     long.unpersist()
     data = [(t, m, params[(t, m)][0], params[(t, m)][1], int(counts.get((t, m), 0))) for t, m in pairs]
     return spark.createDataFrame(data, "target string, method string, coef double, intercept double, rows long")

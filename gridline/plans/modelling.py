@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from gridline.operators import evaluate, form, models, prep, probability
 from gridline.plans import dataset, training
-from gridline.session import materialize
+from gridline.session import materialize, path_exists
 
 START_WEIGHT = prep.FEATURE_WEIGHTS["start_position"]
 DEFAULT_MEDIAN = 20.0
@@ -193,10 +193,8 @@ def load_bundle(spark: SparkSession, path: str) -> Bundle:
         spec = models.TreeSpec(**rec)
         specs[(seg, member)] = spec
         fitted[(seg, member)] = models.load_model(f"{base}/models/{_slug(seg)}/{member}", spec.algorithm)
-    try:
-        coefs = spark.read.parquet(f"{base}/calibrators")
-    except Exception:
-        coefs = None
+    calibrators = f"{base}/calibrators"
+    coefs = spark.read.parquet(calibrators) if path_exists(spark, calibrators) else None
     medians = {r["feature"]: r["median"] for r in spark.read.parquet(f"{base}/medians").collect()}
     return Bundle(fitted, specs, coefs, spark.read.parquet(f"{base}/encoders"), medians, tuple(config["features"]))
 

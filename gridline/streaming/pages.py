@@ -28,15 +28,14 @@ def page_visits(pages: DataFrame) -> DataFrame:
     )
 
 
-def start(spark: SparkSession, source: str, store: str, checkpoint: str, files_per_batch: int | None = None,
+def start(spark: SparkSession, source: str, store: str, checkpoint: str, files_per_batch: int = 1_000,
           glob: str | None = None, available_now: bool = True):
     """Start the stream from the Parquet files under ``source`` into ``store``; returns the query."""
     schema = spark.read.parquet(f"{source.rstrip('/')}/{glob}" if glob else source).schema
     reader = spark.readStream.schema(schema)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     pages = reader.parquet(source).select("page_seq", "race", "market", "scraped_at")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
