@@ -18,18 +18,26 @@ from gridline.llm.toxicity import learn_toxicity, without_toxic
 from gridline.sources.tables import read_table
 
 
+def with_long_texts(spark: SparkSession) -> None:
+    """Pass texts to Python a thousand at a time, as ten times as many fill too much memory on both sides."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1_000)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a model of the labelled ones does not find toxic."""
+    with_long_texts(spark)
     return without_toxic(docs, learn_toxicity(docs, read_table(spark, sf_dir, "labels")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies, the one with the smallest doc_id; rows without doc_id stay."""
+    with_long_texts(spark)
     return docs.join(near_copies(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with personal data replaced by its kind."""
+    with_long_texts(spark)
     return redacted(docs)
 
 
@@ -40,6 +48,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """doc_id and model pieces of every document of the mix."""
+    with_long_texts(spark)
     return with_pieces(docs)
 
 

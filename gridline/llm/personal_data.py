@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridline.llm.words import sliced
 from gridline.sources.tables import read_table
 
 #: Kinds whose spans are fixed by pattern and check alone, in report order; then those found by cues.
@@ -116,7 +117,7 @@ def found_personal_data(docs: DataFrame) -> DataFrame:
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         anchors = _anchors()
-        for batch in batches:
+        for batch in sliced(batches, most=1 << 20):
             rows = [
                 [{"kind": k, "start": a, "end": b} for a, b, k in personal_spans(text.as_py() or "", anchors)]
                 for text in batch["text"]
@@ -138,7 +139,7 @@ def redacted(docs: DataFrame) -> DataFrame:
 
     def redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         anchors = _anchors()
-        for batch in batches:
+        for batch in sliced(batches, most=1 << 20):
             texts = [without(t, personal_spans(t, anchors)) if t else t for t in batch["text"].to_pylist()]
             for name, values in (("text", texts), ("n_chars", [None if t is None else len(t) for t in texts])):
                 if name in batch.schema.names and (name == "text" or batch[name].type == pa.int64()):

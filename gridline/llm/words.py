@@ -97,7 +97,11 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sliced(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = 1 << 22) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``most`` bytes of text (or one row), so that work arrays stay small."""
+    """The same rows in batches of at most ``most`` bytes of text (or one row), so that work arrays stay small.
+
+    Freed Arrow memory goes back to the system after every batch, as a worker
+    process outlives its tasks.
+    """
     for batch in batches:
         sizes = np.cumsum(np.diff(text_bytes(batch[column])[1]))
         start = 0
@@ -106,3 +110,4 @@ def sliced(batches: Iterator[pa.RecordBatch], column: str = "text", most: int =
             end = max(start + 1, int(np.searchsorted(sizes, before + most, "right")))
             yield batch.slice(start, end - start)
             start = end
+        pa.default_memory_pool().release_unused()
