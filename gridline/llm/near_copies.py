@@ -29,6 +29,8 @@ LIKELY = 0.55
 #: Documents compared with each other in one task.
 CHUNK_DOCS = 256
 PIVOTS = 12
+#: Shingles on either side where documents outside their family's largest part meet the others.
+BLOCK_SHINGLES = 1 << 20
 
 _factors = np.random.default_rng(5).integers(1 << 62, 1 << 63, HASHES, dtype=np.uint64) | np.uint64(1)
 
@@ -109,30 +111,29 @@ def linked_sets(sets: list[np.ndarray], asked: np.ndarray, percent: int) -> list
     """Links that connect whatever sets of at least ``percent`` similarity connect.
 
     Each set marked in ``asked`` is compared with all others; of several links
-    between the same two parts only the first is kept.
+    between the same two parts only the first is kept.  Shingles that no other
+    set holds bound what two sets can share, so pages that have little more than
+    a template in common are told apart by their sizes.
     """
-    part = list(range(len(sets)))
-
-    def root(k: int) -> int:
-        while part[k] != k:
-            part[k] = part[part[k]]
-            k = part[k]
-        return k
-
+    part = np.arange(len(sets))
     sizes = np.array([len(s) for s in sets])
-    _, ids = np.unique(np.concatenate(sets), return_inverse=True)
+    _, ids, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     starts = np.append(0, np.cumsum(sizes))
-    own = np.zeros(ids.max(initial=0) + 1, np.int64)
+    shared = np.add.reduceat((holders[ids] > 1).astype(np.int64), starts[:-1])
+    own = np.zeros(len(holders), bool)
     links = []
     for k in np.flatnonzero(asked).tolist():
+        most = np.minimum(shared, shared[k])
+        near = np.flatnonzero((100 * most >= percent * (sizes + sizes[k] - most)) & (part != part[k]))
         mine = ids[starts[k] : starts[k + 1]]
-        own[mine] = 1
-        common = np.add.reduceat(own[ids], starts[:-1])
-        own[mine] = 0
-        for j in np.flatnonzero(100 * common >= percent * (sizes + sizes[k] - common)).tolist():
-            if root(j) != root(k):
-                part[root(j)] = root(k)
-                links.append((k, j))
+        own[mine] = True
+        for j in near.tolist():
+            if part[j] != part[k]:
+                common = np.count_nonzero(own[ids[starts[j] : starts[j + 1]]])
+                if 100 * common >= percent * (sizes[j] + sizes[k] - common):
+                    part[part == part[j]] = part[k]
+                    links.append((k, j))
+        own[mine] = False
     return links
 
 
@@ -149,6 +150,31 @@ def _confirmed(batches: Iterator[pa.RecordBatch], length: int, percent: int) ->
         yield pa.record_batch([a, b], ["a", "b"])
 
 
+def in_blocks(wide: DataFrame, outside: DataFrame) -> DataFrame:
+    """Rows of ``wide`` (family, node, n_shingles, text) dealt so that each node of ``outside`` meets its whole family.
+
+    A family's documents and those of them that are outside are both cut into
+    blocks of about ``BLOCK_SHINGLES``.  Every chunk pairs one block of each, so
+    its size does not depend on the family's.
+    """
+    blocks = lambda rows: F.greatest(F.ceil(F.sum(rows) / BLOCK_SHINGLES), F.lit(1)).cast("int")
+    marked = wide.join(outside.withColumn("asked", F.lit(True)), "node", "left").withColumn("asked", F.coalesce("asked", F.lit(False)))
+    counts = marked.groupBy("family").agg(
+        blocks(F.col("n_shingles")).alias("blocks"), blocks(F.when(F.col("asked"), F.col("n_shingles")).otherwise(0)).alias("turns"), F.max("asked").alias("any"))
+    placed = (
+        marked.join(counts.where("any").drop("any"), "family")
+        .withColumn("block", F.pmod(F.xxhash64(F.lit(2), "node"), "blocks").cast("int"))
+        .withColumn("turn", F.when(F.col("asked"), F.pmod(F.xxhash64(F.lit(3), "node"), "turns")).otherwise(F.col("turns")).cast("int"))
+    )
+    chunk = lambda block, turn: (block.cast("long") * F.col("turns") + turn).alias("chunk")
+    # Of two outside documents, the one with the later turn is met by the other.
+    met = placed.where("turn > 0").withColumn("_turn", F.explode(F.sequence(F.lit(0), F.col("turn") - 1)))
+    asking = placed.where("asked").withColumn("_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    columns = lambda at, asked: ["family", at, "node", "text", F.lit(asked).alias("asked")]
+    return met.select(columns(chunk(F.col("block"), F.col("_turn")), False)).union(
+        asking.select(columns(chunk(F.col("_block"), F.col("turn")), True)))
+
+
 def near_copies(docs: DataFrame, length: int = 2, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles, component_id and kept of every row of ``docs`` (doc_id, text).
 
@@ -172,7 +198,7 @@ def near_copies(docs: DataFrame, length: int = 2, percent: int = 80) -> DataFram
     )
     nodes = saved(
         signed.where("n_shingles > 0").groupBy("node")
-        .agg(F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("left", "right", "marks")]),
+        .agg(F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n_shingles", "left", "right", "marks")]),
         "nodes",
     )
     key = F.expr("explode(flatten(transform(left, (l, i) -> transform(right, (r, j) -> xxhash64(i, l, j, r)))))")
@@ -190,8 +216,8 @@ def near_copies(docs: DataFrame, length: int = 2, percent: int = 80) -> DataFram
     sizes = family.groupBy("family").agg(F.ceil(F.count("*") / CHUNK_DOCS).cast("int").alias("chunks"))
     placed = saved(
         docs.select("doc_id", "text")
-        .join(nodes.select("node", "doc_id").join(family, "node").join(sizes, "family"), "doc_id")
-        .select("family", "chunks", F.pmod(F.xxhash64("node"), "chunks").cast("int").alias("chunk"), "node", "text"),
+        .join(nodes.select("node", "doc_id", "n_shingles").join(family, "node").join(sizes, "family"), "doc_id")
+        .select("family", "chunks", F.pmod(F.xxhash64("node"), "chunks").cast("int").alias("chunk"), "node", "n_shingles", "text"),
         "placed",
     )
 
@@ -204,15 +230,14 @@ def near_copies(docs: DataFrame, length: int = 2, percent: int = 80) -> DataFram
     pivot = F.pmod(F.xxhash64(F.lit(1), "node"), F.col("chunks") * CHUNK_DOCS) < PIVOTS
     pivots = placed.where("chunks > 1").where(pivot).withColumn("own", F.col("chunk")).withColumn("chunk", everywhere).where("chunk != own").drop("own")
     links = compared(placed.unionByName(pivots).withColumn("asked", F.lit(True)))
-    # In families of several chunks, whatever is outside the largest part is compared with every chunk.
+    # In families of several chunks, whatever is outside the largest part is compared with the whole family.
     wide = placed.where("chunks > 1")
     parts = saved(
         wide.select("family", "node").join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node")), "parts"
     )
     largest = parts.groupBy("family", "root").count().groupBy("family").agg(F.max_by("root", F.struct("count", "root")).alias("largest"))
     outside = parts.join(largest, "family").where("root != largest").select("node").distinct()
-    queries = wide.join(outside, "node").withColumn("chunk", everywhere).withColumn("asked", F.lit(True))
-    more = compared(queries.unionByName(wide.withColumn("asked", F.lit(False))))
+    more = compared(in_blocks(wide, outside))
     roots = components(links.union(more))
 
     members = signed.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("node")).alias("node"))

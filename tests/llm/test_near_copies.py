@@ -54,3 +54,20 @@ def test_empty_table_and_missing_ids(spark):
 def test_components_of_a_long_path(spark):
     links = spark.range(1, 200).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
     assert {tuple(r) for r in components(links).collect()} == {(k, 0) for k in range(200)}
+
+
+def test_pages_of_one_template_meet_in_small_chunks(spark, monkeypatch):
+    monkeypatch.setattr(module, "CHUNK_DOCS", 16)
+    monkeypatch.setattr(module, "BLOCK_SHINGLES", 2_000)
+    seen = []
+    dealt = module.in_blocks
+    monkeypatch.setattr(module, "in_blocks", lambda *tables: seen.append(dealt(*tables)) or seen[-1])
+    rng = random.Random(4)
+    template = " ".join(f"t{k}" for k in range(80))
+    rows = [(i, f"{template} " + " ".join(f"w{rng.randrange(10**6)}" for _ in range(20))) for i in range(300)]
+    rows += [(i + 1_000, f"{rows[i][1]} more") for i in range(0, 300, 50)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_copies(df).collect()}
+    assert got == by_hand(rows)
+    # About 20 pages on either side, however many the template has.
+    assert 0 < max(r["count"] for r in seen[0].groupBy("family", "chunk").count().collect()) < 90
