@@ -30,9 +30,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest doc_id; rows without doc_id stay."""
+    """One document of each group of near copies, the one with the smallest doc_id; rows without doc_id stay.
+
+    Copies share 80% of their runs of five words, so texts with many scattered changes are all kept.
+    """
     with_long_texts(spark)
-    return docs.join(near_copies(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(near_copies(docs, length=5).where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ def shingle_sets(texts: pa.Array, length: int = 2) -> list[np.ndarray]:
     """Sorted distinct hashes of each text's shingles of ``length`` words (its whole text if shorter)."""
     words, rows = hashed_words(texts)
     shingles = words.copy()
-    for k in range(1, length):
+    for k in range(1, min(length, len(words))):
         shingles[: len(words) - k] = mixed_bits(shingles[: len(words) - k]) + words[k:]
     sets = []
     for a, b in zip(rows.tolist(), rows[1:].tolist()):

@@ -1,10 +1,11 @@
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from gridline.llm import near_copies as module
 from gridline.llm.components import components
-from gridline.llm.near_copies import near_copies
+from gridline.llm.near_copies import near_copies, shingle_sets
 
 
 def by_hand(rows, percent=80):
@@ -71,3 +72,7 @@ def test_pages_of_one_template_meet_in_small_chunks(spark, monkeypatch):
     assert got == by_hand(rows)
     # About 20 pages on either side, however many the template has.
     assert 0 < max(r["count"] for r in seen[0].groupBy("family", "chunk").count().collect()) < 90
+
+
+def test_fewer_words_than_a_shingle():
+    assert [len(s) for s in shingle_sets(pa.array(["a b", None]), 5)] == [1, 0]
