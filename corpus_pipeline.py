@@ -8,12 +8,13 @@ repeating and thinning documents, and the mix is encoded into model pieces.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridline.llm.mixing import mixed
 from gridline.llm.near_copies import near_copies
 from gridline.llm.personal_data import redacted
 from gridline.llm.pieces import with_pieces
-from gridline.llm.tables import saved
+from gridline.llm.tables import numbered, saved
 from gridline.llm.toxicity import learn_toxicity, without_toxic
 from gridline.sources.tables import read_table
 
@@ -30,12 +31,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest doc_id; rows without doc_id stay.
+    """One row of each group of near copies, one with the smallest doc_id; rows without words all stay.
 
     Copies share 80% of their runs of five words, so texts with many scattered changes are all kept.
     """
     with_long_texts(spark)
-    return docs.join(near_copies(docs, length=5).where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    rows = numbered(docs)
+    groups = near_copies(rows.select(F.col("_row").alias("doc_id"), "text"), length=5).select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
+    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridline.llm.tables import block_count, saved
+from gridline.llm.tables import block_count, numbered, saved
 from gridline.sources.tables import read_table
 
 #: A word: any run of characters but ASCII white space.
@@ -53,6 +53,7 @@ def mix_plan(sizes: DataFrame, seed: int = 4, **targets) -> DataFrame:
 
     ``sizes`` has doc_id, source and size (words, not null).  Sources without
     words have rate 0.  Repeated rows are drawn one by one; reruns agree.
+    Other columns of ``sizes`` are kept.
     """
     sources = saved(source_targets(sizes, **targets), "targets")
     blocks = block_count(sizes.count(), per_block=4_000)
@@ -67,25 +68,32 @@ def mix_plan(sizes: DataFrame, seed: int = 4, **targets) -> DataFrame:
         .join(sources.withColumn("_name", name).drop("source"), "_name")
         .withColumn("_rate", rate)
         .withColumn("copies", (F.floor("_rate") + (F.col("_draw") < F.col("_rate") - F.floor("_rate")).cast("long")))
-        .select("doc_id", "source", "size", "source_size", "target", "copies")
+        .select(*sizes.columns, "source_size", "target", "copies")
     )
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
     """doc_id, source and size (number of words; 0 for null texts)."""
-    return docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+    return docs.select("doc_id", "source", _size())
+
+
+def _size() -> Column:
+    return F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
 
 
 def mixed(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: every row of ``docs`` as often as the plan takes it, with all its columns.
 
-    Copies of a document carry its doc_id.  Needs unique doc_ids; documents
-    whose doc_id is null are left out, as no plan can name them.
+    Copies of a document carry its doc_id.  Rows are planned one by one, also
+    where a doc_id is repeated or null.
     """
-    plan = mix_plan(saved(document_sizes(docs.where("doc_id is not null")), "sizes"), **options)
-    taken = plan.where("copies > 0").select("doc_id", F.col("copies").alias("_copies"))
+    rows = numbered(docs)
+    # Rows without doc_id are drawn by their text, so that they spread over blocks too.
+    drawn_by = F.coalesce("doc_id", F.pmod(F.xxhash64("text"), F.lit((1 << 31) - 1)).cast(dict(docs.dtypes)["doc_id"])).alias("doc_id")
+    plan = mix_plan(saved(rows.select(drawn_by, "source", _size(), "_row"), "sizes"), **options)
+    taken = plan.where("copies > 0").select("_row", F.col("copies").alias("_copies"))
     return (
-        docs.join(taken, "doc_id")
+        rows.join(taken, "_row")
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
         .select(*docs.columns)
     )

@@ -22,6 +22,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """``df`` with a unique ``_row``, written so that every later step sees the same numbers."""
+    return saved(df.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
 def block_count(rows: int, per_block: int = 1_000, most: int = 10_000) -> int:
     """Number of blocks to split an ordering of ``rows`` rows into.
 

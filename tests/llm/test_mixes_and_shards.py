@@ -32,6 +32,13 @@ def test_mix_of_odd_rows(spark):
     assert mixed(docs.limit(0)).count() == 0
 
 
+def test_repeated_and_unnamed_rows_are_mixed_one_by_one(spark):
+    rows = [(1, "a b c", "x")] * 40 + [(None, f"d e f{k}", "x") for k in range(40)]
+    got = Counter(r.doc_id for r in mixed(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect())
+    assert 40 <= got[1] <= 80 and 40 <= got[None] <= 80
+    assert abs(got[1] + got[None] - 120) <= 3
+
+
 @pytest.mark.parametrize("rows", [0, 1, 39, 5_003])
 def test_shards_match_the_mixture(spark, rows):
     table = [(i, None if i % 7 == 0 else f"s{i % 2}", "x") for i in range(rows)]

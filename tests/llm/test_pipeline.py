@@ -8,3 +8,10 @@ def test_scattered_changes_make_no_copy(spark):
     rows = [(1, " ".join(words)), (2, " ".join(changed)), (3, " ".join([*words, "end"]))]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert sorted(r.doc_id for r in drop_near_copies(spark, docs, "").collect()) == [1, 2]
+
+
+def test_one_row_of_each_group_stays(spark):
+    rows = [(4, "a b c d e f"), (4, "a b c d e f"), (None, "a b c d e f"), (None, "g h"), (None, "g h"), (5, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((tuple(r) for r in drop_near_copies(spark, docs, "").collect()), key=str)
+    assert got == sorted([(4, "a b c d e f"), (None, "g h"), (5, None), (None, "")], key=str)
