@@ -42,12 +42,16 @@ def _anchors() -> ahocorasick.Automaton:
     for scheme in SCHEMES:
         found.add_word(scheme, ("url", len(scheme)))
     for cue in CUES:
-        for form in {cue, cue.capitalize(), cue.upper()}:
-            found.add_word(form, ("account", len(form)))
+        found.add_word(cue, ("account", len(cue)))
     found.make_automaton()
     return found
 
 
+def _lowered(text: str) -> str:
+    """``text`` in lower case with every character in its place; a dotted capital I, which would become two, stays."""
+    return "\u0130".join(part.lower() for part in text.split("\u0130"))
+
+
 def luhn(digits: str) -> bool:
     """Whether a digit string passes the Luhn checksum."""
     total = 0
@@ -62,11 +66,12 @@ def personal_spans(text: str, anchors: ahocorasick.Automaton) -> list[tuple[int,
 
     Emails, IP, card and phone numbers are leftmost matches that do not overlap
     within their kind; a match that fails its check is dropped as a whole.
+    Schemes and cues count in any mix of upper and lower case.
     """
     spans = []
     free = dict.fromkeys(KINDS, 0)
     run = 0  # end of the digits last looked at
-    for last, (anchor, length) in anchors.iter(text):
+    for last, (anchor, length) in anchors.iter(_lowered(text)):
         at = last - length + 1
         if anchor == "0":
             if at < run:

@@ -41,6 +41,14 @@ def test_cues_and_schemes_add_spans():
         ("https://ex.org/a?b=1", "url"), ("DE12 3456 7890 12", "account")]
 
 
+def test_cues_and_schemes_in_any_case():
+    # Made-up account numbers and address; the first letter grows when lower-cased as a whole.
+    text = "\u0130 Customer ID: 12345678, User Id 87654321, see HTTPS://EX.ORG/a"
+    for shown in (text, text[2:]):
+        assert [(shown[a:b], k) for a, b, k in personal_spans(shown, _anchors())] == [
+            ("12345678", "account"), ("87654321", "account"), ("HTTPS://EX.ORG/a", "url")]
+
+
 def test_rows_without_text_and_redaction(spark):
     # Made-up contact data.
     rows = [(1, "mail me@ex.org now", "a", 18), (2, None, None, None), (3, "", "b", 0), (None, "x", "c", 1), (1, "mail me@ex.org now", "a", 18)]
