@@ -67,6 +67,10 @@ def preference_pairs(pairs: DataFrame) -> DataFrame:
 
 
 def conversations(turns: DataFrame) -> DataFrame:
-    """conv_id and its turns (role, text) in order; turns of equal number are ordered by role and text."""
+    """conv_id and its turns (role, text) in order; turns of equal number are ordered by role and text.
+
+    Each turn without conv_id is a conversation of its own.
+    """
+    alone = turns.withColumn("_alone", F.when(F.col("conv_id").isNull(), F.monotonically_increasing_id()))
     ordered = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
-    return turns.groupBy("conv_id").agg(F.transform(ordered, lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text"))).alias("turns"))
+    return alone.groupBy("conv_id", "_alone").agg(F.transform(ordered, lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text"))).alias("turns")).drop("_alone")

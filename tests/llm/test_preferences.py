@@ -26,3 +26,10 @@ def test_turns_are_ordered(spark):
     rows = [(7, 1, "assistant", "b"), (7, 0, "user", "a"), (8, 0, None, None)]
     got = {r.conv_id: [tuple(t) for t in r.turns] for r in conversations(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()}
     assert got == {7: [("user", "a"), ("assistant", "b")], 8: [(None, None)]}
+
+
+def test_turns_without_conversation_stay_apart(spark):
+    # Made-up chat turns.
+    rows = [(None, 0, "user", "a"), (None, 1, "assistant", "b"), (None, 0, "user", "a"), (7, 0, "user", "c")]
+    got = conversations(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()
+    assert sorted((r.conv_id or 0, [t.text for t in r.turns]) for r in got) == [(0, ["a"]), (0, ["a"]), (0, ["b"]), (7, ["c"])]
