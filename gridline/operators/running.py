@@ -22,6 +22,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridline.session import materialize
+
 DEFAULT_BLOCK_ROWS = 1 << 20
 
 
@@ -48,6 +50,21 @@ def with_global_rank(df: DataFrame, race_key: str, race_time: str, row_order: st
     return out.withColumn(name, (F.col("_off") + F.row_number().over(w_race)).cast("long")).drop("_off")
 
 
+def with_sorted_place(df: DataFrame, order: list[str | Column], name: str = "place") -> DataFrame:
+    """Number rows 0.. along ``order``, spread over range partitions instead of sorted in one task.
+
+    Spark samples the values to cut ranges of similar size.  The sorted rows are
+    written to the checkpoint folder, and each range is shifted by the rows before it.
+    """
+    rows = materialize(df.orderBy(*order).withColumn("_at", F.monotonically_increasing_id()))
+    part = F.shiftright("_at", 33)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    return rows.withColumn("_part", part).join(sizes, "_part").withColumn(
+        name, F.col("_before") + F.col("_at").bitwiseAND((1 << 33) - 1)).drop("_part", "_at", "_before")
+
+
 def with_key_running(df: DataFrame, keys: list[str], measures: dict[str, Column] | None = None,
                      order: str = "chrono_rank", block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Add ``key_rank`` (1-based within the key) and ``before_<m>`` sums over earlier rows.
