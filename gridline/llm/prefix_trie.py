@@ -98,11 +98,11 @@ def _summed(table: pa.Table, values: list[str]) -> pa.Table:
 def subtree_totals(nodes: DataFrame, paths: DataFrame, values: list[str], small: int = SMALL) -> DataFrame:
     """node and the sum of each of ``values`` over the node and all below it.
 
-    ``nodes`` has node, parent, depth, conv_id (a conversation through the node)
-    and weight (turns that its members have from there on); ``paths`` tells which
-    node each conversation passes at each depth.
+    ``nodes`` has node, parent, top (the root), depth, conv_id (a conversation
+    through the node) and weight (turns that its members have from there on);
+    ``paths`` tells which node each conversation passes at each depth.
     """
-    parts = nodes.select("node", "parent", "depth", "conv_id", "weight", *values, _root().alias("top"), *[F.lit(0).cast("long").alias(f"_{v}") for v in values])
+    parts = nodes.select("node", "parent", "depth", "conv_id", "weight", *values, "top", *[F.lit(0).cast("long").alias(f"_{v}") for v in values])
     passed = paths.select("conv_id", F.col("depth").alias("_at"), F.col("node").alias("_passed"), F.col("parent").alias("_above"))
     finished, ready = [], []
     while True:
@@ -198,13 +198,14 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, small:
         grouped.join(children, "node", "left")
         .withColumn("n_children", F.coalesce("n_children", F.lit(0)))
         .withColumn("n_leaves", (F.col("n_children") == 0).cast("long"))
-        .withColumn("saved_tokens", (F.col("n_convs") - 1) * F.col("chars")),
+        .withColumn("saved_tokens", (F.col("n_convs") - 1) * F.col("chars"))
+        .withColumn("top", _root()),
         "trie_nodes",
     )
     totals = subtree_totals(nodes, paths, ["n_leaves", "saved_tokens"], small)
     parents = nodes.select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
     return (
-        nodes.drop("n_leaves", "saved_tokens").join(parents, "parent", "left").join(totals, "node").join(end_digests(paths), "node", "left")
+        nodes.drop("n_leaves", "saved_tokens", "top").join(parents, "parent", "left").join(totals, "node").join(end_digests(paths), "node", "left")
         .select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
                 F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
     )

@@ -30,6 +30,8 @@ DRIFT = 1.0
 STEM = 5
 #: Passages less likely than this in a clean text of the same length are reported.
 SIGNIFICANCE = 0.01
+#: Slope and shift where no labels are left to calibrate on: only clear evidence counts as toxic.
+UNCALIBRATED = 8.0, -4.0
 
 
 @dataclass
@@ -132,16 +134,16 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most: int = FIT_ROWS, see
     seeded hashes, equal texts counting once.  Four fifths of it give the
     scores, log-odds of a word standing in toxic and clean documents under a
     Dirichlet prior, less one standard error; the rest gives the calibration.
-    Without labelled documents of both kinds every text gets the same score.
+    Equal texts of which any is labelled toxic count as toxic.  Without labelled
+    documents of both kinds no words are learned, and no text scores 0.5 or more.
     """
     draw = F.xxhash64(F.lit(seed), "doc_id")
     chosen = labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic")).orderBy(draw, "doc_id").limit(most)
     sample = saved(
         docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
         .join(F.broadcast(chosen), "doc_id")  # at most `most` ids
-        .withColumn("digest", F.xxhash64("text"))
-        .dropDuplicates(["digest"])
-        .select("text", "toxic", (F.pmod(draw, F.lit(5)) == 0).alias("held")),
+        .groupBy(F.xxhash64("text")).agg(F.first("text").alias("text"), F.max("toxic").alias("toxic"), F.min(draw).alias("draw"))
+        .select("text", "toxic", (F.pmod("draw", F.lit(5)) == 0).alias("held")),
         "labelled",
     )
     size = {r["toxic"]: r["n"] for r in sample.where("not held").groupBy("toxic").agg(F.count("*").alias("n")).collect()}
@@ -166,7 +168,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most: int = FIT_ROWS, see
 
     held = sample.where("held").select("text", "toxic").mapInArrow(judged, "x double, y int").toPandas()
     if held["y"].nunique() < 2:
-        return ToxicityModel(features, scores, 0.0, 0.0 if not len(held) else 4.0 * (held["y"].iloc[0] - 0.5))
+        return ToxicityModel(features, scores, *UNCALIBRATED)
     return ToxicityModel(features, scores, *_logistic(held["x"].to_numpy(), held["y"].to_numpy(np.float64)))
 
 

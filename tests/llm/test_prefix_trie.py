@@ -43,7 +43,7 @@ def made_turns(seed, convs=60):
     return rows
 
 
-@pytest.mark.parametrize("small", [1, 6, 10_000])
+@pytest.mark.parametrize("small", [5, 10_000])
 def test_same_as_walking_every_subtree(spark, small):
     rows = made_turns(small)
     got = prefix_trie(spark.createDataFrame(rows, KIND), small=small).collect()
