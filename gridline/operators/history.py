@@ -104,10 +104,12 @@ def with_driver_priors(rows: DataFrame) -> DataFrame:
                  ("laps", "laps_completed"), ("pits", "pit_stop_count")):
         measures |= _mean_measures(p, c)
     measures |= {"dnf_n": is_dnf("finish_status").cast("long")}
-    # Distances from the driver's slowest speed of the season: equal speeds give exactly no spread.
+    # Distances from the driver's first speed of the season: equal speeds so far give exactly no spread.
     season = Window.partitionBy("series_id", "season", "driver_id")
-    rows = rows.withColumn("_slowest", F.min(nz("avg_speed").cast("double")).over(season))
-    above = nz("avg_speed").cast("double") - F.col("_slowest")
+    speed = nz("avg_speed").cast("double")
+    place = F.when(speed.isNotNull(), F.struct("race_seq", "result_seq", speed))
+    rows = rows.withColumn("_first", F.min_by(speed, place).over(season))
+    above = speed - F.col("_first")
     measures |= {"above_sum": above, "sq_sum": above * above}
     out = prior_totals(rows, ["driver_id"], measures)
     n = F.col("prior_speed_cnt")
@@ -122,7 +124,7 @@ def with_driver_priors(rows: DataFrame) -> DataFrame:
         "prior_dnf_rate": F.when(F.col("prior_rows_n") > 0, F.col("prior_dnf_n") / F.col("prior_rows_n")),
         "prior_speed_consistency": F.when(n == 1, F.lit(0.0)).when(n > 1, F.sqrt(var)),
     })
-    return _drop_priors(out.drop("_slowest"))
+    return _drop_priors(out.drop("_first"))
 
 
 def with_track_priors(rows: DataFrame) -> DataFrame:

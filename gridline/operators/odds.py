@@ -40,10 +40,9 @@ MARKETS = {"winner": "Outright Winner", "top3": "Top 3", "top5": "Top 5", "top10
 # Field names of an odds record that are never book names.
 RESERVED_FIELDS = ("open", "best", "scheduled", "odds")
 
-# Option texts naming a market, and words or distance numbers naming a race, in dropdowns.
-MARKET_KEYWORDS = ("OUTRIGHT WINNER", "TOP 3", "TOP 5", "TOP 10", "TOP 20", "MATCHUPS")
-RACE_PATTERN = (r"\b\d{3}\b|SPEEDWAY|RACEWAY|MOTOR|INTERNATIONAL|DUEL|CLASH|CHAMPIONSHIP|ALL-STAR"
-                r"|GRAND PRIX|ROVAL")
+# A dropdown with one of these in an option lists markets; options that only invite to choose are no choices.
+MARKET_KEYWORDS = ("outright winner", "top 3", "top 5", "top 10", "top 20", "matchups")
+PROMPTS = ("", "select", "choose")
 
 
 @dataclass(frozen=True)
@@ -157,19 +156,22 @@ def _select_options(html: Column) -> Column:
 
 
 def _is_choice(o: Column) -> Column:
-    low = F.lower(o)
-    return (o != "") & ~F.contains(low, F.lit("select")) & ~F.contains(low, F.lit("choose"))
+    return ~F.lower(o).isin(*PROMPTS)
 
 
-# The first h1, h2, h3 or title element and its content.
-HEADING = r"(?is)<(?:h1|h2|h3|title)\b[^>]*>(.*?)</(?:h1|h2|h3|title)\s*>"
+def _lists_markets(options: Column) -> Column:
+    return F.exists(options, lambda o: F.lower(o).rlike("|".join(MARKET_KEYWORDS)))
+
+
+# The first h1 or h2, or element with "title" in its class, and its content.
+HEADING = r"""(?is)<(h[12]|\w+(?=\s[^>]*\bclass\s*=\s*(?:"[^"]*title|'[^']*title)))\b[^>]*>(.*?)</\1\s*>"""
 
 
 def race_catalog(pages: DataFrame) -> DataFrame:
-    """Race labels a page offers: the first select with a real choice, else a heading, else a placeholder."""
-    opts = _select_options(F.col("html"))
-    choices = F.filter(F.transform(opts, lambda os: F.filter(os, _is_choice)), lambda os: F.size(os) > 0)
-    heading_html = F.regexp_extract(F.col("html"), HEADING, 1)
+    """Race labels a page offers: the first dropdown of races with a real choice, else a heading, else a placeholder."""
+    races = F.filter(_select_options(F.col("html")), lambda os: ~_lists_markets(os))
+    choices = F.filter(F.transform(races, lambda os: F.filter(os, _is_choice)), lambda os: F.size(os) > 0)
+    heading_html = F.regexp_extract(F.col("html"), HEADING, 2)
     heading = strip_ws(F.regexp_replace(heading_html, r"(?s)<[^>]*>", ""))
     has_heading = F.col("html").rlike(HEADING)
     labelled = pages.select(
@@ -188,21 +190,14 @@ def classify_selects(pages: DataFrame) -> DataFrame:
     """Which dropdown lists markets and which lists races, with their non-empty option texts.
 
     The first select whose options mention a market keyword lists markets;
-    the first other select mentioning a race word or a distance lists races.
+    the first one that lists no markets and offers a real choice lists races.
     """
     opts = _select_options(F.col("html"))
-    market_kw = F.array(*[F.lit(k) for k in MARKET_KEYWORDS])
-
-    def joined(os):
-        return F.upper(F.array_join(os, " "))
-
     marks = F.transform(opts, lambda os, i: F.struct(
-        i.alias("i"),
-        F.exists(market_kw, lambda k: F.contains(joined(os), k)).alias("m"),
-        joined(os).rlike(RACE_PATTERN).alias("r")))
+        i.alias("i"), _lists_markets(os).alias("m"), (~_lists_markets(os) & F.exists(os, _is_choice)).alias("r")))
     first_market = F.aggregate(F.filter(marks, lambda x: x["m"]), F.lit(-1),
                                lambda acc, x: F.when(acc < 0, x["i"]).otherwise(acc))
-    first_race = F.aggregate(F.filter(marks, lambda x: x["r"] & (x["i"] != first_market)), F.lit(-1),
+    first_race = F.aggregate(F.filter(marks, lambda x: x["r"]), F.lit(-1),
                              lambda acc, x: F.when(acc < 0, x["i"]).otherwise(acc))
     picked = pages.select("page_seq", opts.alias("opts"), first_market.alias("mi"), first_race.alias("ri"))
     roles = picked.select("page_seq", "opts", F.explode(F.array(
@@ -299,8 +294,9 @@ def extract_records(pages: DataFrame, dialect="multi", only_json: bool = False,
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Deal pages evenly over the tasks of a shuffle, as parsing a page costs far more than moving it."""
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    """Deal pages over all cores if the input has fewer splits than that; larger inputs are parsed where they are read."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def assign_books(records: DataFrame) -> DataFrame:

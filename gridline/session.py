@@ -36,15 +36,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     so there the setting is required.
     """
     sc = spark.sparkContext
-    current = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not current:
-        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
-            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
-        current = tempfile.mkdtemp(prefix="gridline-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", current)
+    named = spark.conf.get("spark.checkpoint.dir", None)
     if not sc.getCheckpointDir():
-        sc.setCheckpointDir(current)
-    return current
+        if not named and not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        sc.setCheckpointDir(named or tempfile.mkdtemp(prefix="gridline-ckpt-"))
+    return named or sc.getCheckpointDir()
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -5,19 +5,20 @@ WITH s AS (
   FROM odds_pages
 ),
 c AS (
-  SELECT page_seq, html, list_filter(list_transform(opts, lambda os: list_filter(os,
-    lambda o: o <> '' AND NOT contains(lower(o), 'select') AND NOT contains(lower(o), 'choose'))), lambda os: len(os) > 0) AS choices
+  SELECT page_seq, html, list_filter(list_transform(
+    list_filter(opts, lambda os: NOT regexp_matches(lower(array_to_string(os, chr(10))), 'outright winner|top 3|top 5|top 10|top 20|matchups')),
+    lambda os: list_filter(os, lambda o: lower(o) NOT IN ('', 'select', 'choose'))), lambda os: len(os) > 0) AS choices
   FROM s
 ),
 l AS (
   SELECT page_seq,
     CASE WHEN len(choices) > 0 THEN choices[1]
-         WHEN regexp_matches(html, '(?is)<(?:h1|h2|h3|title)\b[^>]*>(.*?)</(?:h1|h2|h3|title)\s*>')
-           THEN [regexp_replace(regexp_replace(regexp_extract(html, '(?is)<(?:h1|h2|h3|title)\b[^>]*>(.*?)</(?:h1|h2|h3|title)\s*>', 1),
+         WHEN regexp_matches(html, '(?is)<(?:h[12]\b[^>]*|\w+\s[^>]*\bclass\s*=\s*(?:"[^"]*title|''[^'']*title)[^>]*)>(.*?)</\w+\s*>')
+           THEN [regexp_replace(regexp_replace(regexp_extract(html, '(?is)<(?:h[12]\b[^>]*|\w+\s[^>]*\bclass\s*=\s*(?:"[^"]*title|''[^'']*title)[^>]*)>(.*?)</\w+\s*>', 1),
                  '(?s)<[^>]*>', '', 'g'), '^\s+|\s+$', '', 'g')]
          ELSE ['Current Race'] END AS labels,
     CASE WHEN len(choices) > 0 THEN 'select'
-         WHEN regexp_matches(html, '(?is)<(?:h1|h2|h3|title)\b[^>]*>(.*?)</(?:h1|h2|h3|title)\s*>') THEN 'heading'
+         WHEN regexp_matches(html, '(?is)<(?:h[12]\b[^>]*|\w+\s[^>]*\bclass\s*=\s*(?:"[^"]*title|''[^'']*title)[^>]*)>(.*?)</\w+\s*>') THEN 'heading'
          ELSE 'default' END AS source
   FROM c
 )

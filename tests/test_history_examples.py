@@ -85,3 +85,15 @@ def test_running_windows_do_not_depend_on_block_size(spark, block):
         F.avg("x").over(w.rowsBetween(-3, -1)).alias("avg3"), F.lag("x", 2).over(w).alias("lag2"))
     cols = ["chrono_rank", "key_rank", "before_x", "avg3", "lag2"]
     assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, want.select(*cols).collect()))
+
+
+def test_equal_speeds_have_no_spread_whatever_follows(spark):
+    from gridline.operators.history import with_driver_priors
+
+    speeds = [157.6, 157.6, 157.6, 0.0, 150.1, 150.1]
+    rows = [("s", 2020, seq, 0, "d", v, 1, 10, 1, "running") for seq, v in enumerate(speeds)]
+    df = spark.createDataFrame(rows, "series_id string, season int, race_seq int, result_seq int, driver_id string, avg_speed double, "
+                                     "finishing_position int, laps_completed int, pit_stop_count int, finish_status string")
+    got = [r.prior_speed_consistency for r in with_driver_priors(df).orderBy("race_seq").collect()]
+    assert got[:5] == [None, 0.0, 0.0, 0.0, 0.0]
+    assert abs(got[5] - 7.5 * 3 ** 0.5 / 4) < 1e-6

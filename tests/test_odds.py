@@ -355,15 +355,16 @@ def test_snapshots_accumulate_per_run_and_race(spark, tmp_path):
 
 def test_race_catalog_sources(spark):
     pages = spark.createDataFrame([
-        _page(1, "R", "winner", "<select><option> </option><option>Choose a race</option></select>"
-                                "<select><option></option><option> Harbor 400 </option><option>Elm 200</option>"
+        _page(1, "R", "winner", "<select><option> </option><option>CHOOSE</option></select>"
+                                "<select><option>Any</option><option>Top 5 finish</option></select><select><option></option><option> Harbor 400 </option><option>Elm 200</option>"
                                 "</select><h1>Ignored</h1>"),
-        _page(2, "R", "winner", "<select><option>Select...</option></select><div><h2>  Harbor 400\n</h2></div>"),
+        _page(2, "R", "winner", "<select><option>Select</option></select><title>Site</title><h3>No</h3><div><h2>  Harbor 400\n</h2></div>"),
+        _page(4, "R", "winner", "<img title='logo'><div id=a class='race-title big'><b>Elm</b> 200</div><h1>Later</h1>"),
         _page(3, "R", "winner", "<p>no choices</p>"),
     ], PAGE_SCHEMA)
     got = sorted(tuple(r) for r in odds.race_catalog(pages).collect())
     assert got == [(1, 0, "Harbor 400", "select"), (1, 1, "Elm 200", "select"),
-                   (2, 0, "Harbor 400", "heading"), (3, 0, "Current Race", "default")]
+                   (2, 0, "Harbor 400", "heading"), (3, 0, "Current Race", "default"), (4, 0, "Elm 200", "heading")]
 
 
 def test_classify_selects_roles(spark):
