@@ -841,16 +841,34 @@ def _ensemble_inputs(spark: SparkSession, tables: str):
         _t(spark, tables, "race_results"), _t(spark, tables, "race_calendar")))
 
 
-def _ensemble_models(spark: SparkSession, tables: str) -> dict:
+def _ensemble_members(spark: SparkSession, tables: str) -> tuple[dict, dict]:
     from gridline.operators import models
     from gridline.plans import modelling
 
     def build():
         inputs = _ensemble_inputs(spark, tables)
-        plan = {**models.ensemble_plan(inputs.segments), **models.specialist_plan(inputs.segments)}
+        plan = models.ensemble_plan(inputs.segments)
         return plan, models.fit_models(modelling.train_rows(inputs), plan)
 
-    return _memo(spark, tables, "ensemble_models", build)
+    return _memo(spark, tables, "ensemble_members", build)
+
+
+def _specialists(spark: SparkSession, tables: str) -> tuple[dict, dict]:
+    """Plan and models of the specialists."""
+    from gridline.operators import models
+    from gridline.plans import modelling
+
+    def build():
+        inputs = _ensemble_inputs(spark, tables)
+        plan = models.specialist_plan(inputs.segments)
+        return plan, models.fit_models(modelling.train_rows(inputs), plan)
+
+    return _memo(spark, tables, "specialists", build)
+
+
+def _ensemble_models(spark: SparkSession, tables: str) -> tuple[dict, dict]:
+    members, specialists = _ensemble_members(spark, tables), _specialists(spark, tables)
+    return members[0] | specialists[0], members[1] | specialists[1]
 
 
 def _ensemble_scored(spark: SparkSession, tables: str) -> DataFrame:
@@ -875,20 +893,15 @@ def fit_ensemble(spark: SparkSession, tables: str) -> DataFrame:
     """Four position regressors per trainable track type (full tree settings, seed 42)."""
     from gridline.operators import models
 
-    plan, fitted = _ensemble_models(spark, tables)
-    keep = {k: v for k, v in fitted.items() if k[1] in models.ENSEMBLE}
-    return models.model_table(spark, keep, plan)
+    plan, fitted = _ensemble_members(spark, tables)
+    return models.model_table(spark, fitted, plan)
 
 
 def fit_top5(spark: SparkSession, tables: str) -> DataFrame:
     """One top-5 specialist per trainable track type, by segment settings."""
     from gridline.operators import models
 
-    from gridline.plans import modelling
-
-    inputs = _ensemble_inputs(spark, tables)
-    plan = models.specialist_plan(inputs.segments)
-    fitted = _memo(spark, tables, "top5_models", lambda: models.fit_models(modelling.train_rows(inputs), plan))
+    plan, fitted = _specialists(spark, tables)
     return models.model_table(spark, fitted, plan)
 
 
@@ -939,6 +952,44 @@ def save_bundle(spark: SparkSession, tables: str, out: str | None = None) -> Dat
     return modelling.save_bundle(spark, bundle, out or default_location(spark, "bundle", tables))
 
 
+def _next_race_features(spark: SparkSession, tables: str) -> DataFrame:
+    from gridline.plans import next_race
+
+    calendar, results = _t(spark, tables, "race_calendar"), _t(spark, tables, "race_results")
+    return next_race.training_features(
+        next_race.next_unrun_races(calendar, results), calendar, results,
+        _t(spark, tables, "entry_lists"), _t(spark, tables, "qualifying_runs"), _t(spark, tables, "starting_grids"))
+
+
+def upcoming_race_features_training(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Features of every entrant of each series' next race by the training definitions, also written as CSV.
+
+    ``out`` is by default a stable folder for ``tables`` under the checkpoint folder; a rerun replaces it.
+    """
+    from gridline.plans import dataset
+    from gridline.session import default_location, materialize
+
+    features = materialize(_next_race_features(spark, tables))
+    dataset.write_csv(features, out or default_location(spark, "next-race-features", tables))
+    return features
+
+
+def score_upcoming(spark: SparkSession, tables: str, bundle: str | None = None) -> DataFrame:
+    """Winner, top-3, top-5 and top-10 probabilities of every entrant of each series' next race.
+
+    The models come from the bundle saved at ``bundle``, by default where
+    :func:`save_bundle` leaves it for ``tables``; nothing is fitted.  Only where
+    no bundle was saved yet, :func:`save_bundle` runs first.
+    """
+    from gridline.plans import modelling, next_race
+    from gridline.session import default_location, path_exists
+
+    place = bundle or default_location(spark, "bundle", tables)
+    if not bundle and not path_exists(spark, f"{place}/config"):
+        save_bundle(spark, tables)
+    return next_race.score_entrants(_next_race_features(spark, tables), modelling.load_bundle(spark, place))
+
+
 def feature_manifest(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Model inputs in order with serving defaults (train medians) and encoder examples.
 

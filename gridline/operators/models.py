@@ -1,35 +1,33 @@
-"""Finishing-position models: per-track-type MLlib tree regressors, scoring and error.
-
-Every track type with enough training rows gets its own models.  Fits are
-plain MLlib estimators on a vector column; all (segment, member) fits are
-submitted together from a thread pool so Spark runs them side by side, and
-each segment's training rows are cached once with a partition count sized
-to their row count.  Scoring routes each race to its segment's models; races
-of an unmodelled segment keep null predictions (zero probabilities later).
+"""Finishing-position models: tree regressors per track type, scoring and error.
+
+Every track type with enough training rows gets its own models.  Independent
+fits are submitted together from a thread pool.  Scoring sends each row through
+the models of its segment; races of an unmodelled segment keep null predictions
+(zero probabilities later).
 """
 
 from __future__ import annotations
 
 import math
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass
+from dataclasses import asdict
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import (
-    GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor,
-)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridline.functions.columns import clip
 from gridline.operators import prep
+from gridline.operators.trees import TREE_SCHEMA, TreeModel, TreeSpec, bin_edges, fit_trees
 
 SEED = 42
 LABEL = "finishing_position"
 FEATURES_COL = "features"
 POSITION_RANGE = (1.0, 40.0)
-ROWS_PER_PARTITION = 500_000
+# Training rows that one task keeps; larger segments are fitted by several tasks side by side.
+ROWS_PER_TASK = 2_000_000
 
 # Model inputs of the ensemble trainer: twelve numeric features, then five label codes.
 ENSEMBLE_FEATURES = (*prep.NUMERIC_FEATURES, *[f"{c}_encoded" for c in prep.CATEGORICAL_FEATURES])
@@ -47,31 +45,6 @@ BASELINE_NUMERIC = (
 BASELINE_FEATURES = (*BASELINE_NUMERIC, *[f"{c}_encoded" for c in prep.CATEGORICAL_FEATURES])
 
 
-@dataclass(frozen=True)
-class TreeSpec:
-    """One tree regressor: boosted ('gbt') or a random forest ('forest')."""
-
-    algorithm: str
-    trees: int
-    depth: int
-    step: float = 0.1
-    subsample: float = 1.0
-    feature_subset: str = "all"
-    min_instances: int = 1
-    seed: int = SEED
-
-    def estimator(self, features: str = FEATURES_COL, label: str = LABEL):
-        if self.algorithm == "forest":
-            return RandomForestRegressor(
-                featuresCol=features, labelCol=label, numTrees=self.trees, maxDepth=self.depth,
-                minInstancesPerNode=self.min_instances, featureSubsetStrategy=self.feature_subset,
-                subsamplingRate=self.subsample, seed=self.seed)
-        return GBTRegressor(
-            featuresCol=features, labelCol=label, maxIter=self.trees, maxDepth=self.depth, stepSize=self.step,
-            subsamplingRate=self.subsample, featureSubsetStrategy=self.feature_subset,
-            minInstancesPerNode=self.min_instances, seed=self.seed)
-
-
 # The four ensemble members: three boosted (300 trees, depth 6, rate 0.05, rows 0.8;
 # two with column sampling 0.8, told apart by seed) and a 300-tree depth-8 forest.
 ENSEMBLE = {
@@ -106,40 +79,34 @@ def baseline_plan(segments) -> dict[tuple[str, str], TreeSpec]:
 
 
 def assemble(rows: DataFrame, features) -> DataFrame:
-    """Add the ``features`` vector (nulls kept as NaN, which the trees route like any value)."""
-    cast = rows.withColumns({f: F.col(f).cast("double") for f in features})
-    return VectorAssembler(inputCols=list(features), outputCol=FEATURES_COL, handleInvalid="keep").transform(cast)
+    """Add the ``features`` array; the trees sort nulls above all values."""
+    return rows.withColumns({f: F.col(f).cast("double") for f in features}).withColumn(FEATURES_COL, F.array(*features))
 
 
 def fit_models(train: DataFrame, plan: dict[tuple[str, str], TreeSpec], segment: str = "track_type",
-               max_parallel: int = 16) -> dict[tuple[str, str], object]:
+               max_parallel: int = 16, rows_per_task: int = ROWS_PER_TASK) -> dict[tuple[str, str], TreeModel]:
     """Fit every (segment, member) of ``plan`` on that segment's training rows.
 
-    ``train`` needs the ``features`` vector and the label.  Each segment's
-    rows are cached once, with one partition per ``ROWS_PER_PARTITION`` rows.
-    Members with the same settings share one fit.  The fits are submitted from a
-    thread pool, those with the most and deepest trees first, as they end last.
+    ``train`` needs the ``features`` array and the label.  The rows are cached
+    once; members with the same settings share one fit.  The fits are submitted
+    from a thread pool, those with the most and deepest trees first, as they end last.
     """
-    segments = sorted({s for s, _ in plan})
-    parts = {}
-    for s in segments:
-        part = train.where(F.col(segment) == s).select(FEATURES_COL, F.col(LABEL).cast("double").alias(LABEL))
-        n = part.count()
-        parts[s] = part.repartition(max(1, math.ceil(n / ROWS_PER_PARTITION))).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = train.select(segment, FEATURES_COL, F.col(LABEL).cast("double").alias(LABEL)).persist(StorageLevel.MEMORY_AND_DISK)
+    sizes = {r[segment]: r["count"] for r in rows.groupBy(segment).count().collect()}
+    edges = bin_edges(rows, segment, FEATURES_COL)
 
     def fit(key):
-        return key, key[1].estimator().fit(parts[key[0]])
-
-    cost = lambda key: (key[1].algorithm == "gbt", key[1].trees * key[1].depth)
-    distinct = sorted({(s, spec) for (s, _), spec in plan.items()}, key=cost, reverse=True)
+        seg, spec = key
+        part = rows.where(F.col(segment) == seg)
+        return key, fit_trees(part, FEATURES_COL, LABEL, edges[seg], spec, math.ceil(sizes[seg] / rows_per_task))
 
+    distinct = sorted({(s, spec) for (s, _), spec in plan.items()}, key=lambda key: (key[1].trees * key[1].depth, key[0]), reverse=True)
     try:
         with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(distinct)))) as pool:
             fitted = dict(pool.map(fit, distinct))
         return {(s, member): fitted[s, spec] for (s, member), spec in plan.items()}
     finally:
-        for p in parts.values():
-            p.unpersist()
+        rows.unpersist()
 
 
 def model_table(spark, models: dict[tuple[str, str], object], plan: dict[tuple[str, str], TreeSpec]) -> DataFrame:
@@ -148,38 +115,35 @@ def model_table(spark, models: dict[tuple[str, str], object], plan: dict[tuple[s
     for (seg, member), model in sorted(models.items()):
         spec = plan[(seg, member)]
         rows.append((seg, member, spec.algorithm, spec.trees, spec.depth, float(spec.step), float(spec.subsample),
-                     spec.feature_subset, spec.seed, int(model.getNumTrees), int(model.totalNumNodes)))
+                     spec.feature_subset, spec.seed, len(model.starts) - 1, len(model.feature)))
     return spark.createDataFrame(rows, (
         "track_type string, member string, algorithm string, trees int, max_depth int, step double, "
         "subsample double, feature_subset string, seed int, fitted_trees int, total_nodes int"))
 
 
-def predict_members(rows: DataFrame, models: dict[tuple[str, str], object], members,
+def predict_members(rows: DataFrame, models: dict[tuple[str, str], TreeModel], members,
                     segment: str = "track_type") -> DataFrame:
     """``pred_<member>`` for every member, from the models of each row's segment (null when none).
 
-    Each modelled segment is scored on its own filtered branch and the
-    branches are appended, so every row passes through its own segment's
-    models only.
+    The models are sent to every executor once; their size follows from the
+    number and depth of their trees, not from the data.
     """
-    segments = sorted({s for s, m in models if m in members})
-    out_cols = [f"pred_{m}" for m in members]
-    branches = []
-    for s in segments:
-        part = rows.where(F.col(segment) == s)
-        for m in members:
-            model = models.get((s, m))
-            if model is None:
-                part = part.withColumn(f"pred_{m}", F.lit(None).cast("double"))
-            else:
-                part = model.copy({model.predictionCol: f"pred_{m}"}).transform(part)
-        branches.append(part)
-    rest = rows.where(~F.col(segment).isin(*segments) | F.col(segment).isNull()) if segments else rows
-    branches.append(rest.withColumns({c: F.lit(None).cast("double") for c in out_cols}))
-    out = branches[0]
-    for b in branches[1:]:
-        out = out.unionByName(b)
-    return out
+    if not models:
+        return rows.withColumns({f"pred_{m}": F.lit(None).cast("double") for m in members})
+    shared = rows.sparkSession.sparkContext.broadcast({key: model for key, model in models.items() if key[1] in members})
+
+    @F.pandas_udf(", ".join(f"`{m}` double" for m in members))
+    def predict(segments: pd.Series, features: pd.Series) -> pd.DataFrame:
+        out = pd.DataFrame(np.nan, index=segments.index, columns=list(members))
+        for name, at in segments.groupby(segments).groups.items():
+            own = [m for m in members if (name, m) in shared.value]
+            x = np.array(features[at].tolist(), float) if own else None
+            for m in own:
+                out.loc[at, m] = shared.value[name, m].predict(x)
+        return out
+
+    scored = rows.withColumn("_members", predict(segment, FEATURES_COL))
+    return scored.withColumns({f"pred_{m}": F.nanvl(f"_members.{m}", F.lit(None).cast("double")) for m in members}).drop("_members")
 
 
 def with_positions(scored: DataFrame, members, specialist: str | None = SPECIALIST) -> DataFrame:
@@ -206,5 +170,11 @@ def spec_record(spec: TreeSpec) -> dict:
     return asdict(spec)
 
 
-def load_model(path: str, algorithm: str):
-    return (RandomForestRegressionModel if algorithm == "forest" else GBTRegressionModel).load(path)
+def save_model(spark, model: TreeModel, path: str) -> None:
+    """Write a model as one row per tree."""
+    rows = [(k, *tree) for k, tree in enumerate(model.trees())]
+    spark.createDataFrame(rows, f"tree int, {TREE_SCHEMA}").coalesce(1).write.mode("overwrite").parquet(path)
+
+
+def load_model(spark, path: str) -> TreeModel:
+    return TreeModel([tuple(r)[1:] for r in spark.read.parquet(path).orderBy("tree").collect()])

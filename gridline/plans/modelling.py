@@ -2,8 +2,8 @@
 
 ``ensemble_inputs`` and ``baseline_inputs`` turn the feeds into model-ready
 rows (chronological split, train medians, train label codes, weights, the
-feature vector), written once to the checkpoint folder.  The fitted models
-are MLlib regressors; everything downstream of them is DataFrame work:
+feature array), written once to the checkpoint folder.  The fitted models
+are tree regressors; everything downstream of them is DataFrame work:
 routing rows to their segment's models, blending, probabilities, Platt
 calibration, R-precision and the report.  Only fitted parameters (medians,
 label codes, eight calibrator pairs, segment names) reach the driver.
@@ -156,7 +156,7 @@ def save_bundle(spark: SparkSession, bundle: Bundle, path: str) -> DataFrame:
     listing = []
     for (seg, member), model in sorted(bundle.fitted.items()):
         target = f"{base}/models/{_slug(seg)}/{member}"
-        model.write().overwrite().save(target)
+        models.save_model(spark, model, target)
         listing.append(("model", seg, member, target))
     if bundle.coefs is not None:
         bundle.coefs.write.mode("overwrite").parquet(f"{base}/calibrators")
@@ -192,7 +192,7 @@ def load_bundle(spark: SparkSession, path: str) -> Bundle:
         seg, member = rec.pop("track_type"), rec.pop("member")
         spec = models.TreeSpec(**rec)
         specs[(seg, member)] = spec
-        fitted[(seg, member)] = models.load_model(f"{base}/models/{_slug(seg)}/{member}", spec.algorithm)
+        fitted[(seg, member)] = models.load_model(spark, f"{base}/models/{_slug(seg)}/{member}")
     calibrators = f"{base}/calibrators"
     coefs = spark.read.parquet(calibrators) if path_exists(spark, calibrators) else None
     medians = {r["feature"]: r["median"] for r in spark.read.parquet(f"{base}/medians").collect()}
