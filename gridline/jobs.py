@@ -952,6 +952,20 @@ def save_bundle(spark: SparkSession, tables: str, out: str | None = None) -> Dat
     return modelling.save_bundle(spark, bundle, out or default_location(spark, "bundle", tables))
 
 
+def history_backfill(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
+    """Load the feeds' finished races into the history table, so that serving features know recent seasons.
+
+    Returns the loaded rows.  ``store`` is by default a stable folder for
+    ``tables`` under the checkpoint folder; read it with
+    :func:`gridline.plans.backfill.history_table`.
+    """
+    from gridline.plans import backfill
+    from gridline.session import default_location
+
+    return backfill.load_history(_t(spark, tables, "history_rows"), _t(spark, tables, "race_results"), _t(spark, tables, "race_calendar"),
+                                 store or default_location(spark, "history-table", tables))
+
+
 def _next_race_features(spark: SparkSession, tables: str) -> DataFrame:
     from gridline.plans import next_race
 

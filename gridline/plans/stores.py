@@ -51,7 +51,7 @@ def read_current(spark: SparkSession, store: str, schema: str, buckets=None) ->
     return rows.where(F.array_contains(wanted, F.concat_ws("/", "bucket", "version"))).drop("bucket", "version")
 
 
-def _write_buckets(rows: DataFrame, store: str, bucket: Column, changed: set[int]) -> None:
+def write_buckets(rows: DataFrame, store: str, bucket: Column, changed: set[int]) -> None:
     """Append the next version of every changed bucket, then list these versions as complete."""
     spark = rows.sparkSession
     newest = newest_versions(spark, store)
@@ -63,7 +63,8 @@ def _write_buckets(rows: DataFrame, store: str, bucket: Column, changed: set[int
         _versions_table(store))
 
 
-def _buckets(rows: DataFrame, bucket: Column) -> set[int]:
+def touched_buckets(rows: DataFrame, bucket: Column) -> set[int]:
+    """Buckets that ``rows`` fall into."""
     return {r[0] for r in rows.select(bucket.alias("bucket")).distinct().collect()}
 
 
@@ -75,16 +76,16 @@ def upsert_quotes(latest: DataFrame, store: str, key=QUOTE_KEY, buckets: int = B
     spark = latest.sparkSession
     bucket = F.pmod(F.xxhash64(key[0]), F.lit(buckets)).cast("int")
     rows = materialize(latest.select(*key, "price", "page_seq", "record_seq"))
-    current = read_current(spark, store, QUOTE_SCHEMA, _buckets(rows, bucket))
+    current = read_current(spark, store, QUOTE_SCHEMA, touched_buckets(rows, bucket))
     order = F.struct("page_seq", "record_seq")
     both = current.withColumn("new", F.lit(0)).unionByName(rows.withColumn("new", F.lit(1)))
     # Of equally recent rows the stored one stays.
     merged = both.groupBy(*key).agg(
         F.max_by(F.struct("price", "page_seq", "record_seq", "new"), F.struct(order, -F.col("new"))).alias("x")
     ).select(*key, "x.price", "x.page_seq", "x.record_seq", "x.new")
-    changed = _buckets(merged.where("new = 1"), bucket)
+    changed = touched_buckets(merged.where("new = 1"), bucket)
     if changed:
-        _write_buckets(merged.drop("new"), store, bucket, changed)
+        write_buckets(merged.drop("new"), store, bucket, changed)
     return read_current(spark, store, QUOTE_SCHEMA)
 
 
@@ -118,9 +119,9 @@ def upsert_documents(documents: DataFrame, store: str, buckets: int = BUCKETS) -
     spark = documents.sparkSession
     bucket = F.pmod(F.xxhash64("race_id"), F.lit(buckets)).cast("int")
     new = materialize(documents.select(*DOCUMENT_COLUMNS))
-    merged = _merge_documents(read_current(spark, store, DOCUMENT_SCHEMA, _buckets(new, bucket)), new)
-    changed = _buckets(merged.where("new"), bucket)
+    merged = _merge_documents(read_current(spark, store, DOCUMENT_SCHEMA, touched_buckets(new, bucket)), new)
+    changed = touched_buckets(merged.where("new"), bucket)
     if changed:
         repeated = merged.withColumn("time", F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))))
-        _write_buckets(repeated.select(*DOCUMENT_COLUMNS), store, bucket, changed)
+        write_buckets(repeated.select(*DOCUMENT_COLUMNS), store, bucket, changed)
     return latest_documents_view(read_current(spark, store, DOCUMENT_SCHEMA))
