@@ -66,31 +66,11 @@ def strip_ws(s) -> Column:
     return F.regexp_replace(col_(s), r"^\s+|\s+$", "")
 
 
-def clean_price(v) -> Column:
-    """Empty, numeric zero or `N/A` (any case) → ''."""
-    v = col_(v).cast("string")
-    bad = v.isNull() | (v == "") | (F.upper(v) == "N/A") | (v.try_cast("double") == 0)
-    return F.when(bad, F.lit("")).otherwise(v)
-
-
-def find_prices(s) -> Column:
-    """Every signed run of three or more digits, in order."""
-    return F.regexp_extract_all(col_(s), F.lit(r"([+-]\d{3,})"), 1)
-
-
-def first_present(*cols) -> Column:
-    """First value that is neither null, empty nor zero."""
-    cleaned = []
-    for c in cols:
-        c = col_(c)
-        cleaned.append(F.when(c.isNotNull() & (c.cast("string") != "") & (c.cast("string") != "0"), c))
-    return F.coalesce(*cleaned)
+def row_hash(columns) -> Column:
+    """64-bit hash of the columns that tells a null from a missing neighbour."""
+    return F.xxhash64(*columns, *[col_(c).isNull() for c in columns])
 
 
 def run_stamp(ts) -> Column:
     """`yyyyMMdd_HHmmss` rendering of a run time, used in export folder names."""
     return F.date_format(col_(ts), "yyyyMMdd_HHmmss")
-
-
-def display_id(s, n: int = 8) -> Column:
-    return F.substring(col_(s), 1, n)

@@ -966,6 +966,98 @@ def history_backfill(spark: SparkSession, tables: str, store: str | None = None)
                                  store or default_location(spark, "history-table", tables))
 
 
+def history_cleanup(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """The history table without results loaded twice and with one spelling per track.
+
+    Written to ``out``/history, and the removed rows to ``out``/removed; by
+    default ``out`` is a stable folder for ``tables`` under the checkpoint folder.
+    """
+    from gridline.plans import cleanup
+    from gridline.session import default_location
+
+    out = (out or default_location(spark, "clean-history", tables)).rstrip("/")
+    stays, removed = cleanup.clean_history(_t(spark, tables, "history_rows"), _t(spark, tables, "race_calendar"))
+    stays.write.mode("overwrite").parquet(f"{out}/history")
+    removed.write.mode("overwrite").parquet(f"{out}/removed")
+    return spark.read.parquet(f"{out}/history")
+
+
+def _edges(spark: SparkSession, tables: str) -> DataFrame:
+    from gridline.operators import market
+    from gridline.session import materialize
+
+    def build():
+        _, test = _calibrated(spark, tables)
+        quotes = materialize(market.latest_quotes(_pages(spark, tables), _t(spark, tables, "page_races")))
+        return materialize(market.probability_edges(test, feeds.flatten_results(_t(spark, tables, "race_results")), quotes))
+
+    return _memo(spark, tables, "edges", build)
+
+
+def implied_probability_edge(spark: SparkSession, tables: str) -> DataFrame:
+    """The trained model's calibrated probability less the betting market's, per held-out finisher and market."""
+    return _edges(spark, tables).select(
+        "race_id", "result_seq", "market", "driver_id", "driver_full_name", "books", "market_probability", "model_probability", "edge")
+
+
+def model_vs_market_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether model or market forecast held-out races better: mean squared errors and precision on the same rows."""
+    from gridline.operators import market
+
+    return market.model_against_market(_edges(spark, tables))
+
+
+def calibration_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether the trained model's probabilities come true on held-out races, before and after calibration."""
+    from gridline.operators import market
+
+    return market.calibration_report(_calibrated(spark, tables)[1])
+
+
+def sportsbook_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Sportsbooks compared per market: best prices, dearness and the return of equal stakes."""
+    from gridline.operators import market
+
+    return market.sportsbook_report(
+        _pages(spark, tables), _t(spark, tables, "page_races"), feeds.flatten_schedule(_t(spark, tables, "race_calendar")),
+        feeds.flatten_results(_t(spark, tables, "race_results")))
+
+
+def betting_backtest(spark: SparkSession, tables: str) -> DataFrame:
+    """What bets on the model's picks would have earned in held-out races, judged as before each race."""
+    from gridline.operators import market, prep
+    from gridline.plans import modelling, next_race
+    from gridline.session import materialize
+
+    inputs, (plan, fitted), (coefs, _) = _ensemble_inputs(spark, tables), _ensemble_models(spark, tables), _calibrated(spark, tables)
+    bundle = modelling.Bundle(fitted, plan, coefs, inputs.vocab, inputs.medians, inputs.features)
+    calendar, results = _t(spark, tables, "race_calendar"), _t(spark, tables, "race_results")
+    schedule = feeds.flatten_schedule(calendar)
+    held_out = prep.time_split(inputs.rows).where("split = 'test' and race_date is not null").select("race_id")
+    races = materialize(next_race.scheduled(schedule.join(held_out, "race_id", "left_semi")))
+    features = next_race.training_features(
+        races, calendar, results, _t(spark, tables, "entry_lists"), _t(spark, tables, "qualifying_runs"), _t(spark, tables, "starting_grids"))
+    page_races = _t(spark, tables, "page_races").join(races.select("race_id"), "race_id", "left_semi")
+    quotes = market.latest_quotes(market.before_start(_pages(spark, tables), page_races, schedule), page_races)
+    return market.bets(next_race.score_entrants(features, bundle), materialize(quotes), feeds.flatten_results(results))
+
+
+def upcoming_features_export(spark: SparkSession, tables: str, as_of: str = DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
+    """Serving features of every entrant of each series' next race after ``as_of``, also written as headed CSV.
+
+    ``out`` is by default a stable folder for ``tables`` under the checkpoint folder; a rerun replaces it.
+    """
+    from gridline.plans import dataset, upcoming
+    from gridline.session import default_location, materialize
+
+    schedule = feeds.flatten_schedule(_t(spark, tables, "race_calendar"))
+    features = materialize(upcoming.upcoming_features(
+        feeds.next_race(schedule, as_of), schedule, _t(spark, tables, "entry_lists"), _t(spark, tables, "qualifying_runs"),
+        _t(spark, tables, "starting_grids"), _t(spark, tables, "history_rows")))
+    dataset.write_csv(features, out or default_location(spark, "upcoming-features", tables))
+    return features
+
+
 def _next_race_features(spark: SparkSession, tables: str) -> DataFrame:
     from gridline.plans import next_race
 

@@ -526,6 +526,11 @@ def market_implied_probabilities(merged: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- line movement
 
+def spelt_book(book: str) -> Column:
+    """The usual spelling of a known sportsbook; others as given."""
+    return F.coalesce(*[F.when(squash(book) == known.lower(), F.lit(known)) for known in KNOWN_BOOKS], F.col(book))
+
+
 def line_movement(pages: DataFrame, page_races: DataFrame) -> DataFrame:
     """How each book's price for a driver moved between the first and the latest page of a race's market.
 
@@ -537,8 +542,7 @@ def line_movement(pages: DataFrame, page_races: DataFrame) -> DataFrame:
     records = extract_records(pages, LINES).withColumn("driver_name", F.lower(strip_ws("driver_name")))
     last = records.groupBy("page_seq", "driver_name").agg(F.max("record_seq").alias("record_seq"))
     quotes = assign_books(records.join(last, ["page_seq", "driver_name", "record_seq"]))
-    spelt = F.coalesce(*[F.when(squash("book") == known.lower(), F.lit(known)) for known in KNOWN_BOOKS], F.col("book"))
-    priced = quotes.where("book is not null and price != ''").withColumn("book", spelt).join(races, "page_seq")
+    priced = quotes.where("book is not null and price != ''").withColumn("book", spelt_book("book")).join(races, "page_seq")
     order = F.struct("scraped_at", "page_seq")
     out = priced.groupBy("race_id", "market", "driver_name", "book").agg(
         F.min_by("price", order).alias("first_price"), F.max_by("price", order).alias("last_price"),

@@ -3,7 +3,8 @@
 The training rows of one model are dealt over one or several tasks that run side
 by side.  Each keeps its rows as small bin numbers.  At every tree level the
 tasks add up their histograms of residuals and take the same best splits, so the
-number of tasks does not change the model and no task holds all rows.
+number of tasks does not change the model and no task holds all rows.  Adding up
+costs each level a moment, so a model takes several tasks only where it must.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 
 #: Most bins of a feature; splits lie between them.
 BINS = 64
+#: Rows whose histogram cells are worked out together.
+TOGETHER = 100_000
 TREE_SCHEMA = "feature array<int>, threshold array<double>, left array<int>, value array<double>"
 Summed = Callable[[np.ndarray], np.ndarray]
 
@@ -88,9 +91,13 @@ def grow_tree(bins: np.ndarray, target: np.ndarray, weight: np.ndarray, used: np
         slot[open_] = np.arange(len(open_))
         rows = np.flatnonzero(slot[place] >= 0)
         width = len(used) if level < depth else 1
-        cells = ((slot[place[rows], None] * width + np.arange(width)) * BINS + bins[rows][:, used[:width]]).ravel()
-        both = [np.bincount(cells, np.repeat(v[rows], width), len(open_) * width * BINS) for v in (weight * target, weight)]
-        sums, counts = summed(np.stack(both)).reshape(2, len(open_), width, BINS)
+        both = np.zeros((2, len(open_) * width * BINS))
+        for start in range(0, len(rows), TOGETHER):
+            own = rows[start : start + TOGETHER]
+            cells = ((slot[place[own], None] * width + np.arange(width)) * BINS + bins[own][:, used[:width]]).ravel()
+            for total, values in zip(both, (weight[own] * target[own], weight[own])):
+                total += np.bincount(cells, np.repeat(values, width), len(total))
+        sums, counts = summed(both).reshape(2, len(open_), width, BINS)
         total, held = sums[:, 0].sum(axis=1), counts[:, 0].sum(axis=1)
         value[open_] = total / np.maximum(held, 1e-12)
         if level == depth:
@@ -119,10 +126,14 @@ def grow_tree(bins: np.ndarray, target: np.ndarray, weight: np.ndarray, used: np
     return (feature, threshold, left, value), place
 
 
-def grow_model(x: np.ndarray, label: np.ndarray, keys: np.ndarray, edges: list[np.ndarray], spec: TreeSpec, summed: Summed) -> Iterator[tuple]:
-    """All trees of one model; boosted ones begin with the mean as a tree of its own."""
+def binned(x: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
+    """The bin of every value; missing ones come last."""
     x = np.where(np.isnan(x), np.inf, x)
-    bins = np.column_stack([np.searchsorted(e, x[:, k], "left") for k, e in enumerate(edges)]).astype(np.uint8)
+    return np.column_stack([np.searchsorted(e, x[:, k], "left") for k, e in enumerate(edges)]).astype(np.uint8)
+
+
+def grow_model(bins: np.ndarray, label: np.ndarray, keys: np.ndarray, edges: list[np.ndarray], spec: TreeSpec, summed: Summed) -> Iterator[tuple]:
+    """All trees of one model; boosted ones begin with the mean as a tree of its own."""
     boosted = spec.algorithm == "gbt"
     share = 1.0 if spec.feature_subset == "all" else float(spec.feature_subset)
     n, total = summed(np.array([len(label), label.sum()]))
@@ -166,9 +177,9 @@ def fit_trees(rows: DataFrame, features: str, label: str, edges: list[np.ndarray
         return np.sum([np.frombuffer(base64.b64decode(p)) for p in parts], axis=0).reshape(values.shape)
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        x, y, keys = [np.zeros((0, len(edges)))], [np.zeros(0)], [np.zeros(0, np.int64)]
+        x, y, keys = [np.zeros((0, len(edges)), np.uint8)], [np.zeros(0)], [np.zeros(0, np.int64)]
         for batch in batches:
-            x.append(np.asarray(batch["x"].flatten().fill_null(np.nan), float).reshape(-1, len(edges)))
+            x.append(binned(np.asarray(batch["x"].flatten().fill_null(np.nan), float).reshape(-1, len(edges)), edges))
             y.append(np.asarray(batch["y"], float))
             keys.append(np.asarray(batch["key"]))
         first = tasks == 1 or BarrierTaskContext.get().partitionId() == 0

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridline.functions.columns import row_hash
 from gridline.operators import feeds, history
 from gridline.operators.running import with_sorted_place
 from gridline.plans import stores
@@ -51,7 +52,7 @@ def _replace_parts(rows: DataFrame, parts: DataFrame, store: str, content: list[
     bucket = F.pmod(F.xxhash64("part"), F.lit(buckets)).cast("int")
     parts = materialize(parts.select("part").distinct())
     current = stores.read_current(spark, store, schema, stores.touched_buckets(parts, bucket))
-    hashed = F.xxhash64(*content)
+    hashed = row_hash(content)
     total = lambda df, name: df.groupBy("part").agg(F.struct(F.count("*"), F.bit_xor(hashed), F.sum(hashed % (1 << 40))).alias(name))
     stored = parts.join(total(current, "old"), "part", "left").join(total(rows, "new"), "part", "left")
     changed = materialize(stored.where(~F.equal_null("old", "new")).select("part"))

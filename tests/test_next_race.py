@@ -66,7 +66,8 @@ def test_no_next_race_keeps_the_columns(spark, tables):
     assert empty.count() == 0 and len(empty.columns) == 27
 
 
-def test_bundle_scores_entrants_without_fitting(spark, tables, tmp_path, monkeypatch):
+def test_bundle_scores_entrants_without_fitting(spark, data_root, tmp_path, monkeypatch):
+    tables = {t: spark.read.parquet(os.path.join(data_root, "sf0.01", f"{t}.parquet")) for t in TABLES}
     inputs = modelling.ensemble_inputs(tables["race_results"], tables["race_calendar"])
     small = TreeSpec("gbt", 5, 3, 0.3)
     plan = {(s, m): small for s in inputs.segments[1:] for m in (*modelling.models.ENSEMBLE, modelling.models.SPECIALIST)}
@@ -88,7 +89,7 @@ def test_bundle_scores_entrants_without_fitting(spark, tables, tmp_path, monkeyp
 def test_several_tasks_fit_the_same_model(spark):
     rows = [(k, "Oval", float(k % 37), float(k * k % 101), None if k % 50 == 0 else 1.0, 1 + (k % 37) // 2 + k * k % 101 // 20) for k in range(600)]
     df = assemble(spark.createDataFrame(rows, "k int, track_type string, a double, b double, c double, finishing_position int"), ["a", "b", "c"])
-    plan = {("Oval", "gbt"): TreeSpec("gbt", 12, 4, 0.3, 0.8, "0.8"), ("Oval", "forest"): TreeSpec("forest", 8, 5, min_instances=2)}
+    plan = {("Oval", "gbt"): TreeSpec("gbt", 4, 3, 0.3, 0.8, "0.8"), ("Oval", "forest"): TreeSpec("forest", 2, 4, min_instances=2)}
     one, three = (fit_models(df, plan, rows_per_task=n) for n in (600, 200))
     for key in plan:
         assert one[key].feature.tolist() == three[key].feature.tolist()

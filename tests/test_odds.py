@@ -306,11 +306,11 @@ def test_market_implied_probabilities(spark):
     assert cy["books"] == 0 and cy["mean_implied"] is None
 
 
-def test_clean_price(spark):
-    from gridline.functions.columns import clean_price
+def test_prices_without_a_value_are_blank():
+    from gridline.functions.page_parsing import price_text
 
-    df = spark.createDataFrame([("+450",), ("0",), ("n/a",), ("",), (None,), ("0.0",), ("-120",)], "v string")
-    assert [r[0] for r in df.select(clean_price("v")).collect()] == ["+450", "", "", "", "", "", "-120"]
+    given = ["+450", "0", "n/a", "", None, "0.0", "-120", 0, 0.0, False, 250]
+    assert [price_text(v) for v in given] == ["+450", "", "", "", "", "", "-120", "", "", "", "250"]
 
 
 def test_quote_store_rewrites_only_touched_buckets(spark, tmp_path):
