@@ -263,12 +263,13 @@ def model_matrix(spark: SparkSession, tables: str, features=None) -> DataFrame:
     """The model-ready table: filled and weighted numeric inputs, encoded categories, targets and split.
 
     ``features`` lists the numeric inputs to use (all twelve by default); names
-    that the data lack are skipped.
+    that the data lack, or have as text or times only, are skipped.
     """
     from gridline.operators import prep
 
     rows = _labelled(spark, tables, features=True)
-    used = [f for f in (prep.NUMERIC_FEATURES if features is None else features) if f in rows.columns]
+    numbers = {name for name, kind in rows.dtypes if kind in ("int", "bigint", "double", "boolean")}
+    used = [f for f in (prep.NUMERIC_FEATURES if features is None else features) if f in numbers]
     filled = prep.impute(rows, prep.collect_medians(prep.train_medians(rows, used)))
     weighted = prep.weight_features(filled, {f: w for f, w in prep.FEATURE_WEIGHTS.items() if f in used})
     coded = prep.encode(weighted, prep.label_vocabulary(rows))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridline.operators.quantiles import exact_quantiles
-from gridline.operators.running import with_global_rank
+from gridline.operators.running import with_global_rank, with_sorted_place
+from gridline.session import materialize
 
 NUMERIC_FEATURES = (
     "form_last_3", "form_last_5", "form_last_10", "track_avg_finish_position", "track_avg_speed",
@@ -103,19 +104,18 @@ def weight_features(rows: DataFrame, weights: dict[str, float] = FEATURE_WEIGHTS
 def label_vocabulary(labelled: DataFrame, columns=CATEGORICAL_FEATURES) -> DataFrame:
     """(column_name, value, code) for every value seen; train values get their sorted rank, others -1.
 
-    A null value is the text 'nan'.  Ranking is partitioned by column over
-    the distinct values, so its size follows the vocabulary.
+    A null value is the text 'nan'.  The values are ranked over range
+    partitions, so no task holds a whole vocabulary.
     """
     long = labelled.select("split", F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.coalesce(F.col(c).cast("string"), F.lit(NULL_LABEL)).alias("value"))
         for c in columns
     ])).alias("x")).select("split", "x.*")
-    seen = long.groupBy("column_name", "value").agg(F.max((F.col("split") == "train").cast("int")).alias("_in_train"))
-    w = Window.partitionBy("column_name", "_in_train").orderBy("value")
-    return seen.select(
-        "column_name", "value",
-        F.when(F.col("_in_train") == 1, F.row_number().over(w) - 1).otherwise(F.lit(-1)).cast("int").alias("code"),
-    )
+    seen = materialize(long.groupBy("column_name", "value").agg(F.max((F.col("split") == "train").cast("int")).alias("_in_train")))
+    known = with_sorted_place(seen.where("_in_train = 1").select("column_name", "value"), ["column_name", "value"], "_place")
+    first = known.groupBy("column_name").agg(F.min("_place").alias("_first"))
+    codes = known.join(first, "column_name").select("column_name", "value", (F.col("_place") - F.col("_first")).cast("int").alias("code"))
+    return codes.union(seen.where("_in_train = 0").select("column_name", "value", F.lit(-1)))
 
 
 def encode(rows: DataFrame, vocab: DataFrame, columns=CATEGORICAL_FEATURES) -> DataFrame:

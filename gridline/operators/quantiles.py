@@ -1,6 +1,7 @@
 """Exact quantiles without gathering a column in one task.
 
-Distinct values are counted first and dealt into equal ranges.  Running counts
+Distinct values are counted first and dealt into ranges that a quantile sketch
+cuts, so that each holds about as many of them, outliers or not.  Running counts
 over the ranges tell which of them hold the wanted places, and only these are
 put in order.
 """
@@ -10,18 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridline.session import keep
+from gridline.session import materialize
 
-RANGES = 10_000
+RANGES = 1_000
 
 
 def exact_quantiles(rows: DataFrame, group: str, value: str, shares: tuple[float, ...], ranges: int = RANGES) -> DataFrame:
     """(group, share, quantile) of the non-null values, interpolated between neighbours as usual."""
-    counted = keep(rows.where(F.col(value).isNotNull()).groupBy(group, F.col(value).alias("v")).agg(F.count(F.lit(1)).alias("n")))
-    ends = counted.groupBy(group).agg(F.min("v").alias("low"), F.max("v").alias("high"), F.sum("n").alias("total"))
-    part = F.floor((F.col("v") - F.col("low")) / (F.col("high") - F.col("low")) * ranges)
-    placed = counted.join(ends, group).withColumn(
-        "part", F.when(F.col("high") > F.col("low"), F.least(part, F.lit(ranges - 1))).otherwise(F.lit(0)))
+    counted = materialize(rows.where(F.col(value).isNotNull()).groupBy(group, F.col(value).alias("v")).agg(F.count(F.lit(1)).alias("n")))
+    cuts = F.percentile_approx("v", [k / ranges for k in range(1, ranges)], 10 * ranges).alias("cuts")
+    ends = counted.groupBy(group).agg(cuts, F.sum("n").alias("total"))
+    # Binary search for the number of cuts below the value.
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(ranges.bit_length()))])
+    below = F.aggregate(steps, F.lit(0), lambda low, step: F.when(F.get("cuts", low + step - 1) < F.col("v"), low + step).otherwise(low))
+    placed = counted.join(ends, group).withColumn("part", below).drop("cuts")
     before = Window.partitionBy(group).orderBy("part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sizes = placed.groupBy(group, "part").agg(F.sum("n").alias("held"), F.first("total").alias("total")).withColumn(
         "before", F.sum("held").over(before) - F.col("held"))

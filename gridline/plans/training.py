@@ -23,6 +23,13 @@ NARROW_COLUMNS = (
 )
 
 
+# What season statistics and form features are computed from.
+PRIOR_COLUMNS = (
+    *NARROW_COLUMNS[:-1], "elapsed_time", "finish_status", "avg_speed", "laps_completed", "pit_stop_count", "series_id",
+    "season", "race_seq",
+)
+
+
 def narrow_finishers(race_results: DataFrame, race_calendar: DataFrame) -> DataFrame:
     """Finisher rows with targets and the columns that need no history, cached as the plans read them repeatedly."""
     rows = feeds.with_finish_time(history.season_results(race_results, race_calendar))
@@ -31,8 +38,8 @@ def narrow_finishers(race_results: DataFrame, race_calendar: DataFrame) -> DataF
 
 def finisher_frame(race_results: DataFrame, race_calendar: DataFrame) -> DataFrame:
     """Finisher rows with season-to-date driver statistics and targets."""
-    rows = materialize(history.with_driver_priors(history.season_results(race_results, race_calendar)))
-    return materialize(form.finisher_rows(rows))
+    rows = history.season_results(race_results, race_calendar).select(*PRIOR_COLUMNS)
+    return materialize(form.finisher_rows(materialize(history.with_driver_priors(rows))))
 
 
 def feature_frame(race_results: DataFrame, race_calendar: DataFrame) -> DataFrame:

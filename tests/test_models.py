@@ -124,3 +124,25 @@ def test_bundle_scores_serving_rows(spark, data_root, fitted, tmp_path):
     modelled = out.where(F.col("track_type").isin(*inputs.segments))
     assert modelled.where("pred IS NULL OR prob_winner_absolute_calibrated IS NULL").count() == 0
     assert out.where("prob_top5_relative < 0 OR prob_top5_relative > 100").count() == 0
+
+
+def test_text_and_times_are_no_numeric_inputs(spark, data_root):
+    from gridline import jobs
+
+    folder = os.path.join(data_root, "sf0.001")
+    whole = jobs.model_matrix(spark, folder)
+    some = jobs.model_matrix(spark, folder, ["start_position", "team", "race_date", "no_such_column"])
+    assert [c for c in whole.columns if c not in some.columns] == [f for f in prep.NUMERIC_FEATURES if f != "start_position"]
+    assert some.exceptAll(whole.select(some.columns)).count() == 0
+
+
+def test_weights_scale_filled_features(spark, data_root):
+    from gridline import jobs
+
+    folder = os.path.join(data_root, "sf0.001")
+    plain = {(r.race_id, r.result_seq): r for r in jobs.track_form(spark, folder).collect()}
+    rows = jobs.weight_features(spark, folder).collect()
+    assert len(rows) == len(plain) > 0
+    for r in rows:
+        finish = plain[r.race_id, r.result_seq].track_avg_finish_position
+        assert r.track_avg_finish_position == pytest.approx(1.3 * finish)
