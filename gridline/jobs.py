@@ -554,6 +554,24 @@ def build_race_dataset(spark: SparkSession, tables: str, out: str | None = None)
     return df
 
 
+def results_fact_export(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """The race fact table as one headed CSV export, named by its seasons, with the identifying columns first.
+
+    Written under ``out``, by default a stable folder for ``tables`` under the
+    checkpoint folder, and returned as read back from there.
+    """
+    from gridline.plans import dataset
+    from gridline.session import default_location, materialize
+    from gridline.sources.tables import read_dataset_csv
+
+    rows = materialize(dataset.build_race_dataset(*[_t(spark, tables, t) for t in (
+        "race_results", "race_calendar", "entry_lists", "qualifying_runs", "starting_grids")]))
+    seasons = [r["season"] for r in rows.select("season").distinct().collect()]
+    path = f"{(out or default_location(spark, 'race-datasets', tables)).rstrip('/')}/{dataset.dataset_name(seasons)}"
+    dataset.write_csv(dataset.order_columns(rows, dataset.DATASET_COLUMNS), path)
+    return read_dataset_csv(spark, path)
+
+
 def dataset_overview(spark: SparkSession, tables: str) -> DataFrame:
     """One-row overview of the fact table: rows, seasons, races, drivers, finisher rows."""
     from gridline.operators import reports

@@ -107,3 +107,14 @@ def test_exported_serving_features_are_read_back(spark, data_root, tmp_path):
     assert spark.read.option("header", True).csv(str(tmp_path / "csv")).columns == rows.columns and len(rows.columns) == 27
     none = jobs.upcoming_features_export(spark, folder, as_of="2100-01-01 00:00:00", out=str(tmp_path / "none"))
     assert none.count() == 0 and none.columns == rows.columns
+
+
+def test_fact_export_is_named_by_season_and_read_back(spark, data_root, tmp_path):
+    from gridline.plans.dataset import DATASET_COLUMNS
+
+    folder = os.path.join(data_root, "sf0.001")
+    back = jobs.results_fact_export(spark, folder, str(tmp_path))
+    seasons = sorted({r.season for r in spark.read.parquet(f"{folder}/race_calendar.parquet").collect()} & {r.season for r in back.select("season").distinct().collect()})
+    assert os.listdir(tmp_path) == ["race_dataset_" + "_".join(map(str, seasons))]
+    assert tuple(back.columns[: len(DATASET_COLUMNS)]) == DATASET_COLUMNS
+    assert back.count() == jobs.results_fact_table(spark, folder).count()
