@@ -740,8 +740,9 @@ def all_market_odds(spark: SparkSession, tables: str, out: str | None = None) ->
     from gridline.operators import odds
     from gridline.session import default_location, materialize
 
-    run_ts = odds.run_time(_pages(spark, tables))
-    table = materialize(pivot_odds(spark, tables))
+    pages = _pages(spark, tables)
+    run_ts = odds.run_time(pages)
+    table = materialize(odds.all_market_odds(pages, run_ts, odds.MULTI).drop("first_seen"))
     odds.write_snapshot(table, out or default_location(spark, "market-odds", tables), run_ts)
     return table
 
