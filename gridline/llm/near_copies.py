@@ -4,11 +4,17 @@ Two small collections of minhash groups stand in for many independent bands:
 every pair of one group from each collection is a table key, so 52 minhashes
 give 96 keys of five hashes.  Documents that share a key are candidates, and
 links are confirmed on full shingle sets.
+
+Each document first meets the least one under each of its keys.  In corpora
+built from shared phrases that one is often unlike both halves of a true pair,
+so documents under keys of several families then meet each other: all of them
+where they are few, and by further minhashes where they are many.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +32,11 @@ LEFT, RIGHT = (8, 2), (12, 3)
 HASHES = LEFT[0] * LEFT[1] + RIGHT[0] * RIGHT[1]
 #: Candidates agreeing on a smaller share of minhashes are dropped; for similarity 0.8 that is 4.5 standard errors off.
 LIKELY = 0.55
+#: The same for documents under crowded keys, where far more pairs are tried; 3.6 standard errors off.
+CROWDED_LIKELY = 0.6
+#: Documents under one key that all meet each other.  Larger groups are split by two more minhashes, at most SPLITS times.
+CROWD = 128
+SPLITS = 8
 #: Documents compared with each other in one task.
 CHUNK_DOCS = 256
 PIVOTS = 12
@@ -91,6 +102,69 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array((one == two).mean(axis=1) >= LIKELY))
 
 
+def _whole_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by key, cut only between keys."""
+    rest = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        rows = rows if rest is None else pa.concat_tables([rest, rows])
+        if len(rows):
+            keys = rows["key"].to_numpy()
+            last = int(np.searchsorted(keys, keys[-1]))
+            yield rows.slice(0, last)
+            rest = rows.slice(last)
+    if rest is not None:
+        yield rest
+
+
+def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Likely pairs of different families among all documents of each key, without those that earlier pairs imply."""
+    for rows in _whole_keys(batches):
+        keys, nodes, family = (rows[c].to_numpy().copy() for c in ("key", "node", "family"))
+        marks = np.frombuffer(b"".join(rows["marks"].to_pylist()), np.uint8).reshape(-1, HASHES)
+        links = []
+        for lag in range(1, len(keys)):
+            first = np.flatnonzero(keys[lag:] == keys[:-lag])
+            if not len(first):
+                break
+            first = first[family[first] != family[first + lag]]
+            for k in first[(marks[first] == marks[first + lag]).mean(axis=1) >= CROWDED_LIKELY].tolist():
+                if family[k] != family[k + lag]:
+                    family[family == family[k + lag]] = family[k]
+                    links.append((nodes[k], nodes[k + lag]))
+        yield pa.record_batch([np.array([pair[k] for pair in links], np.int64) for k in (0, 1)], ["a", "b"])
+
+
+def crowded_pairs(shared: DataFrame, family: DataFrame, marks: DataFrame) -> DataFrame:
+    """Likely pairs (a, b) between families that meet under a key of ``shared`` (key, node).
+
+    Keys of up to ``CROWD`` documents go whole to a task.  The documents of
+    larger ones meet the least of them and are then split by two more minhashes,
+    chosen by key: similar documents share many keys, so some of these keep them
+    together.
+    """
+    mixed = lambda rows, *more: rows.groupBy("key").agg(
+        F.min("family").alias("low"), F.max("family").alias("high"), *more).where("low != high").drop("low", "high")
+    placed = saved(
+        shared.join(family, "node", "left").select("key", "node", F.coalesce("family", "node").alias("family")), "placed_keys")
+    rows = placed.join(mixed(placed), "key", "left_semi").join(marks, "node")
+    found = []
+    for depth in range(SPLITS + 1):
+        rows = saved(rows, "crowded")
+        least = mixed(rows, F.count("*").alias("n"), F.min("node").alias("b"), F.min_by("marks", "node").alias("marks_b"))
+        small = rows.join(least.where(F.col("n") <= CROWD).select("key"), "key", "left_semi")
+        large = saved(rows.join(least.where(F.col("n") > CROWD), "key"), "large")
+        found += [
+            small.select("key", "node", "family", "marks").repartition("key").sortWithinPartitions("key").mapInArrow(_met, "a long, b long"),
+            large.where("node != b").select(F.col("node").alias("a"), "b", "marks", "marks_b").mapInArrow(_alike, "a long, b long"),
+        ]
+        if large.isEmpty():
+            break
+        further = F.expr(f"substring(marks, 1 + pmod(xxhash64(key, {depth}), {HASHES - 1}), 2)")
+        rows = large.select(F.xxhash64("key", further).alias("key"), "node", "family", "marks")
+    return reduce(DataFrame.union, found)
+
+
 def _by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """The rows of each (family, chunk) of a partition sorted by them."""
     kept = []
@@ -203,16 +277,21 @@ def near_copies(docs: DataFrame, length: int = 2, percent: int = 80) -> DataFram
     )
     key = F.expr("explode(flatten(transform(left, (l, i) -> transform(right, (r, j) -> xxhash64(i, l, j, r)))))")
     keys = nodes.select(key.alias("key"), "node")
-    # Each node is compared with the least node under each of its keys: never all pairs of a bucket.
-    least = keys.groupBy("key").agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
-    candidates = keys.join(least, "key").where("node != b").select(F.col("node").alias("a"), "b").distinct()
+    least = keys.groupBy("key").agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1")
+    shared = saved(keys.join(least, "key"), "shared_keys")
+    candidates = shared.where("node != b").select(F.col("node").alias("a"), "b").distinct()
     marks = nodes.select("node", "marks")
-    likely = (
+    likely = saved(
         candidates.join(marks.withColumnRenamed("node", "a"), "a")
         .join(marks.select(F.col("node").alias("b"), F.col("marks").alias("marks_b")), "b")
-        .mapInArrow(_alike, pairs)
+        .mapInArrow(_alike, pairs),
+        "likely",
     )
-    family = saved(components(likely).select("node", F.col("root").alias("family")), "families")
+    families = lambda links: saved(components(links).select("node", F.col("root").alias("family")), "families")
+    family = families(likely)
+    more = saved(crowded_pairs(shared.where("n > 2").select("key", "node"), family, marks), "crowded_pairs")
+    if not more.isEmpty():
+        family = families(likely.union(more))
     sizes = family.groupBy("family").agg(F.ceil(F.count("*") / CHUNK_DOCS).cast("int").alias("chunks"))
     placed = saved(
         docs.select("doc_id", "text")

@@ -76,3 +76,18 @@ def test_pages_of_one_template_meet_in_small_chunks(spark, monkeypatch):
 
 def test_fewer_words_than_a_shingle():
     assert [len(s) for s in shingle_sets(pa.array(["a b", None]), 5)] == [1, 0]
+
+
+def test_pairs_under_crowded_keys_meet(spark, monkeypatch):
+    # Each node's marks are random but for pairs (k, k + 1000) that agree on nine of ten; all stand under the same 40 keys.
+    rng = random.Random(5)
+    marks = {k: bytes(rng.randrange(256) for _ in range(module.HASHES)) for k in range(60)}
+    for k in range(40, 60):
+        marks[k + 1_000] = bytes(m if rng.random() < 0.9 else m ^ 1 for m in marks[k])
+    nodes = spark.createDataFrame([(k, bytearray(m)) for k, m in marks.items()], "node long, marks binary")
+    shared = nodes.select("node").crossJoin(spark.range(40).withColumnRenamed("id", "key"))
+    family = spark.createDataFrame([(0, 0), (1, 0)], "node long, family long")
+    for crowd in (128, 8):
+        monkeypatch.setattr(module, "CROWD", crowd)
+        got = {tuple(sorted(r)) for r in module.crowded_pairs(shared, family, nodes).collect()}
+        assert got == {(k, k + 1_000) for k in range(40, 60)}
