@@ -50,6 +50,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
 
 
+def child_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path``, on any file system that Spark reads."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = where.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(where)
+    return [entry.getPath().getName() for entry in found if entry.isDirectory()]
+
+
 def default_location(spark: SparkSession, name: str, source: str) -> str:
     """A stable folder under the checkpoint folder for outputs derived from ``source``.
 

@@ -3,6 +3,9 @@
 import os
 import random
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from gridline.operators import feeds
 from gridline.streaming import pages as page_stream
 from gridline.streaming import results as result_stream
@@ -68,3 +71,40 @@ def test_empty_correction_replaces_earlier_results(spark, data_root, tmp_path):
         part.write.mode("append").parquet(src)
         result_stream.start(spark, src, store, ckpt).awaitTermination()
         assert (result_stream.current_results(spark, store).count() > 0) == kept
+
+
+def test_compacted_batches_are_read_once_and_interruptions_lose_nothing(spark, data_root, tmp_path, monkeypatch):
+    docs = spark.read.parquet(os.path.join(data_root, "odd", "race_results.parquet"))
+    rows = docs.collect()
+    random.Random(9).shuffle(rows)
+    src, store, ckpt = (str(tmp_path / name) for name in ("src", "store", "ckpt"))
+    run = lambda at=ckpt: result_stream.start(spark, src + "/*", store, at, files_per_batch=1, compact_every=2).awaitTermination()
+    cols = list(result_stream.RESULT_COLUMNS)
+    same = lambda seen: _sorted(result_stream.current_results(spark, store), cols) == _sorted(
+        feeds.result_rows(spark.createDataFrame(seen, docs.schema)).select(*cols), cols)
+
+    half = len(rows) // 2
+    _write_arrivals(spark, rows[:half], docs.schema, src, 2, "early")
+    run()
+    assert same(rows[:half])
+
+    # The next batch writes the compacted rows but stops before it lists them.
+    _write_arrivals(spark, rows[half:], docs.schema, src, 3, "late")
+    with monkeypatch.context() as broken:
+        written = result_stream._latest_rows
+
+        def stop_after_writing(*args):
+            written(*args).write.parquet(f"{store}-compacted/unfinished")
+            raise OSError("stopped")
+
+        broken.setattr(result_stream, "_latest_rows", stop_after_writing)
+        with pytest.raises(StreamingQueryException):
+            run()
+    assert same(rows[:half])
+    run()
+    assert same(rows)
+    read = result_stream.current_results(spark, store).inputFiles()
+    assert any("-compacted/" in f for f in read) and not any("batch_id=0" in f or "unfinished" in f for f in read)
+
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        run(str(tmp_path / "new"))
