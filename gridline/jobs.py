@@ -541,6 +541,13 @@ def results_fact_table(spark: SparkSession, tables: str, out: str | None = None)
     return spark.read.schema(df.schema).parquet(out).select(*df.columns)
 
 
+def driver_strengths(spark: SparkSession, tables: str) -> DataFrame:
+    """Drivers rated per track type by who finished ahead of whom, with their contests and wins."""
+    from gridline.operators import history, strengths
+
+    return strengths.driver_strengths(history.season_results(_t(spark, tables, "race_results"), _t(spark, tables, "race_calendar")))
+
+
 def build_race_dataset(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """The per-(race, driver) fact table with season-to-date driver, track, team and make statistics."""
     from gridline.plans import dataset
