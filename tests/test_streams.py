@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gridline import jobs
 from gridline.operators import feeds
 from gridline.streaming import pages as page_stream
 from gridline.streaming import results as result_stream
@@ -108,3 +109,16 @@ def test_compacted_batches_are_read_once_and_interruptions_lose_nothing(spark, d
 
     with pytest.raises(StreamingQueryException, match="another checkpoint"):
         run(str(tmp_path / "new"))
+
+
+def _streamed_from_folder(spark, job, name, table, tmp_path):
+    """The job's rows where the table is a folder of several part files."""
+    tables = str(tmp_path / "tables")
+    table.repartition(3).write.parquet(f"{tables}/{name}.parquet")
+    return job(spark, tables, str(tmp_path / "store"), str(tmp_path / "progress"))
+
+
+def test_results_written_as_a_folder_are_streamed(spark, data_root, tmp_path):
+    docs = spark.read.parquet(os.path.join(data_root, "odd", "race_results.parquet"))
+    got = _streamed_from_folder(spark, jobs.results_feed_stream, "race_results", docs, tmp_path)
+    assert _sorted(got, got.columns) == _sorted(feeds.result_rows(docs).select(*got.columns), got.columns)
