@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridline.streaming.arrivals import arriving_rows
+
 PAGE_COLUMNS = ("race", "market", "latest_page_seq", "pages", "first_scraped_at", "last_scraped_at")
 
 
@@ -31,12 +33,7 @@ def page_visits(pages: DataFrame) -> DataFrame:
 def start(spark: SparkSession, source: str, store: str, checkpoint: str, files_per_batch: int = 1_000,
           glob: str | None = None, available_now: bool = True):
     """Start the stream from the Parquet files under ``source`` into ``store``; returns the query."""
-    schema = spark.read.parquet(f"{source.rstrip('/')}/{glob}" if glob else source).schema
-    reader = spark.readStream.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    pages = reader.parquet(source).select("page_seq", "race", "market", "scraped_at")
+    pages = arriving_rows(spark, source, files_per_batch, glob).select("page_seq", "race", "market", "scraped_at")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{store.rstrip('/')}/batch_id={batch_id}")

@@ -122,3 +122,9 @@ def test_results_written_as_a_folder_are_streamed(spark, data_root, tmp_path):
     docs = spark.read.parquet(os.path.join(data_root, "odd", "race_results.parquet"))
     got = _streamed_from_folder(spark, jobs.results_feed_stream, "race_results", docs, tmp_path)
     assert _sorted(got, got.columns) == _sorted(feeds.result_rows(docs).select(*got.columns), got.columns)
+
+
+def test_pages_written_as_a_folder_are_streamed(spark, data_root, tmp_path):
+    pages = spark.read.parquet(os.path.join(data_root, "odd", "odds_pages.parquet"))
+    got = _streamed_from_folder(spark, jobs.odds_pages_stream, "odds_pages", pages, tmp_path)
+    assert _sorted(got, got.columns) == _sorted(page_stream.page_visits(pages).select(*got.columns), got.columns)
