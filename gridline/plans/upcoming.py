@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridline.operators import feeds, serving
-from gridline.session import keep
+from gridline.session import dealt, keep
 
 MODEL_NUMERIC = (
     "start_position", "form_last_3", "form_last_5", "form_last_10", "track_avg_finish_position",
@@ -45,8 +45,8 @@ def build_field(races: DataFrame, entry_lists: DataFrame, qualifying_runs: DataF
     qual = feeds.flatten_qualifying(qualifying_runs.join(ids, "race_id", "left_semi"))
     grid = feeds.grid_or_qualifying(starting_grids.join(ids, "race_id", "left_semi"),
                                     qualifying_runs.join(ids, "race_id", "left_semi"))
-    field = entries.join(qual, ["race_id", "driver_id"], "left").join(
-        grid.drop("from_qualifying"), ["race_id", "driver_id"], "left")
+    field = entries.join(dealt(qual), ["race_id", "driver_id"], "left").join(
+        dealt(grid.drop("from_qualifying")), ["race_id", "driver_id"], "left")
     return field
 
 

@@ -132,3 +132,10 @@ def test_race_precision_example(spark):
     out = evaluate.race_precision(spark.createDataFrame(rows)).where("target = 'winner' AND method = 'absolute'")
     r = out.first()
     assert (r["actual_count"], r["correct"], r["precision"], r["avg_prob_correct"]) == (2, 1, 0.5, 90.0)
+
+
+def test_unnested_documents_are_never_copied_into_every_task(spark, data_root):
+    from gridline import jobs
+
+    plan = jobs.resolve_start(spark, f"{data_root}/odd")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
