@@ -387,3 +387,16 @@ def test_page_markers_carry_every_pages_books(spark, data_root, scale):
     assert from_records == from_pages
     plain = odds.extract_records(pages, odds.MULTI)
     assert records.where("record_seq >= 0").count() == plain.count()
+
+
+def test_long_batches_of_pages_are_parsed_in_parts():
+    import pyarrow as pa
+
+    # Made-up pages that show one driver each.
+    n = 3 * odds.PAGES_TOGETHER - 1
+    pages = pa.record_batch({
+        "page_seq": list(range(n)), "race": ["Cedar 200"] * n, "market": ["winner"] * n, "scraped_at": [None] * n, "books": [["Wagerly"]] * n,
+        "next_data": pa.nulls(n, pa.string()), "body_text": ["Ada Moss\n+150\n+200\n+180"] * n, "html": pa.nulls(n, pa.string())})
+    parts = list(odds._extractor(odds.MULTI)(iter([pages])))
+    assert max(part.num_rows for part in parts) <= odds.PAGES_TOGETHER
+    assert [seq for part in parts for seq in part["page_seq"].to_pylist()] == list(range(n))
