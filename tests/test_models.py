@@ -146,3 +146,14 @@ def test_weights_scale_filled_features(spark, data_root):
     for r in rows:
         finish = plain[r.race_id, r.result_seq].track_avg_finish_position
         assert r.track_avg_finish_position == pytest.approx(1.3 * finish)
+
+
+def test_trees_walked_in_step_predict_as_one_by_one():
+    import numpy as np
+
+    from gridline.operators.trees import TreeModel
+
+    deep = ([1, -1, 0, -1, -1], [0.5, 0.0, 2.0, 0.0, 0.0], [1, 0, 3, 0, 0], [0.0, 1.0, 0.0, 2.0, 4.0])
+    model = TreeModel([([-1], [0.0], [0], [10.0]), deep])
+    rows = np.array([[9.0, 0.5], [2.0, 0.6], [3.0, 0.6], [np.nan, np.nan], [0.0, np.nan]])
+    assert model.predict(rows).tolist() == [11.0, 12.0, 14.0, 14.0, 12.0]
