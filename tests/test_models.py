@@ -157,3 +157,33 @@ def test_trees_walked_in_step_predict_as_one_by_one():
     model = TreeModel([([-1], [0.0], [0], [10.0]), deep])
     rows = np.array([[9.0, 0.5], [2.0, 0.6], [3.0, 0.6], [np.nan, np.nan], [0.0, np.nan]])
     assert model.predict(rows).tolist() == [11.0, 12.0, 14.0, 14.0, 12.0]
+
+
+def _grown(order, depth=4):
+    import numpy as np
+
+    from gridline.operators import trees
+
+    k = np.arange(6_000)[order]
+    x = np.column_stack([k % 61, k * k % 97, k % 7, k * 31 % 89]).astype(float)
+    edges = [np.unique(np.quantile(x[:, f], np.arange(1, 40) / 40))[:-1] for f in range(4)]
+    spec = trees.TreeSpec("gbt", 3, depth, 0.1)
+    return list(trees.grow_model(trees.binned(x, edges), 0.1 * x[:, 0] + x[:, 1] / 3, k.astype(np.uint64), edges, spec, lambda sums: sums))
+
+
+def test_trees_do_not_depend_on_the_order_of_rows():
+    import numpy as np
+
+    for one, other in zip(_grown(slice(None))[1:], _grown(slice(None, None, -1))[1:]):
+        assert [part.tolist() for part in one[:3]] == [part.tolist() for part in other[:3]]
+        assert np.allclose(one[3], other[3], rtol=1e-9)
+
+
+def test_only_the_smaller_of_two_sibling_nodes_is_counted(monkeypatch):
+    import numpy as np
+
+    counted, bincount = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda cells, *more: counted.append(len(cells)) or bincount(cells, *more))
+    _grown(slice(None), depth=5)
+    all_rows = 3 * 6_000 * 4 * 2
+    assert sum(counted) <= all_rows * (1 + 4 / 2)
