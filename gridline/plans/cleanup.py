@@ -29,8 +29,9 @@ def clean_history(history: DataFrame, race_calendar: DataFrame) -> tuple[DataFra
     spelt = history.withColumn("track", track).join(track_spellings(history, race_calendar), "track", "left").withColumn(
         "track_name", F.coalesce("spelling", "track_name")).select("history_id", *HISTORY_COLUMNS)
     # Two hashes stand for all columns, so that equal rows are found by a narrow count.
-    known = materialize(spelt.withColumns({"_a": row_hash(HISTORY_COLUMNS), "_b": row_hash(HISTORY_COLUMNS[::-1])}))
-    copies = known.groupBy("_a", "_b").agg(F.min("history_id").alias("kept_id"), F.count("*").alias("_n")).where("_n > 1").drop("_n")
+    known = spelt.withColumns({"_a": row_hash(HISTORY_COLUMNS), "_b": row_hash(HISTORY_COLUMNS[::-1])})
+    # Only this narrow table is written in between; reading the history again costs less than a second copy of its rows.
+    copies = materialize(known.groupBy("_a", "_b").agg(F.min("history_id").alias("kept_id"), F.count("*").alias("_n")).where("_n > 1").drop("_n"))
     found = known.join(copies, ["_a", "_b"], "left").drop("_a", "_b")
     stays = F.col("kept_id").isNull() | (F.col("kept_id") == F.col("history_id"))
     return found.where(stays).drop("kept_id"), found.where(~stays)

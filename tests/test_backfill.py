@@ -35,3 +35,12 @@ def test_reruns_add_nothing_and_corrections_replace_their_race(spark, data_root,
     season = {r.race_id for r in calendar.select(F.explode("events").alias("e")).select(F.explode("e.races").alias("r")).select(F.col("r.id").alias("race_id")).collect()}
     assert season and sum(now.get(k) == v for k, v in ids.items()) > 0.5 * len(ids)
     assert len(set(now.values())) == len(now)
+
+
+def test_cleaning_the_history_writes_no_second_copy_of_it(spark, data_root, monkeypatch):
+    from gridline.plans import cleanup
+
+    folder, written = os.path.join(data_root, "sf0.001"), []
+    monkeypatch.setattr(cleanup, "materialize", lambda df: written.append(df.columns) or df)
+    cleanup.clean_history(*[spark.read.parquet(f"{folder}/{t}.parquet") for t in ("history_rows", "race_calendar")])
+    assert written == [["_a", "_b", "kept_id"]]
