@@ -35,7 +35,10 @@ def feed_history(race_results: DataFrame, race_calendar: DataFrame) -> DataFrame
     take all results into account, also those with something missing.
     """
     rows = feeds.with_pit_metrics(history.season_results(race_results, race_calendar)).drop("pit_stops")
-    rows = history.with_track_priors(materialize(history.with_driver_priors(rows)))
+    # Only what the history table and the track statistics need is written in between.
+    needed = [c for c in HISTORY_COLUMNS if c not in ("track_avg_finish_position", "track_avg_speed", "track_races_history")]
+    rows = history.with_driver_priors(rows).select("race_id", "result_seq", "series_id", "season", "race_seq", "track_id", *needed)
+    rows = history.with_track_priors(materialize(rows))
     missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in REQUIRED]))
     return materialize(rows.select("race_id", "result_seq", *HISTORY_COLUMNS, missing.alias("missing")).distinct())
 

@@ -37,6 +37,14 @@ def test_reruns_add_nothing_and_corrections_replace_their_race(spark, data_root,
     assert len(set(now.values())) == len(now)
 
 
+def test_only_columns_of_the_history_table_are_written_in_between(spark, data_root, monkeypatch):
+    folder, written = os.path.join(data_root, "sf0.001"), []
+    monkeypatch.setattr(backfill, "materialize", lambda df: written.append(df.columns) or df)
+    backfill.feed_history(*[spark.read.parquet(f"{folder}/{t}.parquet") for t in ("race_results", "race_calendar")])
+    needed = {*backfill.HISTORY_COLUMNS, "race_id", "result_seq", "series_id", "season", "race_seq", "track_id", "missing"}
+    assert len(written) == 2 and all(set(columns) <= needed for columns in written)
+
+
 def test_cleaning_the_history_writes_no_second_copy_of_it(spark, data_root, monkeypatch):
     from gridline.plans import cleanup
 
