@@ -187,3 +187,11 @@ def test_only_the_smaller_of_two_sibling_nodes_is_counted(monkeypatch):
     _grown(slice(None), depth=5)
     all_rows = 3 * 6_000 * 4 * 2
     assert sum(counted) <= all_rows * (1 + 4 / 2)
+
+
+def test_segments_of_millions_of_rows_need_no_waiting_tasks(spark, monkeypatch):
+    tasks = []
+    monkeypatch.setattr(models, "fit_trees", lambda *given: tasks.append(given[-1]))
+    rows = spark.range(2_500_000).selectExpr("'Oval' track_type", "array(double(id % 40)) features", "id % 40 finishing_position")
+    models.fit_models(rows, {("Oval", "gbt"): SMALL_GBT})
+    assert tasks == [1]
