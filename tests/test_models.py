@@ -9,6 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from gridline import jobs
 from gridline.operators import models, prep
 from gridline.plans import modelling
 
@@ -195,3 +196,16 @@ def test_segments_of_millions_of_rows_need_no_waiting_tasks(spark, monkeypatch):
     rows = spark.range(2_500_000).selectExpr("'Oval' track_type", "array(double(id % 40)) features", "id % 40 finishing_position")
     models.fit_models(rows, {("Oval", "gbt"): SMALL_GBT})
     assert tasks == [1]
+
+
+def test_models_wanted_twice_are_fitted_once(spark, monkeypatch, tmp_path):
+    rows = spark.createDataFrame([("Superspeedway", "train")], "track_type string, split string")
+    inputs = modelling.Inputs(rows, {}, rows, ["Short Track", "Superspeedway"], ())
+    asked = []
+    monkeypatch.setattr(jobs, "_ensemble_inputs", lambda *_: inputs)
+    monkeypatch.setattr(models, "fit_models", lambda train, plan: asked.append(plan) or {key: object() for key in plan})
+    plan, fitted_ = jobs._ensemble_models(spark, str(tmp_path))
+    assert len(asked) == 1 and set(fitted_) == set(plan) and len(plan) == 10
+    assert fitted_["Superspeedway", models.SPECIALIST] is fitted_["Superspeedway", "random_forest"]
+    assert jobs._ensemble_fits(spark, str(tmp_path), models.specialist_plan)[1]["Short Track", models.SPECIALIST] is fitted_["Short Track", models.SPECIALIST]
+    assert len(asked) == 1
