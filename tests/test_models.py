@@ -190,6 +190,40 @@ def test_only_the_smaller_of_two_sibling_nodes_is_counted(monkeypatch):
     assert sum(counted) <= all_rows * (1 + 4 / 2)
 
 
+def test_one_pass_adds_up_values_and_weights(monkeypatch):
+    import numpy as np
+
+    counted, bincount = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda cells, *more: counted.append(len(cells)) or bincount(cells, *more))
+    _grown(slice(None), depth=1)
+    assert sum(counted) <= 3 * 6_000 * 4
+
+
+def test_deep_trees_are_walked_only_below_their_first_levels():
+    import numpy as np
+
+    from gridline.operators import trees
+
+    grown = _grown(slice(None), depth=9)
+    model = trees.TreeModel(grown)
+    rows = np.random.default_rng(3).uniform(-5, 100, (300, 4))
+    rows[::7, 1] = np.nan
+
+    def walked(row):
+        total = 0.0
+        for feature, threshold, left, value in grown:
+            node = 0
+            while feature[node] >= 0:
+                x = row[feature[node]]
+                node = left[node] + int(np.isnan(x) or x > threshold[node])
+            total += value[node]
+        return total
+
+    assert np.allclose(model.predict(rows), [walked(row) for row in rows], rtol=1e-12)
+    assert model._prepare()[-1] == 9 - trees.TOP
+    assert trees.TreeModel(_grown(slice(None), depth=6))._prepare()[-1] == 0
+
+
 def test_segments_of_millions_of_rows_need_no_waiting_tasks(spark, monkeypatch):
     tasks = []
     monkeypatch.setattr(models, "fit_trees", lambda *given: tasks.append(given[-1]))
