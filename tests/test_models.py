@@ -224,6 +224,17 @@ def test_deep_trees_are_walked_only_below_their_first_levels():
     assert trees.TreeModel(_grown(slice(None), depth=6))._prepare()[-1] == 0
 
 
+def test_calibration_numbers_its_pairs_instead_of_naming_them(spark):
+    from gridline.operators import probability
+
+    columns = [f"{x} double" for t in probability.TARGETS for x in (f"prob_{t}_absolute", f"prob_{t}_relative", f"target_{t}")]
+    rows = spark.createDataFrame([(80.0, 60.0, 1.0) * 4, (20.0, 40.0, 0.0) * 4], ", ".join(columns))
+    assert dict(probability._long_probabilities(rows).dtypes) == {"pair": "int", "z": "double", "y": "double"}
+    fitted = {(r.target, r.method): r for r in probability.fit_platt(rows).collect()}
+    assert len(fitted) == 8 and all(r.rows == 2 and r.coef > 0 for r in fitted.values())
+    assert fitted["winner", "absolute"].coef > fitted["winner", "relative"].coef
+
+
 def test_segments_of_millions_of_rows_need_no_waiting_tasks(spark, monkeypatch):
     tasks = []
     monkeypatch.setattr(models, "fit_trees", lambda *given: tasks.append(given[-1]))
