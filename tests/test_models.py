@@ -245,3 +245,14 @@ def test_models_wanted_twice_are_fitted_once(spark, monkeypatch, tmp_path):
     assert fitted_["Superspeedway", models.SPECIALIST] is fitted_["Superspeedway", "random_forest"]
     assert jobs._ensemble_fits(spark, str(tmp_path), models.specialist_plan)[1]["Short Track", models.SPECIALIST] is fitted_["Short Track", models.SPECIALIST]
     assert len(asked) == 1
+
+
+def test_only_wanted_fields_of_results_are_read(spark, data_root):
+    from gridline.operators import feeds
+
+    documents = spark.read.parquet(os.path.join(data_root, "sf0.001", "race_results.parquet"))
+    some = feeds.result_rows(documents, ["driver_id", "team", "finishing_position"])
+    assert some.columns == ["race_id", "result_seq", "race_name", "fetched_at", "driver_id", "team", "finishing_position"]
+    assert "pit_stops" not in some._jdf.queryExecution().optimizedPlan().toString()
+    whole = feeds.result_rows(documents).select(some.columns)
+    assert some.count() == whole.count() > 0 and some.exceptAll(whole).count() == 0
