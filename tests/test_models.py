@@ -256,3 +256,12 @@ def test_only_wanted_fields_of_results_are_read(spark, data_root):
     assert "pit_stops" not in some._jdf.queryExecution().optimizedPlan().toString()
     whole = feeds.result_rows(documents).select(some.columns)
     assert some.count() == whole.count() > 0 and some.exceptAll(whole).count() == 0
+
+
+def test_baseline_inputs_carry_no_unused_columns(spark, data_root):
+    from gridline.sources.tables import read_table
+
+    names = ("race_results", "race_calendar", "entry_lists", "qualifying_runs", "starting_grids")
+    inputs = modelling.baseline_inputs(*[read_table(spark, os.path.join(data_root, "sf0.001"), name) for name in names])
+    assert {"money", "sponsor", "crew_chief", "pit_stop_efficiency"}.isdisjoint(inputs.rows.columns)
+    assert {"features", "split", "target_winner", *models.BASELINE_FEATURES} <= set(inputs.rows.columns)
